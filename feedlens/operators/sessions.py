@@ -78,16 +78,20 @@ WITH a AS (
     UNION ALL
     SELECT user_id, time, 0, 1 FROM message_actions
     WHERE user_id IS NOT NULL AND time IS NOT NULL AND user_id <> 0
+), t AS (
+    SELECT DISTINCT user_id, time FROM a
 ), g AS (
-    SELECT *, lag(time) OVER (PARTITION BY user_id ORDER BY time) AS prev FROM a
+    SELECT *, lag(time) OVER (PARTITION BY user_id ORDER BY time) AS prev FROM t
 ), s AS (
-    SELECT *, sum(CASE WHEN prev IS NULL OR time - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
-              OVER (PARTITION BY user_id ORDER BY time ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+    SELECT user_id, time,
+           sum(CASE WHEN prev IS NULL OR time - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+               OVER (PARTITION BY user_id ORDER BY time ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
     FROM g
 )
-SELECT user_id, min(time) AS session_start, max(time) AS session_end,
+SELECT a.user_id, min(a.time) AS session_start, max(a.time) AS session_end,
        CAST(count(*) AS BIGINT) AS events, CAST(sum(f) AS BIGINT) AS feed_events,
        CAST(sum(m) AS BIGINT) AS message_events,
-       CAST((epoch_us(max(time)) - epoch_us(min(time))) // 1000000 AS BIGINT) AS duration_seconds
-FROM s GROUP BY user_id, sid
+       CAST((epoch_us(max(a.time)) - epoch_us(min(a.time))) // 1000000 AS BIGINT) AS duration_seconds
+FROM a JOIN s ON a.user_id = s.user_id AND a.time = s.time
+GROUP BY a.user_id, s.sid
 """

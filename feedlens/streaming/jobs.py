@@ -1,7 +1,54 @@
-"""Streaming jobs (filled in below)."""
+"""Runnable streaming jobs: process everything available in ``data_dir`` and return the result.
+
+Each call takes a new folder under the stream root (``feedlens.stream.path``,
+or a ``feedlens_streams`` folder in ``spark.checkpoint.dir``) for its sink and
+checkpoint.  To keep a stream going across runs, call the functions in
+``feedlens.streaming.metrics`` with fixed sink and checkpoint folders.
+"""
+
 from __future__ import annotations
-def _todo(spark, data_dir):
-    raise NotImplementedError
-stream_activity_ingest_job = stream_dedup_activity_job = stream_weekly_actions_job = _todo
-stream_daily_active_users_job = stream_new_users_job = stream_audience_overlap_job = _todo
-stream_user_sessions_job = stream_post_engagement_job = _todo
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from feedlens.session import fresh_run_folder, stream_root
+from feedlens.streaming import metrics
+
+
+def _run(spark: SparkSession, data_dir: str, name: str,
+         job: Callable[..., DataFrame]) -> DataFrame:
+    folder = fresh_run_folder(stream_root(spark), name)
+    return job(spark, data_dir, f"{folder}/table", f"{folder}/checkpoint")
+
+
+def stream_activity_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _run(spark, data_dir, "activity_ingest", metrics.ingest_activity)
+
+
+def stream_dedup_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _run(spark, data_dir, "dedup_activity", metrics.dedup_activity_stream)
+
+
+def stream_weekly_actions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _run(spark, data_dir, "weekly_actions", metrics.weekly_actions_stream)
+
+
+def stream_daily_active_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _run(spark, data_dir, "daily_active_users", metrics.daily_active_users_stream)
+
+
+def stream_new_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _run(spark, data_dir, "new_users", metrics.new_users_stream)
+
+
+def stream_audience_overlap_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _run(spark, data_dir, "audience_overlap", metrics.audience_overlap_stream)
+
+
+def stream_user_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _run(spark, data_dir, "user_sessions", metrics.user_sessions_stream)
+
+
+def stream_post_engagement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _run(spark, data_dir, "post_engagement", metrics.post_engagement_stream)
