@@ -9,7 +9,7 @@ most ``n`` rows per map task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,3 +27,14 @@ def top_n_per_group(df: DataFrame, group: Sequence[str], n: int, order: Sequence
     w = Window.partitionBy(*group).orderBy(*order)
     return (df.withColumn(rank_col, F.row_number().over(w).cast("int"))
             .where(F.col(rank_col) <= n))
+
+
+def sorted_small(*order: str | Column) -> Callable[[DataFrame], DataFrame]:
+    """Sort a result that is small by construction (bounded by the calendar or a top-k).
+
+    Use as ``df.transform(sorted_small("event_week"))``.  The rows are gathered
+    into one partition and sorted there, which skips the sampling job a global
+    ``orderBy`` runs to plan its range partitioning.  Not for results that
+    grow with the data, such as one row per user.
+    """
+    return lambda df: df.coalesce(1).sortWithinPartitions(*order)

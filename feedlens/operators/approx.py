@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.functions.topk import sorted_small
 from feedlens.functions.dates import DateLike, monday_of, time_before, week_start
 from feedlens.sources.activity import FEED, MESSAGES
 
@@ -59,7 +60,7 @@ def approx_daily_active_users(activity: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct users other than 0 per day and service ('feed', 'messages', 'app')."""
     est = _estimates(_service_sketches(activity, ["event_date"], lg_k), ["event_date"])
     return (est.select("event_date", "service", F.col("users").cast("bigint").alias("users"))
-            .orderBy("event_date", "service"))
+            .transform(sorted_small("event_date", "service")))
 
 
 def approx_weekly_active_posts(activity: DataFrame, as_of: DateLike, lg_k: int = 14) -> DataFrame:
@@ -68,7 +69,7 @@ def approx_weekly_active_posts(activity: DataFrame, as_of: DateLike, lg_k: int =
                           & time_before(monday_of(as_of)))
     return (feed.groupBy(week_start("event_date").alias("event_week"))
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("post_id", lg_k)).cast("bigint").alias("posts"))
-            .orderBy("event_week"))
+            .transform(sorted_small("event_week")))
 
 
 def approx_top_cities(activity: DataFrame, n: int = 15) -> DataFrame:
@@ -102,4 +103,4 @@ def approx_events_per_user_quantiles(activity: DataFrame, accuracy: int = 10_000
         F.percentile_approx("events", [0.5, 0.9, 0.99], accuracy).alias("q"))
     return (q.select("service", *[F.col("q")[i].cast("bigint").alias(name)
                                   for i, name in enumerate(("p50", "p90", "p99"))])
-            .orderBy("service"))
+            .transform(sorted_small("service")))

@@ -17,6 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.functions.topk import sorted_small
 from feedlens.functions.dates import DateLike, as_date, monday_of, time_before, week_start
 from feedlens.functions.labels import day_label, grouped_thousands, percent_label
 from feedlens.sources.activity import FEED, MESSAGES
@@ -88,7 +89,7 @@ def audience_summary(overlap: DataFrame) -> DataFrame:
     label = F.when(~is_total, F.when(F.col("segment") == F.lit("only_messages"),
                                      percent_label("users", "total", 1))
                    .otherwise(percent_label("users", "total", 0)))
-    return stacked.orderBy("pos").select(
+    return stacked.transform(sorted_small("pos")).select(
         "segment", F.col("users").cast("bigint").alias("users"),
         share.alias("share"),
         grouped_thousands("users").alias("users_label"),
@@ -147,7 +148,7 @@ def audience_overlap_series(activity: DataFrame, report_dates: DataFrame) -> Dat
         (F.col("message_users") - F.col("both")).cast("bigint").alias("only_messages"),
         (F.col("feed_users") + F.col("message_users") - F.col("both")).cast("bigint").alias("all_users"),
         "max_date",
-    ).orderBy("as_of")
+    ).transform(sorted_small("as_of"))
 
 
 def _daily_flags(activity: DataFrame) -> DataFrame:
@@ -167,7 +168,7 @@ def _flag_counts(flags: DataFrame, key: str) -> DataFrame:
 
 def daily_active_users(activity: DataFrame) -> DataFrame:
     """Distinct users other than 0 per day: in the feed, the messenger, both and either."""
-    return _flag_counts(_daily_flags(activity), "event_date").orderBy("event_date")
+    return _flag_counts(_daily_flags(activity), "event_date").transform(sorted_small("event_date"))
 
 
 def weekly_active_users(activity: DataFrame, as_of: DateLike) -> DataFrame:
@@ -175,7 +176,7 @@ def weekly_active_users(activity: DataFrame, as_of: DateLike) -> DataFrame:
     weekly = (activity.where(time_before(monday_of(as_of)) & _real_user())
               .groupBy(week_start("event_date").alias("event_week"), "user_id")
               .agg(F.bool_or(_is_feed()).alias("f"), F.bool_or(_is_messages()).alias("m")))
-    return _flag_counts(weekly, "event_week").orderBy("event_week")
+    return _flag_counts(weekly, "event_week").transform(sorted_small("event_week"))
 
 
 def rolling_weekly_active_users(activity: DataFrame, days: int = 7) -> DataFrame:
@@ -209,7 +210,7 @@ def rolling_weekly_active_users(activity: DataFrame, days: int = 7) -> DataFrame
     return (calendar.join(per_day, "d", "left")
             .select(F.col("d").alias("event_date"),
                     F.sum(F.coalesce("delta", F.lit(0))).over(upto).cast("bigint").alias("users"))
-            .orderBy("event_date"))
+            .transform(sorted_small("event_date")))
 
 
 AUDIENCE_OVERLAP_SQL = """

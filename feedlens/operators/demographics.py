@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.labels import percent_label
 from feedlens.functions.profile import age_band, gender_label
-from feedlens.functions.topk import top_n
+from feedlens.functions.topk import sorted_small, top_n
 
 CELL = ["age_band", "gender_label", "os", "country", "city"]
 
@@ -69,7 +69,7 @@ def demographic_breakdown(cube: DataFrame) -> DataFrame:
             .select("dimension", "category", F.col("users").cast("bigint").alias("users"),
                     (F.col("users") / F.col("total")).alias("share"),
                     percent_label("users", "total").alias("share_label"))
-            .orderBy("dimension", "category"))
+            .transform(sorted_small("dimension", "category")))
 
 
 def top_locations(cube: DataFrame, dim: str, n: int = 15) -> DataFrame:
@@ -105,7 +105,7 @@ def demographic_unique_users(activity: DataFrame) -> DataFrame:
     rows = _dimension_rows(user_cells, UNIQUE_DIMENSIONS, "user_id")
     return (rows.groupBy("dimension", "category")
             .agg(F.count_distinct("user_id").alias("users"))
-            .orderBy("dimension", "category"))
+            .transform(sorted_small("dimension", "category")))
 
 
 _CELL_SQL = """

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.dates import DateLike, monday_of, time_before, week_start
-from feedlens.functions.topk import top_n_per_group
+from feedlens.functions.topk import sorted_small, top_n_per_group
 from feedlens.sources.activity import FEED
 
 def _feed_posts() -> Column:
@@ -56,7 +56,7 @@ def top_posts_weekly(activity: DataFrame, as_of: DateLike, n: int = 10) -> DataF
     order = [(F.col("views") + F.col("likes")).desc(), F.col("post_id").asc()]
     ranked = top_n_per_group(weekly, ["event_week"], n, order)
     return (ranked.select("event_week", "rank", "post_id", "views", "likes")
-            .orderBy("event_week", "rank"))
+            .transform(sorted_small("event_week", "rank")))
 
 
 _SPAN = "user_id IS NOT NULL AND time IS NOT NULL AND post_id IS NOT NULL"

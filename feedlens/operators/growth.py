@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.functions.topk import sorted_small
 from feedlens.functions.dates import (
     DateLike, iso_weekday, monday_of, time_before, week_start)
 from feedlens.functions.labels import millions_label
@@ -37,20 +38,20 @@ def weekly_actions(activity: DataFrame, as_of: DateLike) -> DataFrame:
     weekly = (_complete_weeks(activity, as_of).groupBy("event_week")
               .agg(F.count(F.lit(1)).alias("actions")))
     return (weekly.select("event_week", "actions", millions_label("actions").alias("millions_label"))
-            .orderBy("event_week"))
+            .transform(sorted_small("event_week")))
 
 
 def weekly_active_posts(activity: DataFrame, as_of: DateLike) -> DataFrame:
     """Distinct posts with any feed event per complete week; a post counts in every week it is active."""
     feed = _complete_weeks(activity.where(_is_feed() & F.col("post_id").isNotNull()), as_of)
     return (feed.groupBy("event_week").agg(F.count_distinct("post_id").alias("posts"))
-            .orderBy("event_week"))
+            .transform(sorted_small("event_week")))
 
 
 def weekly_actions_by_service(activity: DataFrame, as_of: DateLike) -> DataFrame:
     """Rows per complete week and service; summed over services it equals ``weekly_actions``."""
     return (_complete_weeks(activity, as_of).groupBy("event_week", "service")
-            .agg(F.count(F.lit(1)).alias("actions")).orderBy("event_week", "service"))
+            .agg(F.count(F.lit(1)).alias("actions")).transform(sorted_small("event_week", "service")))
 
 
 def weekly_actions_by_type(activity: DataFrame, as_of: DateLike) -> DataFrame:
@@ -58,7 +59,7 @@ def weekly_actions_by_type(activity: DataFrame, as_of: DateLike) -> DataFrame:
     action_type = F.when(_is_feed(), F.col("action")).otherwise(F.lit("message"))
     return (_complete_weeks(activity, as_of)
             .groupBy("event_week", action_type.alias("action_type"))
-            .agg(F.count(F.lit(1)).alias("actions")).orderBy("event_week", "action_type"))
+            .agg(F.count(F.lit(1)).alias("actions")).transform(sorted_small("event_week", "action_type")))
 
 
 def weekly_like_rate(activity: DataFrame, as_of: DateLike) -> DataFrame:
@@ -68,7 +69,7 @@ def weekly_like_rate(activity: DataFrame, as_of: DateLike) -> DataFrame:
         F.count_if(F.col("action") == "view").alias("views"),
         F.count_if(F.col("action") == "like").alias("likes"))
     return (weekly.withColumn("like_rate", F.try_divide(F.col("likes").cast("double"), F.col("views")))
-            .orderBy("event_week"))
+            .transform(sorted_small("event_week")))
 
 
 def daily_actions(activity: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def daily_actions(activity: DataFrame) -> DataFrame:
     return (per_user.groupBy("event_date", "service").agg(
         F.sum("n").cast("bigint").alias("actions"),
         F.count_if(_real_user()).alias("users"))
-        .orderBy("event_date", "service"))
+        .transform(sorted_small("event_date", "service")))
 
 
 def hourly_activity(activity: DataFrame) -> DataFrame:
@@ -86,7 +87,7 @@ def hourly_activity(activity: DataFrame) -> DataFrame:
     return (activity.groupBy("service", iso_weekday("time").alias("weekday"),
                              F.hour("time").cast("int").alias("hour"))
             .agg(F.count(F.lit(1)).alias("actions"))
-            .orderBy("service", "weekday", "hour"))
+            .transform(sorted_small("service", "weekday", "hour")))
 
 
 def _first_seen(activity: DataFrame, keys: list[str]) -> DataFrame:
@@ -97,14 +98,14 @@ def weekly_new_users(activity: DataFrame, as_of: DateLike) -> DataFrame:
     """First-seen (user, source) pairs per complete week and source; a null source is its own channel."""
     firsts = _first_seen(activity.where(time_before(monday_of(as_of))), ["user_id", "source"])
     return (firsts.groupBy(week_start("reg_date").alias("reg_week"), "source")
-            .agg(F.count(F.lit(1)).alias("new_users")).orderBy("reg_week", "source"))
+            .agg(F.count(F.lit(1)).alias("new_users")).transform(sorted_small("reg_week", "source")))
 
 
 def daily_new_users(activity: DataFrame, as_of: DateLike) -> DataFrame:
     """First-seen (user, source) pairs per day and source, through the day before ``as_of``."""
     firsts = _first_seen(activity.where(time_before(as_of)), ["user_id", "source"])
     return (firsts.groupBy("reg_date", "source")
-            .agg(F.count(F.lit(1)).alias("new_users")).orderBy("reg_date", "source"))
+            .agg(F.count(F.lit(1)).alias("new_users")).transform(sorted_small("reg_date", "source")))
 
 
 def weekly_new_users_by_service(activity: DataFrame, as_of: DateLike) -> DataFrame:
@@ -112,7 +113,7 @@ def weekly_new_users_by_service(activity: DataFrame, as_of: DateLike) -> DataFra
     firsts = _first_seen(activity.where(time_before(monday_of(as_of))),
                          ["service", "user_id", "source"])
     return (firsts.groupBy(week_start("reg_date").alias("reg_week"), "source", "service")
-            .agg(F.count(F.lit(1)).alias("new_users")).orderBy("reg_week", "source", "service"))
+            .agg(F.count(F.lit(1)).alias("new_users")).transform(sorted_small("reg_week", "source", "service")))
 
 
 def growth_accounting(activity: DataFrame, as_of: DateLike) -> DataFrame:
@@ -160,7 +161,7 @@ def growth_accounting(activity: DataFrame, as_of: DateLike) -> DataFrame:
         F.coalesce("retained", zero).alias("retained_users"),
         F.coalesce("resurrected", zero).alias("resurrected_users"),
         F.coalesce("churned", zero).alias("churned_users"),
-    ).orderBy("event_week"))
+    ).transform(sorted_small("event_week")))
 
 
 _SPAN = "user_id IS NOT NULL AND time IS NOT NULL"

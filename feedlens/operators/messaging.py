@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.dates import DateLike, monday_of, time_before, week_start
-from feedlens.functions.topk import top_n
+from feedlens.functions.topk import sorted_small, top_n
 from feedlens.session import ensure_checkpointing
 from feedlens.sources.activity import MESSAGES
 
@@ -62,7 +62,7 @@ def top_message_receivers(activity: DataFrame, n: int = 10) -> DataFrame:
         F.sum("n").cast("bigint").alias("received"),
         F.count(F.lit(1)).alias("senders"))
     best = top_n(per_receiver, n, [F.desc("received"), F.asc("receiver_id")])
-    return best.select("rank", "receiver_id", "received", "senders").orderBy("rank")
+    return best.select("rank", "receiver_id", "received", "senders").transform(sorted_small("rank"))
 
 
 def weekly_message_flow(activity: DataFrame, as_of: DateLike) -> DataFrame:
@@ -75,7 +75,7 @@ def weekly_message_flow(activity: DataFrame, as_of: DateLike) -> DataFrame:
         F.count_distinct("user_id").alias("senders"),
         F.count_distinct("receiver_id").alias("receivers"),
         F.count_if(F.col("receiver_id").isNotNull()).alias("pairs"))
-        .orderBy("event_week"))
+        .transform(sorted_small("event_week")))
 
 
 def message_edges(activity: DataFrame) -> tuple[DataFrame, DataFrame]:

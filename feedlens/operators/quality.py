@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedlens.functions.topk import sorted_small
 from feedlens.sources.activity import FEED, MESSAGES
 from feedlens.sources.logs import FEED_TABLE, MESSAGE_TABLE, table_path
 
@@ -78,5 +79,5 @@ def late_arrivals(feed_positions: DataFrame) -> DataFrame:
         F.max("delay_seconds").alias("max_delay_seconds"))
     total = F.sum("rows").over(Window.partitionBy("service"))
     return (classes.withColumn("share", F.col("rows") / total)
-            .orderBy("service", "class_order")
+            .transform(sorted_small("service", "class_order"))
             .select("service", "lateness", "rows", "share", "max_delay_seconds"))

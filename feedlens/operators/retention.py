@@ -27,6 +27,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.functions.topk import sorted_small
 from feedlens.functions.dates import (
     DateLike, monday_of, retention_window, time_before, time_within, week_start)
 from feedlens.functions.labels import day_label
@@ -54,7 +55,7 @@ def _with_rates(counts: DataFrame, key: str) -> DataFrame:
     return (counts.withColumn("cohort_size", size)
             .withColumn("rr", F.col("users") / F.col("cohort_size"))
             .select(key, "start_date", "n_days", "users", "cohort_size", "rr")
-            .orderBy(key, "start_date", "n_days"))
+            .transform(sorted_small(key, "start_date", "n_days")))
 
 
 def cohort_retention(activity: DataFrame, as_of: DateLike,
@@ -88,7 +89,7 @@ def retention_matrix(retention: DataFrame, lookback_days: int = LOOKBACK_DAYS) -
             .pivot("n_days", offsets).agg(F.first("rr")))
     return (wide.select("source", "start_date", day_label("start_date").alias("cohort_label"),
                         *[F.col(str(n)).cast("double").alias(f"d{n}") for n in offsets])
-            .orderBy("source", "start_date"))
+            .transform(sorted_small("source", "start_date")))
 
 
 def retention_by_service(activity: DataFrame, as_of: DateLike,
@@ -128,7 +129,7 @@ def retention_curve(retention: DataFrame, as_of: DateLike,
     return (users.join(reachable, ["source", "n_days"], "left")
             .withColumn("rr", F.col("users") / F.col("cohort_size"))
             .select("source", "n_days", "users", "cohort_size", "rr")
-            .orderBy("source", "n_days"))
+            .transform(sorted_small("source", "n_days")))
 
 
 def registration_retention(activity: DataFrame, as_of: DateLike,
@@ -172,7 +173,7 @@ def weekly_cohort_retention(activity: DataFrame, as_of: DateLike) -> DataFrame:
     size = F.max(F.when(F.col("weeks_since") == 0, F.col("users"))).over(cohort)
     return (counts.withColumn("cohort_size", size)
             .withColumn("rr", F.col("users") / F.col("cohort_size"))
-            .orderBy("cohort_week", "weeks_since"))
+            .transform(sorted_small("cohort_week", "weeks_since")))
 
 
 _SPAN = "user_id IS NOT NULL AND time IS NOT NULL"

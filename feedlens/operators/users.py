@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.topk import top_n
+from feedlens.functions.topk import sorted_small, top_n
 from feedlens.sources.activity import FEED, MESSAGES
 
 def _is_feed() -> Column:
@@ -37,7 +37,7 @@ def top_active_users(activity: DataFrame, n: int = 20) -> DataFrame:
     best = top_n(per_user, n, [F.desc("events"), F.asc("user_id")])
     return (best.select("rank", "user_id", "feed_events", "message_events", "events",
                         (F.col("events") / total).alias("share"))
-            .orderBy("rank"))
+            .transform(sorted_small("rank")))
 
 
 def user_first_last_seen(activity: DataFrame) -> DataFrame:
@@ -119,7 +119,7 @@ def events_per_user_quantiles(activity: DataFrame,
     return (cum.groupBy("service").agg(
         F.max("users").cast("bigint").alias("users"), *aggs,
         F.max("events").cast("bigint").alias("max_events"))
-        .orderBy("service"))
+        .transform(sorted_small("service")))
 
 
 _SPAN = "user_id IS NOT NULL AND time IS NOT NULL"

@@ -24,6 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.functions.topk import sorted_small
 from feedlens.functions.dates import DateLike, as_date
 from feedlens.operators import audience, demographics, growth, retention
 from feedlens.plans.jobs import report_date
@@ -147,7 +148,7 @@ def backfill(spark: SparkSession, data_dir: str, root: str | None = None) -> Dat
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
-    return out.select("as_of", "report_table", "row_count").orderBy("as_of", "report_table")
+    return out.select("as_of", "report_table", "row_count").transform(sorted_small("as_of", "report_table"))
 
 
 def daily_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +160,7 @@ def report_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     as_of = report_date(spark)
     root = report_root(spark)
     write_report(spark, load_activity(spark, data_dir), as_of, root)
-    return read_stored(spark, root, "weekly_actions", as_of).orderBy("event_week")
+    return read_stored(spark, root, "weekly_actions", as_of).transform(sorted_small("event_week"))
 
 
 def report_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.functions.topk import sorted_small
 from feedlens.sources.logs import read_report_runs
 
 
@@ -28,7 +29,7 @@ def report_run_status(runs: DataFrame) -> DataFrame:
         F.coalesce("succeeded", F.lit(False)).alias("succeeded"))
     return (status.withColumn(
         "needs_run", ~F.col("succeeded") & ~F.coalesce(F.col("last_state") == "running", F.lit(False)))
-        .orderBy("as_of"))
+        .transform(sorted_small("as_of")))
 
 
 def report_run_status_job(spark: SparkSession, data_dir: str) -> DataFrame:

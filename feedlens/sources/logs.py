@@ -85,18 +85,36 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
+_checked: dict[tuple[str, str], T.StructType] = {}
+
+
+def read_log(spark: SparkSession, data_dir: str, table: str, schema: T.StructType) -> DataFrame:
+    """Read one stored table with its fixed schema, failing on a missing or retyped column.
+
+    The stored schema is inspected once per application and path (reading
+    Parquet footers costs a small Spark job); the scan itself is declared with
+    the stored schema, so no later query has to infer it again.
+    """
+    path = table_path(data_dir, table)
+    key = (spark.sparkContext.applicationId, path)
+    stored = _checked.get(key)
+    if stored is None:
+        stored = spark.read.parquet(path).schema
+        conform(spark.createDataFrame([], stored), schema, table)
+        _checked[key] = stored
+    return conform(spark.read.schema(stored).parquet(path), schema, table)
+
+
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw feed log, one row per view or like, validated against FEED_SCHEMA."""
-    return conform(spark.read.parquet(table_path(data_dir, FEED_TABLE)), FEED_SCHEMA, FEED_TABLE)
+    return read_log(spark, data_dir, FEED_TABLE, FEED_SCHEMA)
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw messenger log, one row per message sent, validated against MESSAGE_SCHEMA."""
-    return conform(spark.read.parquet(table_path(data_dir, MESSAGE_TABLE)),
-                   MESSAGE_SCHEMA, MESSAGE_TABLE)
+    return read_log(spark, data_dir, MESSAGE_TABLE, MESSAGE_SCHEMA)
 
 
 def read_report_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduler's attempts of the daily report."""
-    return conform(spark.read.parquet(table_path(data_dir, REPORT_RUNS_TABLE)),
-                   REPORT_RUNS_SCHEMA, REPORT_RUNS_TABLE)
+    return read_log(spark, data_dir, REPORT_RUNS_TABLE, REPORT_RUNS_SCHEMA)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedlens.functions.topk import sorted_small
 from feedlens.functions.dates import week_start
 from feedlens.operators.sessions import SESSION_GAP_MINUTES, micros_since_epoch, sessions_from_buckets
 from feedlens.sources.activity import ACTIVITY_COLUMNS, FEED, MESSAGES
@@ -65,7 +66,7 @@ def weekly_actions_stream(spark: SparkSession, data_dir: str, sink: str, checkpo
            .agg(F.count(F.lit(1)).alias("actions")))
     write_changelog(agg, sink, checkpoint)
     return (read_changelog(spark, sink, WEEKLY_ACTIONS_STATE, ["event_week"], {"actions": F.max})
-            .orderBy("event_week"))
+            .transform(sorted_small("event_week")))
 
 
 USER_DAY_STATE = T.StructType([
@@ -92,7 +93,7 @@ def daily_active_users_stream(spark: SparkSession, data_dir: str, sink: str, che
         F.count_if("m").alias("message_users"),
         F.count_if(F.col("f") & F.col("m")).alias("both_services"),
         F.count(F.lit(1)).alias("all_users"))
-        .orderBy("event_date"))
+        .transform(sorted_small("event_date")))
 
 
 FIRST_SEEN_STATE = T.StructType([
@@ -108,7 +109,7 @@ def new_users_stream(spark: SparkSession, data_dir: str, sink: str, checkpoint:
     write_changelog(agg, sink, checkpoint)
     firsts = read_changelog(spark, sink, FIRST_SEEN_STATE, ["user_id", "source"], {"reg_date": F.min})
     return (firsts.groupBy("reg_date", "source").agg(F.count(F.lit(1)).alias("new_users"))
-            .orderBy("reg_date", "source"))
+            .transform(sorted_small("reg_date", "source")))
 
 
 USER_SERVICES_STATE = T.StructType([
