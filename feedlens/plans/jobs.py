@@ -266,3 +266,20 @@ def approx_top_cities_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_events_per_user_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_events_per_user_quantiles(_activity(spark, data_dir))
+
+
+# Models
+
+def churn_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from feedlens.models.churn import churn_scores
+    return churn_scores(_activity(spark, data_dir), report_date(spark))
+
+
+def user_activity_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from feedlens.models.segments import user_activity_segments
+    return user_activity_segments(_activity(spark, data_dir))
+
+
+def weekly_actions_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from feedlens.models.forecast import weekly_actions_forecast
+    return weekly_actions_forecast(_activity(spark, data_dir), report_date(spark))
