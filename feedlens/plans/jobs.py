@@ -283,3 +283,8 @@ def user_activity_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_actions_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from feedlens.models.forecast import weekly_actions_forecast
     return weekly_actions_forecast(_activity(spark, data_dir), report_date(spark))
+
+
+def segment_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from feedlens.models.segments import segment_profiles, user_activity_segments
+    return segment_profiles(user_activity_segments(_activity(spark, data_dir)))
