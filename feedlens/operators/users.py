@@ -72,16 +72,17 @@ def profile_changes(activity: DataFrame) -> DataFrame:
     """Users with more than one distinct profile, with their numbers of profiles and sources.
 
     A profile is (gender, age, os, country, city) compared exactly, null equal
-    to null.  Rows are reduced to distinct (user, profile) first, carrying
-    each profile's few sources along.
+    to null.  Profiles and sources are counted in two separate two-stage
+    aggregations (distinct pairs first, then a count per user), so no per-user
+    list is ever built; the two per-user results join on a unique key.
     """
-    per_profile = activity.groupBy("user_id", *PROFILE).agg(
-        F.collect_set("source").alias("sources"))
-    per_user = per_profile.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("profiles"),
-        F.array_distinct(F.flatten(F.collect_list("sources"))).alias("sources"))
-    return (per_user.where(F.col("profiles") > 1)
-            .select("user_id", "profiles", F.size("sources").cast("bigint").alias("sources")))
+    profiles = (activity.select("user_id", *PROFILE).distinct()
+                .groupBy("user_id").agg(F.count(F.lit(1)).alias("profiles"))
+                .where(F.col("profiles") > 1))
+    sources = (activity.where(F.col("source").isNotNull()).select("user_id", "source").distinct()
+               .groupBy("user_id").agg(F.count(F.lit(1)).alias("sources")))
+    return (profiles.join(sources, "user_id", "left")
+            .select("user_id", "profiles", F.coalesce("sources", F.lit(0)).cast("bigint").alias("sources")))
 
 
 def _per_user_counts(activity: DataFrame) -> DataFrame:
