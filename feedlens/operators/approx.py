@@ -16,17 +16,19 @@ from feedlens.functions.topk import sorted_small
 from feedlens.functions.dates import DateLike, monday_of, time_before, week_start
 from feedlens.sources.activity import FEED, MESSAGES
 
+
 def _is_feed() -> Column:
     return F.col("service") == F.lit(FEED)
 
+
 def _is_messages() -> Column:
     return F.col("service") == F.lit(MESSAGES)
 
+
 def _real() -> Column:
     return F.col("user_id") != 0
 
 
-
 def _service_sketches(activity: DataFrame, keys: list[str], lg_k: int) -> DataFrame:
     return activity.where(_real()).groupBy(*keys).agg(
         F.hll_sketch_agg(F.when(_is_feed(), F.col("user_id")), lg_k).alias("feed"),

@@ -9,17 +9,19 @@ from feedlens.functions.dates import DateLike, monday_of, time_before, week_star
 from feedlens.functions.topk import sorted_small, top_n_per_group
 from feedlens.sources.activity import FEED
 
+
 def _feed_posts() -> Column:
     return (F.col("service") == F.lit(FEED)) & F.col("post_id").isNotNull()
 
+
 def _view() -> Column:
     return F.col("action") == F.lit("view")
 
+
 def _like() -> Column:
     return F.col("action") == F.lit("like")
 
 
-
 def post_engagement(activity: DataFrame) -> DataFrame:
     """Per post over the whole feed log: views, likes, distinct viewers and likers, dates, like rate.
 

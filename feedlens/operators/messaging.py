@@ -23,11 +23,11 @@ from feedlens.functions.topk import sorted_small, top_n
 from feedlens.session import ensure_checkpointing
 from feedlens.sources.activity import MESSAGES
 
+
 def _messages() -> Column:
     return F.col("service") == F.lit(MESSAGES)
 
 
-
 def messages(activity: DataFrame) -> DataFrame:
     return activity.where(_messages())
 

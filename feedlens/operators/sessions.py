@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from feedlens.sources.activity import FEED, MESSAGES
 
 SESSION_GAP_MINUTES = 30
+
+
 def _epoch() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
-
 def micros_since_epoch(column: str = "time") -> Column:
     """Microseconds since 1970-01-01 of a ``timestamp_ntz``, free of any time zone."""
     return F.timestamp_diff("MICROSECOND", _epoch(), F.col(column))

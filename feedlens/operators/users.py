@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from feedlens.functions.topk import sorted_small, top_n
 from feedlens.sources.activity import FEED, MESSAGES
 
+
 def _is_feed() -> Column:
     return F.col("service") == F.lit(FEED)
 
+
 def _is_messages() -> Column:
     return F.col("service") == F.lit(MESSAGES)
 
+
 PROFILE = ["gender", "age", "os", "country", "city"]
 
 
