@@ -287,3 +287,21 @@ SELECT r.as_of,
 FROM runs r LEFT JOIN j ON true
 GROUP BY r.as_of ORDER BY r.as_of
 """
+
+WEEKLY_ACTIVE_USERS_SQL = """
+WITH a AS (
+    SELECT DISTINCT CAST(date_trunc('week', CAST(time AS DATE)) AS DATE) AS w, user_id, 'f' AS s FROM feed_actions
+    WHERE user_id IS NOT NULL AND time IS NOT NULL AND user_id <> 0
+      AND CAST(time AS DATE) < date_trunc('week', DATE '{as_of}')
+    UNION ALL
+    SELECT DISTINCT CAST(date_trunc('week', CAST(time AS DATE)) AS DATE), user_id, 'm' FROM message_actions
+    WHERE user_id IS NOT NULL AND time IS NOT NULL AND user_id <> 0
+      AND CAST(time AS DATE) < date_trunc('week', DATE '{as_of}')
+), u AS (SELECT w, user_id, bool_or(s = 'f') AS f, bool_or(s = 'm') AS m FROM a GROUP BY w, user_id)
+SELECT w AS event_week,
+       CAST(count(*) FILTER (WHERE f) AS BIGINT) AS feed_users,
+       CAST(count(*) FILTER (WHERE m) AS BIGINT) AS message_users,
+       CAST(count(*) FILTER (WHERE f AND m) AS BIGINT) AS both_services,
+       CAST(count(*) AS BIGINT) AS all_users
+FROM u GROUP BY w ORDER BY w
+"""

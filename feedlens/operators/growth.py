@@ -279,3 +279,25 @@ SELECT cal.wk AS event_week,
         AND NOT EXISTS (SELECT 1 FROM uw e WHERE e.user_id = uw.user_id AND e.wk = cal.wk)) AS churned_users
 FROM cal ORDER BY event_week
 """
+
+WEEKLY_LIKE_RATE_SQL = f"""
+SELECT CAST(date_trunc('week', CAST(time AS DATE)) AS DATE) AS event_week,
+       CAST(count(*) FILTER (WHERE action = 'view') AS BIGINT) AS views,
+       CAST(count(*) FILTER (WHERE action = 'like') AS BIGINT) AS likes,
+       CAST(count(*) FILTER (WHERE action = 'like') AS DOUBLE)
+         / nullif(count(*) FILTER (WHERE action = 'view'), 0) AS like_rate
+FROM feed_actions WHERE {_SPAN} AND CAST(time AS DATE) < {_MONDAY}
+GROUP BY event_week ORDER BY event_week
+"""
+
+WEEKLY_NEW_USERS_BY_SERVICE_SQL = f"""
+WITH a AS (
+    SELECT 'feed' AS service, user_id, source, CAST(time AS DATE) AS d FROM feed_actions WHERE {_SPAN}
+    UNION ALL SELECT 'messages', user_id, source, CAST(time AS DATE) FROM message_actions WHERE {_SPAN}
+), u AS (
+    SELECT service, user_id, source, min(d) AS reg_date FROM a WHERE d < {_MONDAY}
+    GROUP BY service, user_id, source
+)
+SELECT CAST(date_trunc('week', reg_date) AS DATE) AS reg_week, source, service, CAST(count(*) AS BIGINT) AS new_users
+FROM u GROUP BY reg_week, source, service ORDER BY reg_week, source, service
+"""

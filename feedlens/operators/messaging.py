@@ -66,16 +66,25 @@ def top_message_receivers(activity: DataFrame, n: int = 10) -> DataFrame:
 
 
 def weekly_message_flow(activity: DataFrame, as_of: DateLike) -> DataFrame:
-    """Per complete week: messages, distinct senders, receivers and sender-receiver pairs."""
+    """Per complete week: messages, distinct senders, receivers and sender-receiver pairs.
+
+    Each distinct count is its own two-stage aggregation over the per-week
+    (sender, receiver) pairs; the three weekly results join on the week.
+    """
     m = (messages(activity).where(time_before(monday_of(as_of)))
          .withColumn("event_week", week_start("event_date")))
     pairs = m.groupBy("event_week", "user_id", "receiver_id").agg(F.count(F.lit(1)).alias("n"))
-    return (pairs.groupBy("event_week").agg(
+    totals = pairs.groupBy("event_week").agg(
         F.sum("n").cast("bigint").alias("messages"),
-        F.count_distinct("user_id").alias("senders"),
-        F.count_distinct("receiver_id").alias("receivers"),
         F.count_if(F.col("receiver_id").isNotNull()).alias("pairs"))
-        .transform(sorted_small("event_week")))
+    senders = (pairs.select("event_week", "user_id").distinct()
+               .groupBy("event_week").agg(F.count(F.lit(1)).alias("senders")))
+    receivers = (pairs.where(F.col("receiver_id").isNotNull()).select("event_week", "receiver_id")
+                 .distinct().groupBy("event_week").agg(F.count(F.lit(1)).alias("receivers")))
+    return (totals.join(senders, "event_week").join(receivers, "event_week", "left")
+            .select("event_week", "messages", "senders",
+                    F.coalesce("receivers", F.lit(0)).cast("bigint").alias("receivers"), "pairs")
+            .transform(sorted_small("event_week")))
 
 
 def message_edges(activity: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -208,3 +217,14 @@ WITH r AS (
 SELECT CAST(row_number() OVER (ORDER BY received DESC, receiver_id) AS INTEGER) AS rank, receiver_id, received, senders
 FROM r ORDER BY received DESC, receiver_id LIMIT 10
 """
+
+WEEKLY_MESSAGE_FLOW_SQL = f"""
+SELECT CAST(date_trunc('week', CAST(time AS DATE)) AS DATE) AS event_week,
+       CAST(count(*) AS BIGINT) AS messages,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS senders,
+       CAST(count(DISTINCT receiver_id) AS BIGINT) AS receivers,
+       CAST(count(DISTINCT (user_id, receiver_id)) FILTER (WHERE receiver_id IS NOT NULL) AS BIGINT) AS pairs
+FROM message_actions
+WHERE {_SPAN} AND CAST(time AS DATE) < date_trunc('week', DATE '{{as_of}}')
+GROUP BY event_week ORDER BY event_week
+"""

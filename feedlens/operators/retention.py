@@ -249,3 +249,34 @@ SELECT source, start_date, n_days, users,
        users / max(users) FILTER (WHERE n_days = 0) OVER (PARTITION BY source, start_date) AS rr
 FROM c ORDER BY source, start_date, n_days
 """
+
+RETENTION_CURVE_SQL = (
+    "WITH r AS (SELECT * FROM (" + RETENTION_SQL.replace("{source}", "ads")
+    + ") UNION ALL SELECT * FROM (" + RETENTION_SQL.replace("{source}", "organic") + ")),\n"
+    + """c AS (SELECT source, start_date, cohort_size FROM r WHERE n_days = 0),
+u AS (SELECT source, n_days, CAST(sum(users) AS BIGINT) AS users FROM r GROUP BY source, n_days)
+SELECT u.source, u.n_days, u.users,
+       CAST((SELECT sum(cohort_size) FROM c WHERE c.source = u.source
+             AND c.start_date + u.n_days <= DATE '{as_of}' - 1) AS BIGINT) AS cohort_size,
+       u.users / (SELECT sum(cohort_size) FROM c WHERE c.source = u.source
+                  AND c.start_date + u.n_days <= DATE '{as_of}' - 1) AS rr
+FROM u ORDER BY u.source, u.n_days
+""")
+
+WEEKLY_COHORT_RETENTION_SQL = f"""
+WITH a AS (
+    SELECT user_id, time FROM feed_actions WHERE {_SPAN}
+    UNION ALL SELECT user_id, time FROM message_actions WHERE {_SPAN}
+), uw AS (
+    SELECT DISTINCT user_id, CAST(date_trunc('week', CAST(time AS DATE)) AS DATE) AS wk FROM a
+    WHERE user_id <> 0 AND CAST(time AS DATE) < date_trunc('week', DATE '{{as_of}}')
+), f AS (SELECT user_id, min(wk) AS cohort_week FROM uw GROUP BY user_id),
+c AS (
+    SELECT f.cohort_week, CAST((uw.wk - f.cohort_week) / 7 AS INTEGER) AS weeks_since, CAST(count(*) AS BIGINT) AS users
+    FROM uw JOIN f USING (user_id) GROUP BY f.cohort_week, weeks_since
+)
+SELECT cohort_week, weeks_since, users,
+       CAST(max(users) FILTER (WHERE weeks_since = 0) OVER (PARTITION BY cohort_week) AS BIGINT) AS cohort_size,
+       users / max(users) FILTER (WHERE weeks_since = 0) OVER (PARTITION BY cohort_week) AS rr
+FROM c ORDER BY cohort_week, weeks_since
+"""

@@ -60,6 +60,13 @@ CASES = {
     "activity_rejects": (jobs.activity_rejects_job, loading.ACTIVITY_REJECTS_SQL),
     "duplicate_events": (jobs.duplicate_events_job, loading.DUPLICATE_EVENTS_SQL),
     "report_run_status": (runs.report_run_status_job, runs.REPORT_RUN_STATUS_SQL),
+    "weekly_message_flow": (jobs.weekly_message_flow_job, messaging.WEEKLY_MESSAGE_FLOW_SQL),
+    "weekly_like_rate": (jobs.weekly_like_rate_job, growth.WEEKLY_LIKE_RATE_SQL),
+    "weekly_new_users_by_service": (jobs.weekly_new_users_by_service_job,
+                                    growth.WEEKLY_NEW_USERS_BY_SERVICE_SQL),
+    "weekly_active_users": (jobs.weekly_active_users_job, audience.WEEKLY_ACTIVE_USERS_SQL),
+    "retention_curve": (jobs.retention_curve_job, retention.RETENTION_CURVE_SQL),
+    "weekly_cohort_retention": (jobs.weekly_cohort_retention_job, retention.WEEKLY_COHORT_RETENTION_SQL),
 }
 
 STREAM_CASES = {
