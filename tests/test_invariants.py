@@ -80,3 +80,24 @@ def test_duplicated_events_double_actions_only(activity):
         rows(retention.cohort_retention(activity, AS_OF))
     assert rows(demographics.demographic_cube(twice)) == \
         rows(demographics.demographic_cube(activity))
+
+
+def test_latest_profile_comes_from_a_latest_row(spark, data_root):
+    import pandas as pd
+    import pyarrow.parquet as pq
+
+    data_dir = f"{data_root}/odd"
+    cols = ["user_id", "time", "gender", "age", "os", "country", "city", "source"]
+    rows = pd.concat([pq.read_table(f"{data_dir}/{t}.parquet", columns=cols).to_pandas()
+                      for t in ("feed_actions", "message_actions")]).dropna(subset=["user_id", "time"])
+    last = rows.groupby("user_id")["time"].max()
+    candidates = {}
+    for r in rows.itertuples(index=False):
+        if r.time == last[r.user_id]:
+            key = tuple(None if pd.isna(v) else v for v in (r.gender, r.age, r.os, r.country, r.city, r.source))
+            candidates.setdefault(int(r.user_id), set()).add(key)
+    got = jobs.user_latest_profile_job(spark, data_dir).collect()
+    assert len(got) == len(last)
+    for r in got:
+        assert pd.Timestamp(r.last_time) == last[r.user_id]
+        assert (r.gender, r.age, r.os, r.country, r.city, r.source) in candidates[r.user_id]
