@@ -38,3 +38,12 @@ def sorted_small(*order: str | Column) -> Callable[[DataFrame], DataFrame]:
     grow with the data, such as one row per user.
     """
     return lambda df: df.coalesce(1).sortWithinPartitions(*order)
+
+
+def gathered(df: DataFrame) -> DataFrame:
+    """Gather a result that is small by construction into one partition.
+
+    A window or sort over the gathered rows then needs no shuffle of its own.
+    Only for results bounded by the calendar, a category list or a top-k.
+    """
+    return df.coalesce(1)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.labels import percent_label
 from feedlens.functions.profile import age_band, gender_label
-from feedlens.functions.topk import sorted_small, top_n
+from feedlens.functions.topk import gathered, sorted_small, top_n
 
 CELL = ["age_band", "gender_label", "os", "country", "city"]
 
@@ -63,7 +63,7 @@ def demographic_breakdown(cube: DataFrame) -> DataFrame:
     out of the OS dimension.  The window runs over the handful of categories.
     """
     rows = _dimension_rows(cube, BREAKDOWN_DIMENSIONS, "users")
-    summed = rows.groupBy("dimension", "category").agg(F.sum("users").alias("users"))
+    summed = gathered(rows.groupBy("dimension", "category").agg(F.sum("users").alias("users")))
     total = F.sum("users").over(Window.partitionBy("dimension"))
     return (summed.withColumn("total", total)
             .select("dimension", "category", F.col("users").cast("bigint").alias("users"),

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.topk import sorted_small
+from feedlens.functions.topk import gathered, sorted_small
 from feedlens.sources.activity import FEED, MESSAGES
 from feedlens.sources.logs import FEED_TABLE, MESSAGE_TABLE, table_path
 
@@ -74,9 +74,9 @@ def late_arrivals(feed_positions: DataFrame) -> DataFrame:
     order = F.lit(len(LATENESS_CLASSES))
     for i, (bound, _) in reversed(list(enumerate(LATENESS_CLASSES))):
         order = F.when(F.col("delay_seconds") <= bound, F.lit(i)).otherwise(order)
-    classes = delays.groupBy("service", label.alias("lateness"), order.alias("class_order")).agg(
+    classes = gathered(delays.groupBy("service", label.alias("lateness"), order.alias("class_order")).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.max("delay_seconds").alias("max_delay_seconds"))
+        F.max("delay_seconds").alias("max_delay_seconds")))
     total = F.sum("rows").over(Window.partitionBy("service"))
     return (classes.withColumn("share", F.col("rows") / total)
             .transform(sorted_small("service", "class_order"))

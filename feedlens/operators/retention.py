@@ -27,7 +27,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.topk import sorted_small
+from feedlens.functions.topk import gathered, sorted_small
 from feedlens.functions.dates import (
     DateLike, monday_of, retention_window, time_before, time_within, week_start)
 from feedlens.functions.labels import day_label
@@ -52,7 +52,7 @@ def _cohort_counts(pairs: DataFrame, key: str) -> DataFrame:
 def _with_rates(counts: DataFrame, key: str) -> DataFrame:
     cohort = Window.partitionBy(key, "start_date")
     size = F.max(F.when(F.col("n_days") == 0, F.col("users"))).over(cohort)
-    return (counts.withColumn("cohort_size", size)
+    return (gathered(counts).withColumn("cohort_size", size)
             .withColumn("rr", F.col("users") / F.col("cohort_size"))
             .select(key, "start_date", "n_days", "users", "cohort_size", "rr")
             .transform(sorted_small(key, "start_date", "n_days")))
@@ -171,7 +171,7 @@ def weekly_cohort_retention(activity: DataFrame, as_of: DateLike) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("users")))
     cohort = Window.partitionBy("cohort_week")
     size = F.max(F.when(F.col("weeks_since") == 0, F.col("users"))).over(cohort)
-    return (counts.withColumn("cohort_size", size)
+    return (gathered(counts).withColumn("cohort_size", size)
             .withColumn("rr", F.col("users") / F.col("cohort_size"))
             .transform(sorted_small("cohort_week", "weeks_since")))
 
