@@ -4,8 +4,9 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from feedlens.operators import audience, growth, sessions
+from feedlens.operators import audience, engagement, growth, sessions
 from feedlens.sources.activity import dedup_activity, load_activity
 from feedlens.streaming import metrics
 
@@ -93,3 +94,22 @@ def test_dedup_with_bounded_state(spark, arrivals, scratch):
                                              max_files_per_trigger, max_lateness="60 days")
     got = _run_twice(spark, arrivals, scratch, "dedup-bounded", job)
     assert _same(got, dedup_activity(load_activity(spark, arrivals[2])))
+
+
+def test_weekly_actions_and_overlap_across_arrivals(spark, arrivals, scratch):
+    act = load_activity(spark, arrivals[2])
+    weekly = _run_twice(spark, arrivals, scratch, "weekly", metrics.weekly_actions_stream)
+    expected = act.groupBy(F.trunc("event_date", "week").alias("event_week")).agg(
+        F.count(F.lit(1)).alias("actions"))
+    assert _same(weekly, expected)
+    overlap = _run_twice(spark, arrivals, scratch, "overlap", metrics.audience_overlap_stream)
+    assert _same(overlap, audience.audience_overlap(act, "2100-01-01"))
+
+
+def test_post_engagement_across_arrivals(spark, arrivals, scratch):
+    act = load_activity(spark, arrivals[2])
+    got = _run_twice(spark, arrivals, scratch, "posts", metrics.post_engagement_stream)
+    batch = engagement.post_engagement(act).select("post_id", "views", "likes")
+    last = act.where(F.col("post_id").isNotNull() & (F.col("service") == "feed")).groupBy("post_id").agg(
+        F.max("time").alias("last_time"))
+    assert _same(got, batch.join(last, "post_id"))
