@@ -20,6 +20,7 @@ stored copy, which also cuts the lineage back to the logs.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,11 +61,13 @@ def _store(df: DataFrame, root: str, table: str, as_of: DateLike) -> None:
 
 
 def write_report(spark: SparkSession, activity: DataFrame, as_of: DateLike, root: str,
-                 tables: Sequence[str] = REPORT_TABLES) -> list[str]:
+                 tables: Sequence[str] = REPORT_TABLES, parallelism: int = 4) -> list[str]:
     """Compute and store ``tables`` of the report for ``as_of``; returns the names written.
 
     Report tables are small (one row per week, cohort, segment or cell), so
-    each is written as one file.
+    each is written as one file.  Independent groups of tables are submitted
+    from ``parallelism`` threads, so the cluster runs their jobs side by side
+    instead of idling between many small jobs.
     """
     wanted = set(tables)
     unknown = wanted - set(REPORT_TABLES)
@@ -79,11 +82,12 @@ def write_report(spark: SparkSession, activity: DataFrame, as_of: DateLike, root
     def stored(name: str) -> DataFrame:
         return read_stored(spark, root, name, as_of)
 
-    if wanted & {"audience_overlap", "audience_summary"}:
+    def audience_group() -> None:
         store("audience_overlap", audience.audience_overlap(activity, as_of))
         if "audience_summary" in wanted:
             store("audience_summary", audience.audience_summary(stored("audience_overlap")))
-    if wanted & {"demographic_cube", "demographic_breakdown", "top_countries", "top_cities"}:
+
+    def demographic_group() -> None:
         store("demographic_cube", demographics.demographic_cube(activity))
         cube = stored("demographic_cube")
         for name, build in (("demographic_breakdown", demographics.demographic_breakdown),
@@ -91,19 +95,31 @@ def write_report(spark: SparkSession, activity: DataFrame, as_of: DateLike, root
                             ("top_cities", demographics.top_cities)):
             if name in wanted:
                 store(name, build(cube))
-    if "weekly_new_users" in wanted:
-        store("weekly_new_users", growth.weekly_new_users(activity, as_of))
-    if wanted & {"retention_ads", "retention_organic", "retention_matrix"}:
+
+    def retention_group() -> None:
         both = retention.cohort_retention(activity, as_of, ("ads", "organic"))
         store("retention_ads", both.where(F.col("source") == "ads"))
         store("retention_organic", both.where(F.col("source") == "organic"))
         if "retention_matrix" in wanted:
             stacked = stored("retention_ads").unionByName(stored("retention_organic"))
             store("retention_matrix", retention.retention_matrix(stacked))
+
+    groups = []
+    if wanted & {"audience_overlap", "audience_summary"}:
+        groups.append(audience_group)
+    if wanted & {"demographic_cube", "demographic_breakdown", "top_countries", "top_cities"}:
+        groups.append(demographic_group)
+    if "weekly_new_users" in wanted:
+        groups.append(lambda: store("weekly_new_users", growth.weekly_new_users(activity, as_of)))
+    if wanted & {"retention_ads", "retention_organic", "retention_matrix"}:
+        groups.append(retention_group)
     if "weekly_actions" in wanted:
-        store("weekly_actions", growth.weekly_actions(activity, as_of))
+        groups.append(lambda: store("weekly_actions", growth.weekly_actions(activity, as_of)))
     if "weekly_active_posts" in wanted:
-        store("weekly_active_posts", growth.weekly_active_posts(activity, as_of))
+        groups.append(lambda: store("weekly_active_posts", growth.weekly_active_posts(activity, as_of)))
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        for future in [pool.submit(group) for group in groups]:
+            future.result()
     return [t for t in REPORT_TABLES if t in written]
 
 
