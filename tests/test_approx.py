@@ -46,7 +46,7 @@ def test_weekly_active_posts_within_tolerance(activity):
         assert abs(got[week] - value) <= max(0.02 * value, 2)
 
 
-def test_top_cities_contract(activity):
+def test_top_cities_within_error_bounds(activity):
     rows = activity.where(F.col("city").isNotNull())
     exact = {r.city: r["count"] for r in rows.groupBy("city").count().collect()}
     total = sum(exact.values())
