@@ -182,6 +182,9 @@ def weekly_active_users(activity: DataFrame, as_of: DateLike) -> DataFrame:
 def rolling_weekly_active_users(activity: DataFrame, days: int = 7) -> DataFrame:
     """For every date of the log's span, distinct users active in the ``days`` days ending that date.
 
+    The span runs from the first to the last date with any row, user 0's
+    included; user 0 itself is never counted.
+
     Each user's active dates are merged into coverage intervals (an active day
     covers itself and the next ``days - 1`` days); the interval starts and ends
     become +1/-1 marks whose running sum over the calendar is the answer.
@@ -204,7 +207,7 @@ def rolling_weekly_active_users(activity: DataFrame, days: int = 7) -> DataFrame
                  .otherwise(0).alias("delta")),
     ))).where(F.col("delta") != 0)
     per_day = marks.groupBy("d").agg(F.sum("delta").alias("delta"))
-    span = user_days.agg(F.min("event_date").alias("lo"), F.max("event_date").alias("hi"))
+    span = activity.agg(F.min("event_date").alias("lo"), F.max("event_date").alias("hi"))
     calendar = span.select(F.explode(F.sequence("lo", "hi")).alias("d"))
     upto = Window.orderBy("d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (calendar.join(per_day, "d", "left")
@@ -261,9 +264,13 @@ WITH ud AS (
     UNION
     SELECT DISTINCT user_id, CAST(time AS DATE) AS d FROM message_actions
     WHERE user_id IS NOT NULL AND time IS NOT NULL AND user_id <> 0
+), span AS (
+    SELECT CAST(time AS DATE) AS d FROM feed_actions WHERE user_id IS NOT NULL AND time IS NOT NULL
+    UNION ALL
+    SELECT CAST(time AS DATE) FROM message_actions WHERE user_id IS NOT NULL AND time IS NOT NULL
 ), cal AS (
     SELECT CAST(g AS DATE) AS event_date
-    FROM (SELECT min(d) AS lo, max(d) AS hi FROM ud), generate_series(lo, hi, INTERVAL 1 DAY) AS t(g)
+    FROM (SELECT min(d) AS lo, max(d) AS hi FROM span), generate_series(lo, hi, INTERVAL 1 DAY) AS t(g)
 )
 SELECT cal.event_date, CAST(count(DISTINCT ud.user_id) AS BIGINT) AS users
 FROM cal LEFT JOIN ud ON ud.d BETWEEN cal.event_date - 6 AND cal.event_date
