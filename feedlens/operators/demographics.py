@@ -103,9 +103,7 @@ def demographic_unique_users(activity: DataFrame) -> DataFrame:
     """
     user_cells = _cells(activity).distinct()
     rows = _dimension_rows(user_cells, UNIQUE_DIMENSIONS, "user_id")
-    return (rows.groupBy("dimension", "category")
-            .agg(F.count_distinct("user_id").alias("users"))
-            .transform(sorted_small("dimension", "category")))
+    return rows.groupBy("dimension", "category").agg(F.count_distinct("user_id").alias("users"))
 
 
 _CELL_SQL = """

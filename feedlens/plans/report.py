@@ -56,16 +56,24 @@ def read_stored(spark: SparkSession, root: str, table: str, as_of: DateLike) ->
     return spark.read.parquet(table_path(root, table, as_of))
 
 
+# Tables whose size grows with the data (one row per observed profile cell); the others
+# are bounded by the calendar, a category list or a top-k and are written as one file.
+GROWING_TABLES = frozenset({"demographic_cube"})
+
+
 def _store(df: DataFrame, root: str, table: str, as_of: DateLike) -> None:
-    df.coalesce(1).write.mode("overwrite").parquet(table_path(root, table, as_of))
+    if table not in GROWING_TABLES:
+        df = df.coalesce(1)
+    df.write.mode("overwrite").parquet(table_path(root, table, as_of))
 
 
 def write_report(spark: SparkSession, activity: DataFrame, as_of: DateLike, root: str,
                  tables: Sequence[str] = REPORT_TABLES, parallelism: int = 4) -> list[str]:
     """Compute and store ``tables`` of the report for ``as_of``; returns the names written.
 
-    Report tables are small (one row per week, cohort, segment or cell), so
-    each is written as one file.  Independent groups of tables are submitted
+    Report tables bounded by the calendar or a category list are written as
+    one file each; the demographic cube keeps the partitioning of its final
+    aggregation, since its size grows with the data.  Independent groups of tables are submitted
     from ``parallelism`` threads, so the cluster runs their jobs side by side
     instead of idling between many small jobs.
     """
