@@ -4,7 +4,9 @@ Distinct counts use HyperLogLog sketches (``hll_sketch_agg``): each task
 builds a fixed-size sketch per group, sketches merge exactly, and the app-wide
 count is the union of the per-service sketches, so no row is aggregated
 twice.  Quantiles use Spark's mergeable quantile summaries.  ``lg_k`` sets the
-sketch size: relative standard error is about 1.04 / sqrt(2 ** lg_k).
+sketch size: relative standard error is about 1.04 / sqrt(2 ** lg_k), 0.4% at the
+default of 16, so a 2% bound is five standard errors; a sketch then takes about
+64 KB per group, whatever the number of rows.  Small groups are counted exactly.
 """
 
 from __future__ import annotations
@@ -58,14 +60,14 @@ def approx_audience_size(activity: DataFrame, lg_k: int = 16) -> DataFrame:
     ))).select("service", F.coalesce(F.col("users"), F.lit(0)).cast("bigint").alias("users"))
 
 
-def approx_daily_active_users(activity: DataFrame, lg_k: int = 14) -> DataFrame:
+def approx_daily_active_users(activity: DataFrame, lg_k: int = 16) -> DataFrame:
     """Estimated distinct users other than 0 per day and service ('feed', 'messages', 'app')."""
     est = _estimates(_service_sketches(activity, ["event_date"], lg_k), ["event_date"])
     return (est.select("event_date", "service", F.col("users").cast("bigint").alias("users"))
             .transform(sorted_small("event_date", "service")))
 
 
-def approx_weekly_active_posts(activity: DataFrame, as_of: DateLike, lg_k: int = 14) -> DataFrame:
+def approx_weekly_active_posts(activity: DataFrame, as_of: DateLike, lg_k: int = 16) -> DataFrame:
     """Estimated distinct posts with any feed event per complete week."""
     feed = activity.where(_is_feed() & F.col("post_id").isNotNull()
                           & time_before(monday_of(as_of)))
