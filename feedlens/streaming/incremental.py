@@ -87,13 +87,60 @@ def write_changelog(aggregate: DataFrame, sink: str, checkpoint: str) -> None:
 Compaction = Callable[[str], F.Column]
 
 
-def read_changelog(spark: SparkSession, sink: str, schema: T.StructType, keys: list[str],
-                   compact: dict[str, Compaction]) -> DataFrame:
-    """The current state: one row per key, each value compacted over all its versions."""
+def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     try:
-        log = spark.read.schema(schema).parquet(sink)
+        return spark.read.schema(schema).parquet(path)
     except Exception as error:
-        if "PATH_NOT_FOUND" not in str(error) and "does not exist" not in str(error):
-            raise
+        if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
+            return None
+        raise
+
+
+def _snapshot_path(sink: str) -> str:
+    return sink.rstrip("/") + "_snapshots"
+
+
+def read_changelog(spark: SparkSession, sink: str, schema: T.StructType, keys: list[str],
+                   compact: dict[str, Compaction]) -> DataFrame:
+    """The current state: one row per key, each value compacted over all its versions.
+
+    When a snapshot exists, only the snapshot and the epochs written after it
+    are read (a partition filter on ``epoch``), so reads stay proportional to
+    the state plus recent changes, not to the whole history of batches.
+    """
+    versioned = T.StructType(schema.fields + [T.StructField("epoch", T.LongType())])
+    log = _read_or_none(spark, sink, versioned)
+    snapshots = _read_or_none(spark, _snapshot_path(sink),
+                              T.StructType(schema.fields + [T.StructField("upto", T.LongType())]))
+    parts = []
+    if snapshots is not None:
+        upto = snapshots.agg(F.max("upto")).first()[0]
+        if upto is not None:
+            parts.append(snapshots.where(F.col("upto") == upto).select(*schema.fieldNames()))
+            if log is not None:
+                log = log.where(F.col("epoch") > upto)
+    if log is not None:
+        parts.append(log.select(*schema.fieldNames()))
+    if not parts:
         return spark.createDataFrame([], schema)
-    return log.groupBy(*keys).agg(*[fn(col).alias(col) for col, fn in compact.items()])
+    state = parts[0]
+    for part in parts[1:]:
+        state = state.unionByName(part)
+    return state.groupBy(*keys).agg(*[fn(col).alias(col) for col, fn in compact.items()])
+
+
+def snapshot_changelog(spark: SparkSession, sink: str, schema: T.StructType, keys: list[str],
+                       compact: dict[str, Compaction]) -> int | None:
+    """Fold the changelog into a new snapshot; returns the last epoch it covers.
+
+    Nothing is deleted: older epochs and snapshots stay for audit and are
+    simply skipped by later reads.
+    """
+    versioned = T.StructType(schema.fields + [T.StructField("epoch", T.LongType())])
+    log = _read_or_none(spark, sink, versioned)
+    if log is None:
+        return None
+    upto = log.agg(F.max("epoch")).first()[0]
+    state = read_changelog(spark, sink, schema, keys, compact)
+    state.write.mode("overwrite").parquet(f"{_snapshot_path(sink)}/upto={upto}")
+    return upto

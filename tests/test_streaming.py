@@ -113,3 +113,23 @@ def test_post_engagement_across_arrivals(spark, arrivals, scratch):
     last = act.where(F.col("post_id").isNotNull() & (F.col("service") == "feed")).groupBy("post_id").agg(
         F.max("time").alias("last_time"))
     assert _same(got, batch.join(last, "post_id"))
+
+
+def test_snapshot_then_more_arrivals(spark, data_root, scratch):
+    from feedlens.streaming.incremental import snapshot_changelog
+
+    src = f"{data_root}/odd"
+    dst = f"{scratch}/snapshot-arrivals"
+    feed = _split(src, dst, "feed_actions", 4, reverse=False)
+    messages = _split(src, dst, "message_actions", 4, reverse=False)
+    out = f"{scratch}/stream-snapshot"
+    for k in (2, 4):
+        for path, chunk in feed[:k] + messages[:k]:
+            if not os.path.exists(path):
+                pq.write_table(chunk, path)
+        got = metrics.new_users_stream(spark, dst, f"{out}/table", f"{out}/checkpoint",
+                                       max_files_per_trigger=1)
+        if k == 2:
+            assert snapshot_changelog(spark, f"{out}/table", metrics.FIRST_SEEN_STATE,
+                                      ["user_id", "source"], {"reg_date": F.min}) is not None
+    assert _same(got, growth.daily_new_users(load_activity(spark, src), "2100-01-01"))
