@@ -206,6 +206,7 @@ def rolling_weekly_active_users(activity: DataFrame, days: int = 7) -> DataFrame
                  .otherwise(0).alias("delta")),
     ))).where(F.col("delta") != 0)
     per_day = marks.groupBy("d").agg(F.sum("delta").alias("delta"))
+    # Min and max need no shuffle of rows: each task sends one partial row.
     span = activity.agg(F.min("event_date").alias("lo"), F.max("event_date").alias("hi"))
     calendar = span.select(F.explode(F.sequence("lo", "hi")).alias("d"))
     upto = Window.orderBy("d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
