@@ -216,6 +216,25 @@ def rolling_weekly_active_users(activity: DataFrame, days: int = 7) -> DataFrame
             .transform(sorted_small("event_date")))
 
 
+
+def stickiness(activity: DataFrame) -> DataFrame:
+    """Daily, weekly and monthly active users per date of the log, and how sticky the app is.
+
+    ``wau`` and ``mau`` count distinct users other than 0 active in the 7 and
+    30 days ending on the date; ``dau_wau`` and ``dau_mau`` are the shares of
+    those users active on the date itself.  Every input is one row per date,
+    so the joins are between calendar-sized tables.
+    """
+    dau = daily_active_users(activity).select("event_date", F.col("all_users").alias("dau"))
+    wau = rolling_weekly_active_users(activity, 7).withColumnRenamed("users", "wau")
+    mau = rolling_weekly_active_users(activity, 30).withColumnRenamed("users", "mau")
+    joined = wau.join(mau, "event_date").join(dau, "event_date", "left")
+    return (joined.select(
+        "event_date", F.coalesce("dau", F.lit(0)).cast("bigint").alias("dau"), "wau", "mau",
+        F.try_divide(F.coalesce("dau", F.lit(0)).cast("double"), F.col("wau")).alias("dau_wau"),
+        F.try_divide(F.coalesce("dau", F.lit(0)).cast("double"), F.col("mau")).alias("dau_mau"))
+        .transform(sorted_small("event_date")))
+
 AUDIENCE_OVERLAP_SQL = """
 WITH f AS (
     SELECT DISTINCT user_id FROM feed_actions
@@ -312,3 +331,30 @@ SELECT w AS event_week,
        CAST(count(*) AS BIGINT) AS all_users
 FROM u GROUP BY w ORDER BY w
 """
+
+STICKINESS_SQL = """
+WITH ud AS (
+    SELECT DISTINCT user_id, CAST(time AS DATE) AS d FROM feed_actions
+    WHERE user_id IS NOT NULL AND time IS NOT NULL AND user_id <> 0
+    UNION
+    SELECT DISTINCT user_id, CAST(time AS DATE) AS d FROM message_actions
+    WHERE user_id IS NOT NULL AND time IS NOT NULL AND user_id <> 0
+), span AS (
+    SELECT CAST(time AS DATE) AS d FROM feed_actions WHERE user_id IS NOT NULL AND time IS NOT NULL
+    UNION ALL
+    SELECT CAST(time AS DATE) FROM message_actions WHERE user_id IS NOT NULL AND time IS NOT NULL
+), cal AS (
+    SELECT CAST(g AS DATE) AS event_date
+    FROM (SELECT min(d) AS lo, max(d) AS hi FROM span), generate_series(lo, hi, INTERVAL 1 DAY) AS t(g)
+), c AS (
+    SELECT cal.event_date,
+           CAST(count(DISTINCT ud.user_id) FILTER (WHERE ud.d = cal.event_date) AS BIGINT) AS dau,
+           CAST(count(DISTINCT ud.user_id) FILTER (WHERE ud.d > cal.event_date - 7) AS BIGINT) AS wau,
+           CAST(count(DISTINCT ud.user_id) AS BIGINT) AS mau
+    FROM cal LEFT JOIN ud ON ud.d BETWEEN cal.event_date - 29 AND cal.event_date
+    GROUP BY cal.event_date
+)
+SELECT event_date, dau, wau, mau,
+       CAST(dau AS DOUBLE) / nullif(wau, 0) AS dau_wau, CAST(dau AS DOUBLE) / nullif(mau, 0) AS dau_mau
+FROM c ORDER BY event_date
+"""

@@ -83,6 +83,10 @@ def rolling_weekly_active_users_job(spark: SparkSession, data_dir: str) -> DataF
     return audience.rolling_weekly_active_users(_activity(spark, data_dir))
 
 
+def stickiness_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audience.stickiness(_activity(spark, data_dir))
+
+
 # Demographics
 
 def demographic_cube_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ CASES = {
     "daily_active_users": (jobs.daily_active_users_job, audience.DAILY_ACTIVE_USERS_SQL),
     "rolling_weekly_active_users": (jobs.rolling_weekly_active_users_job,
                                     audience.ROLLING_WEEKLY_ACTIVE_USERS_SQL),
+    "stickiness": (jobs.stickiness_job, audience.STICKINESS_SQL),
     "demographic_cube": (jobs.demographic_cube_job, demographics.DEMOGRAPHIC_CUBE_SQL),
     "demographic_breakdown": (jobs.demographic_breakdown_job, demographics.DEMOGRAPHIC_BREAKDOWN_SQL),
     "top_countries": (jobs.top_countries_job, demographics.TOP_COUNTRIES_SQL),
