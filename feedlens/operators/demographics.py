@@ -37,6 +37,16 @@ def demographic_cube(activity: DataFrame) -> DataFrame:
             .agg(F.count_distinct("user_id").alias("users")))
 
 
+def cell_users(activity: DataFrame) -> DataFrame:
+    """Distinct (cell, user) pairs, each with ``users`` = 1: a finer input for the roll-ups.
+
+    Summing ``users`` over these pairs gives the same totals as summing the
+    cube, since a cell's distinct count is its number of pairs; rolling up
+    from the pairs skips the cube's own shuffle when only a roll-up is wanted.
+    """
+    return _cells(activity).distinct().withColumn("users", F.lit(1).cast("bigint"))
+
+
 def demographic_cube_by_service(activity: DataFrame) -> DataFrame:
     """The demographic cube computed separately for the feed and for the messenger."""
     return (_cells(activity, "service").groupBy("service", *CELL)

@@ -94,15 +94,15 @@ def demographic_cube_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demographic_breakdown_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return demographics.demographic_breakdown(demographic_cube_job(spark, data_dir))
+    return demographics.demographic_breakdown(demographics.cell_users(_activity(spark, data_dir)))
 
 
 def top_countries_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return demographics.top_countries(demographic_cube_job(spark, data_dir))
+    return demographics.top_countries(demographics.cell_users(_activity(spark, data_dir)))
 
 
 def top_cities_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return demographics.top_cities(demographic_cube_job(spark, data_dir))
+    return demographics.top_cities(demographics.cell_users(_activity(spark, data_dir)))
 
 
 def demographic_cube_by_service_job(spark: SparkSession, data_dir: str) -> DataFrame:
