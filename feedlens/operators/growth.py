@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.dates import (
     DateLike, iso_weekday, monday_of, time_before, week_start)
 from feedlens.functions.labels import millions_label
-from feedlens.functions.topk import sorted_small
+from feedlens.functions.topk import gathered, sorted_small
 from feedlens.sources.activity import FEED
 
 
@@ -165,6 +165,35 @@ def growth_accounting(activity: DataFrame, as_of: DateLike) -> DataFrame:
     ).transform(sorted_small("event_week")))
 
 
+
+def acquisition_bursts(activity: DataFrame, as_of: DateLike, baseline_days: int = 28,
+                       factor: float = 3.0) -> DataFrame:
+    """Days on which a channel brought unusually many new users, such as campaign bursts.
+
+    For each source and day through the day before ``as_of`` (days without new
+    pairs count as 0), ``baseline`` is the median of the previous
+    ``baseline_days`` days and ``burst`` marks days with more than ``factor``
+    times that baseline.  The per-source calendar is built from each source's
+    own first and last day, and the window runs over it: one row per day.
+    """
+    daily = daily_new_users(activity, as_of)
+    spans = daily.groupBy("source").agg(F.min("reg_date").alias("lo"), F.max("reg_date").alias("hi"))
+    calendar = spans.select("source", F.explode(F.sequence("lo", "hi")).alias("reg_date"))
+    # A null source is a channel of its own, so the join matches it null-safely.
+    cal, day = calendar.alias("cal"), daily.alias("day")
+    match = (F.col("cal.source").eqNullSafe(F.col("day.source"))
+             & (F.col("cal.reg_date") == F.col("day.reg_date")))
+    filled = gathered(cal.join(day, match, "left").select(
+        F.col("cal.source").alias("source"), F.col("cal.reg_date").alias("reg_date"),
+        F.coalesce(F.col("day.new_users"), F.lit(0)).cast("bigint").alias("new_users")))
+    before = Window.partitionBy("source").orderBy("reg_date").rowsBetween(-baseline_days, -1)
+    with_base = filled.withColumn("baseline", F.percentile(F.col("new_users"), F.lit(0.5)).over(before))
+    return (with_base.select(
+        "reg_date", "source", "new_users", "baseline",
+        F.try_divide(F.col("new_users").cast("double"), F.col("baseline")).alias("ratio"),
+        F.coalesce(F.col("new_users") > F.lit(factor) * F.col("baseline"), F.lit(False)).alias("burst"))
+        .transform(sorted_small("source", "reg_date")))
+
 _SPAN = "user_id IS NOT NULL AND time IS NOT NULL"
 _MONDAY = "date_trunc('week', DATE '{as_of}')"
 
@@ -301,3 +330,26 @@ WITH a AS (
 SELECT CAST(date_trunc('week', reg_date) AS DATE) AS reg_week, source, service, CAST(count(*) AS BIGINT) AS new_users
 FROM u GROUP BY reg_week, source, service ORDER BY reg_week, source, service
 """
+
+ACQUISITION_BURSTS_SQL = f"""
+WITH a AS (
+    SELECT user_id, source, CAST(time AS DATE) AS d FROM feed_actions WHERE {_SPAN}
+    UNION ALL SELECT user_id, source, CAST(time AS DATE) FROM message_actions WHERE {_SPAN}
+), u AS (SELECT user_id, source, min(d) AS reg_date FROM a WHERE d < DATE '{{as_of}}' GROUP BY user_id, source),
+daily AS (SELECT source, reg_date, count(*) AS n FROM u GROUP BY source, reg_date),
+cal AS (
+    SELECT s.source, CAST(g AS DATE) AS reg_date
+    FROM (SELECT source, min(reg_date) AS lo, max(reg_date) AS hi FROM daily GROUP BY source) s,
+         generate_series(s.lo, s.hi, INTERVAL 1 DAY) AS t(g)
+), f AS (
+    SELECT cal.source, cal.reg_date, CAST(coalesce(daily.n, 0) AS BIGINT) AS new_users
+    FROM cal LEFT JOIN daily ON cal.source IS NOT DISTINCT FROM daily.source AND cal.reg_date = daily.reg_date
+), b AS (
+    SELECT *, quantile_cont(new_users, 0.5) OVER (
+        PARTITION BY source ORDER BY reg_date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) AS baseline
+    FROM f
+)
+SELECT reg_date, source, new_users, baseline, new_users / nullif(baseline, 0) AS ratio,
+       coalesce(new_users > 3.0 * baseline, false) AS burst
+FROM b ORDER BY source, reg_date
+"""

@@ -184,6 +184,11 @@ def weekly_new_users_by_service_job(spark: SparkSession, data_dir: str) -> DataF
     return growth.weekly_new_users_by_service(_activity(spark, data_dir), report_date(spark))
 
 
+def acquisition_bursts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a channel brought unusually many new users, such as campaign bursts."""
+    return growth.acquisition_bursts(_activity(spark, data_dir), report_date(spark))
+
+
 def growth_accounting_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly active users split into new, retained and resurrected, plus churned users."""
     return growth.growth_accounting(_activity(spark, data_dir), report_date(spark))

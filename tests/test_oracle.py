@@ -43,6 +43,7 @@ CASES = {
     "weekly_new_users": (jobs.weekly_new_users_job, growth.WEEKLY_NEW_USERS_SQL),
     "daily_new_users": (jobs.daily_new_users_job, growth.DAILY_NEW_USERS_SQL),
     "growth_accounting": (jobs.growth_accounting_job, growth.GROWTH_ACCOUNTING_SQL),
+    "acquisition_bursts": (jobs.acquisition_bursts_job, growth.ACQUISITION_BURSTS_SQL),
     "retention_ads": (jobs.retention_ads_job, retention.RETENTION_SQL.replace("{source}", "ads")),
     "retention_organic": (jobs.retention_organic_job,
                           retention.RETENTION_SQL.replace("{source}", "organic")),
