@@ -32,7 +32,12 @@ from feedlens.sources.logs import (
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    """Whether ``path`` is a folder, asked of the Hadoop file system the session uses."""
+    jvm = getattr(spark, "_jvm", None)
+    if jvm is None:
+        import os
+        return os.path.isdir(path.removeprefix("file:"))
+    jvm_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     return fs.getFileStatus(jvm_path).isDirectory()
 
