@@ -20,6 +20,7 @@ continue where it stopped.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +36,6 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, asked of the Hadoop file system the session uses."""
     jvm = getattr(spark, "_jvm", None)
     if jvm is None:
-        import os
         return os.path.isdir(path.removeprefix("file:"))
     jvm_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
