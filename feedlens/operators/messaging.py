@@ -171,20 +171,23 @@ def message_rank(activity: DataFrame, damping: float = 0.85, tolerance: float =
         return vertices.select("id", F.lit(0.0).alias("rank")).withColumnRenamed("id", "user_id")
     base = (1.0 - damping) / n
     ranks = vertices.select("id", "outdeg", F.lit(1.0 / n).alias("rank")).checkpoint()
+    dangling = ranks.agg(F.coalesce(F.sum(F.when(F.col("outdeg") == 0, F.col("rank"))),
+                                    F.lit(0.0))).first()[0]
     for _ in range(max_rounds):
         share = ranks.where(F.col("outdeg") > 0).select(
             F.col("id").alias("src"), (F.col("rank") / F.col("outdeg")).alias("share"))
         incoming = (links.join(share, "src").groupBy("dst")
                     .agg(F.sum("share").alias("incoming")))
-        dangling = ranks.where(F.col("outdeg") == 0).agg(
-            F.coalesce(F.sum("rank"), F.lit(0.0)).alias("d")).scalar()
         updated = (ranks.join(incoming, ranks.id == incoming.dst, "left")
                    .select("id", "outdeg",
                            (F.lit(base) + F.lit(damping) * (F.coalesce("incoming", F.lit(0.0))
-                                                            + dangling / F.lit(n))).alias("rank"),
+                                                            + F.lit(dangling / n))).alias("rank"),
                            F.col("rank").alias("previous"))
                    .checkpoint())
-        change = updated.agg(F.sum(F.abs(F.col("rank") - F.col("previous")))).first()[0]
+        # One pass over the stored round gives its change and the next round's dangling mass.
+        change, dangling = updated.agg(
+            F.sum(F.abs(F.col("rank") - F.col("previous"))),
+            F.coalesce(F.sum(F.when(F.col("outdeg") == 0, F.col("rank"))), F.lit(0.0))).first()
         ranks = updated.select("id", "outdeg", "rank")
         if change < tolerance:
             break
