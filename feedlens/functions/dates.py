@@ -47,15 +47,23 @@ def midnight(value: DateLike) -> Column:
     return F.lit(as_date(value).isoformat() + " 00:00:00").cast("timestamp_ntz")
 
 
-def time_before(value: DateLike, column: str = "time") -> Column:
-    """Rows dated strictly before ``value``."""
-    return F.col(column) < midnight(value)
+def time_before(value: DateLike, column: str = "time", date_column: str = "event_date") -> Column:
+    """Rows dated strictly before ``value``.
 
+    The bound is stated on both ``time`` (row-group statistics of the raw
+    logs) and ``event_date`` (the partition column of a stored activity
+    table), so either layout skips what it can; on a table where
+    ``event_date`` is derived from ``time`` the second test is redundant.
+    """
+    return (F.col(column) < midnight(value)) & (F.col(date_column) < date_lit(value))
 
-def time_within(first: DateLike, last: DateLike, column: str = "time") -> Column:
-    """Rows dated from ``first`` to ``last``, both days included."""
+
+def time_within(first: DateLike, last: DateLike, column: str = "time",
+                date_column: str = "event_date") -> Column:
+    """Rows dated from ``first`` to ``last``, both days included (see ``time_before``)."""
     after_last = as_date(last) + dt.timedelta(days=1)
-    return (F.col(column) >= midnight(first)) & (F.col(column) < midnight(after_last))
+    return ((F.col(column) >= midnight(first)) & (F.col(column) < midnight(after_last))
+            & F.col(date_column).between(date_lit(first), date_lit(last)))
 
 
 def week_start(column: str | Column = "event_date") -> Column:

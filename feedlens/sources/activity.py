@@ -67,6 +67,25 @@ def load_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_logs(read_feed(spark, data_dir), read_messages(spark, data_dir))
 
 
+def store_activity(activity: DataFrame, path: str) -> None:
+    """Store the activity table partitioned by ``event_date``, replacing the dates it holds.
+
+    Only the dates present in ``activity`` are replaced (dynamic partition
+    overwrite), so a daily load adds or refreshes its own days.  Metrics read
+    from the stored table skip every date folder outside their cutoffs.  Rows
+    are not shuffled by date (that would put a whole day in one task); each
+    task sorts its rows by date and writes one file per date it holds.
+    """
+    (activity.select(*ACTIVITY_COLUMNS).sortWithinPartitions("event_date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("event_date").parquet(path))
+
+
+def read_activity(spark: SparkSession, path: str) -> DataFrame:
+    """A stored activity table, with the column order of ``ACTIVITY_COLUMNS``."""
+    return spark.read.parquet(path).select(*ACTIVITY_COLUMNS)
+
+
 def activity_rejects(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Rows that loading drops, counted per log and reason.
 

@@ -74,10 +74,14 @@ def run_until_caught_up(writer) -> None:
         raise RuntimeError(f"streaming query failed: {error}")
 
 
-def append_to_table(stream: DataFrame, sink: str, checkpoint: str) -> None:
+def append_to_table(stream: DataFrame, sink: str, checkpoint: str,
+                    partition_by: tuple[str, ...] = ()) -> None:
     """Append a stream to a Parquet table; the sink's commit log makes it exactly-once."""
-    run_until_caught_up(stream.writeStream.format("parquet").outputMode("append")
-                        .option("path", sink).option("checkpointLocation", checkpoint))
+    writer = (stream.writeStream.format("parquet").outputMode("append")
+              .option("path", sink).option("checkpointLocation", checkpoint))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    run_until_caught_up(writer)
 
 
 def write_changelog(aggregate: DataFrame, sink: str, checkpoint: str) -> None:

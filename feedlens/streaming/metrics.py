@@ -35,9 +35,13 @@ def _is_messages():
 
 def ingest_activity(spark: SparkSession, data_dir: str, sink: str, checkpoint: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Append both logs, validated, to the activity table at ``sink``; returns the table."""
+    """Append both logs, validated, to the activity table at ``sink``; returns the table.
+
+    The table is partitioned by ``event_date``, so metrics run on it read only
+    the dates inside their cutoffs.
+    """
     stream = activity_stream(spark, data_dir, max_files_per_trigger)
-    append_to_table(stream, sink, checkpoint)
+    append_to_table(stream, sink, checkpoint, partition_by=("event_date",))
     return spark.read.parquet(sink).select(*ACTIVITY_COLUMNS)
 
 
