@@ -8,7 +8,9 @@ from feedlens.sources.activity import (
     dedup_activity,
     duplicate_events,
     load_activity,
+    read_activity,
     stack_logs,
+    store_activity,
 )
 from feedlens.sources.logs import (
     FEED_SCHEMA,
@@ -25,5 +27,5 @@ __all__ = [
     "ACTIVITY_COLUMNS", "FEED", "MESSAGES", "FEED_SCHEMA", "MESSAGE_SCHEMA",
     "REPORT_RUNS_SCHEMA", "SchemaMismatch", "activity_rejects", "conform",
     "dedup_activity", "duplicate_events", "load_activity", "read_feed",
-    "read_messages", "read_report_runs", "stack_logs",
+    "read_activity", "read_messages", "read_report_runs", "stack_logs", "store_activity",
 ]
