@@ -151,3 +151,32 @@ def test_zoned_time_follows_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert (utc, plus3) == (D(2024, 1, 2), D(2024, 1, 3))
+
+
+def test_every_metric_accepts_empty_logs(spark):
+    from feedlens.operators import approx, engagement, messaging, retention, sessions, users
+
+    act = stack_logs(*frames(spark, [], []))
+    as_of = D(2025, 4, 24)
+    results = {
+        "approx_audience_size": approx.approx_audience_size(act),
+        "approx_daily_active_users": approx.approx_daily_active_users(act),
+        "audience_overlap_series": audience.audience_overlap_series(
+            act, spark.createDataFrame([(as_of,)], "as_of date")),
+        "rolling_weekly_active_users": audience.rolling_weekly_active_users(act),
+        "stickiness": audience.stickiness(act),
+        "growth_accounting": growth.growth_accounting(act, as_of),
+        "acquisition_bursts": growth.acquisition_bursts(act, as_of),
+        "retention_matrix": retention.retention_matrix(retention.cohort_retention(act, as_of)),
+        "retention_curve": retention.retention_curve(retention.cohort_retention(act, as_of), as_of),
+        "top_posts_weekly": engagement.top_posts_weekly(act, as_of),
+        "top_active_users": users.top_active_users(act),
+        "events_per_user_quantiles": users.events_per_user_quantiles(act),
+        "user_sessions": sessions.user_sessions(act),
+        "message_components": messaging.message_components(act),
+        "message_rank": messaging.message_rank(act),
+    }
+    counts = {name: df.count() for name, df in results.items()}
+    assert counts.pop("approx_audience_size") == 3
+    assert counts.pop("audience_overlap_series") == 1
+    assert set(counts.values()) == {0}
