@@ -57,3 +57,18 @@ def test_stored_activity_prunes_dates(spark, data_dir, scratch):
     weekly = growth.weekly_actions(stored, jobs.DEFAULT_REPORT_DATE)
     assert "PartitionFilters: [isnotnull(event_date" in _plan(weekly)
     assert sorted(weekly.collect()) == sorted(jobs.weekly_actions_job(spark, data_dir).collect())
+
+
+@pytest.mark.parametrize("job", [jobs.retention_ads_job, jobs.user_sessions_job, jobs.demographic_cube_job,
+                                 jobs.post_engagement_job, jobs.messages_sent_received_job,
+                                 jobs.user_first_last_seen_job])
+def test_rows_combine_before_the_first_shuffle(spark, data_dir, job):
+    plan = _plan(job(spark, data_dir))
+    scan_side = plan.split("Exchange hashpartitioning")[-1]
+    assert "partial_" in scan_side or "HashAggregate(keys=" in scan_side
+
+
+def test_no_expand_for_distinct_counts(spark, data_dir):
+    for job in (jobs.post_engagement_job, jobs.profile_changes_job, jobs.weekly_message_flow_job,
+                jobs.user_first_last_seen_job):
+        assert "Expand" not in _plan(job(spark, data_dir))
