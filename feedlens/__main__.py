@@ -33,7 +33,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--data-dir", required=True, help="folder with feed_actions, message_actions, report_runs")
     parser.add_argument("--as-of", help="report date, YYYY-MM-DD")
     parser.add_argument("--report-path", help="where dated report tables are stored")
-    parser.add_argument("--out", help="write the result here as Parquet instead of showing it")
+    parser.add_argument("--out", help="write the result as Parquet to this new folder instead of showing it")
     parser.add_argument("--master", help="Spark master, when not set by spark-submit")
     args = parser.parse_args(argv)
 
@@ -44,7 +44,7 @@ def main(argv: list[str] | None = None) -> None:
         spark.conf.set(REPORT_PATH_CONF, args.report_path)
     result = registry[args.job](spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(50, truncate=False)
 

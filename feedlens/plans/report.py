@@ -1,16 +1,16 @@
 """The daily report job: compute every report table for one date and store it under that date.
 
-Storage layout, one folder per table and date::
+Storage layout, one folder per table, date and run::
 
-    <root>/<table>/as_of=YYYY-MM-DD/part-*.parquet
+    <root>/<table>/as_of=YYYY-MM-DD/run=<run id>/part-*.parquet
 
-Each table of a date is written with ``overwrite`` straight into its own
-``as_of=`` folder, so re-running a date replaces exactly that date's tables,
-an empty result replaces old rows too (dynamic partition overwrite would keep
-them), and every other date stays as it was.  Files become visible only when
-a table's write job commits, so a run stopped midway leaves whole tables from
-the stopped attempt and no partial one; running the date again rewrites all
-of them and storage then equals one clean run.
+Every run of a date writes its tables into a new ``run=`` folder (run ids
+grow with time) and readers take the latest run that holds the table, so
+re-running a date replaces exactly that date's tables, also when the new
+result is empty, while every other date stays as it was.  Nothing stored is
+deleted: earlier runs stay as history.  A table's files appear only when its
+write commits, so a run stopped midway leaves no partial table; running the
+date again stores a complete new run, and storage then reads as one clean run.
 
 Tables that feed others (the demographic cube, retention, the audience
 overlap) are written first and their dependants are computed from the
@@ -19,6 +19,9 @@ stored copy, which also cuts the lineage back to the logs.
 
 from __future__ import annotations
 
+import os
+import re
+import time
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -44,16 +47,62 @@ REPORT_TABLES = (
 
 
 def table_path(root: str, table: str, as_of: DateLike) -> str:
+    """The folder holding every run of one table and date."""
     return f"{root.rstrip('/')}/{table}/as_of={as_of_text(as_of)}"
 
 
+def run_path(root: str, table: str, as_of: DateLike, run_id: int) -> str:
+    return f"{table_path(root, table, as_of)}/run={run_id}"
+
+
 def as_of_text(as_of: DateLike) -> str:
     return as_date(as_of).isoformat()
 
 
+def new_run_id() -> int:
+    """A run id later than any earlier one: nanoseconds since the epoch."""
+    return time.time_ns()
+
+
+def _committed_runs(spark: SparkSession, folder: str) -> list[int]:
+    """Run ids under ``folder`` whose write committed (their ``_SUCCESS`` marker exists).
+
+    Listing goes through the session's Hadoop file system on the driver, so
+    finding the latest run costs no Spark job.
+    """
+    jvm = getattr(spark, "_jvm", None)
+    if jvm is None:
+        local = folder.removeprefix("file:")
+        if not os.path.isdir(local):
+            return []
+        return [int(name[4:]) for name in os.listdir(local)
+                if name.startswith("run=") and os.path.exists(f"{local}/{name}/_SUCCESS")]
+    hadoop_path = jvm.org.apache.hadoop.fs.Path
+    path = hadoop_path(folder)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    runs = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if (status.isDirectory() and re.fullmatch(r"run=\d+", name)
+                and fs.exists(hadoop_path(status.getPath(), "_SUCCESS"))):
+            runs.append(int(name[4:]))
+    return runs
+
+
+def latest_run(spark: SparkSession, root: str, table: str, as_of: DateLike) -> int | None:
+    """The newest committed run that stored ``table`` for ``as_of``."""
+    runs = _committed_runs(spark, table_path(root, table, as_of))
+    return max(runs) if runs else None
+
+
 def read_stored(spark: SparkSession, root: str, table: str, as_of: DateLike) -> DataFrame:
-    """A stored report table of one date, with the column types it was written with."""
-    return spark.read.parquet(table_path(root, table, as_of))
+    """A stored report table of one date (its latest run), with the types it was written with."""
+    run = latest_run(spark, root, table, as_of)
+    if run is None:
+        raise FileNotFoundError(f"no stored {table} for {as_of_text(as_of)} under {root}")
+    return spark.read.parquet(run_path(root, table, as_of, run))
 
 
 # Tables whose size grows with the data (one row per observed profile cell); the others
@@ -61,10 +110,10 @@ def read_stored(spark: SparkSession, root: str, table: str, as_of: DateLike) ->
 GROWING_TABLES = frozenset({"demographic_cube"})
 
 
-def _store(df: DataFrame, root: str, table: str, as_of: DateLike) -> None:
+def _store(df: DataFrame, root: str, table: str, as_of: DateLike, run_id: int) -> None:
     if table not in GROWING_TABLES:
         df = df.coalesce(1)
-    df.write.mode("overwrite").parquet(table_path(root, table, as_of))
+    df.write.mode("errorifexists").parquet(run_path(root, table, as_of, run_id))
 
 
 def write_report(spark: SparkSession, activity: DataFrame, as_of: DateLike, root: str,
@@ -82,9 +131,10 @@ def write_report(spark: SparkSession, activity: DataFrame, as_of: DateLike, root
     if unknown:
         raise ValueError(f"unknown report tables: {sorted(unknown)}")
     written: list[str] = []
+    run_id = new_run_id()
 
     def store(name: str, df: DataFrame) -> None:
-        _store(df, root, name, as_of)
+        _store(df, root, name, as_of, run_id)
         written.append(name)
 
     def stored(name: str) -> DataFrame:

@@ -68,17 +68,16 @@ def load_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_activity(activity: DataFrame, path: str) -> None:
-    """Store the activity table partitioned by ``event_date``, replacing the dates it holds.
+    """Append rows to an activity table partitioned by ``event_date``.
 
-    Only the dates present in ``activity`` are replaced (dynamic partition
-    overwrite), so a daily load adds or refreshes its own days.  Metrics read
-    from the stored table skip every date folder outside their cutoffs.  Rows
-    are not shuffled by date (that would put a whole day in one task); each
-    task sorts its rows by date and writes one file per date it holds.
+    Metrics read from the stored table skip every date folder outside their
+    cutoffs.  Rows are appended (load each batch of log rows once; the
+    streaming ingest does so exactly once).  Rows are not shuffled by date,
+    which would put a whole day in one task; each task sorts its rows by date
+    and writes one file per date it holds.
     """
     (activity.select(*ACTIVITY_COLUMNS).sortWithinPartitions("event_date")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("event_date").parquet(path))
+     .write.mode("append").partitionBy("event_date").parquet(path))
 
 
 def read_activity(spark: SparkSession, path: str) -> DataFrame:

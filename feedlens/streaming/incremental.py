@@ -6,12 +6,12 @@ stored as a folder of part files is streamed as that folder.
 
 Aggregates are maintained by Spark's stateful streaming aggregation in
 ``update`` mode.  Every micro-batch appends the groups it changed to a
-changelog folder, ``epoch=<batch id>``; a replayed batch overwrites its own
-folder, so a restart neither loses nor doubles a version.  All aggregates
-here are monotone (counts only grow, minima only fall, flags only turn on),
-so compacting the changelog with the same monotone function (max of counts,
-min of minima, or of flags) yields exactly the current state, in one
-distributed aggregation, without ordering versions.
+changelog folder, ``epoch=<batch id>``.  All aggregates here are monotone
+(counts only grow, minima only fall, flags only turn on), so compacting the
+changelog with the same monotone function (max of counts, min of minima, or
+of flags) yields exactly the current state, in one distributed aggregation,
+without ordering versions; a batch replayed after a restart only appends
+versions already covered, so nothing is lost, doubled or deleted.
 
 Progress lives in the checkpoint folder; ``run_until_caught_up`` processes
 everything available and stops, so a job can be re-run on a schedule and
@@ -87,7 +87,7 @@ def append_to_table(stream: DataFrame, sink: str, checkpoint: str,
 def write_changelog(aggregate: DataFrame, sink: str, checkpoint: str) -> None:
     """Maintain a streaming aggregate and append each batch's changed groups to ``sink``."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/epoch={batch_id}")
+        batch.write.mode("append").parquet(f"{sink}/epoch={batch_id}")
 
     run_until_caught_up(aggregate.writeStream.outputMode("update")
                         .option("checkpointLocation", checkpoint).foreachBatch(write_batch))
@@ -143,7 +143,8 @@ def snapshot_changelog(spark: SparkSession, sink: str, schema: T.StructType, key
     """Fold the changelog into a new snapshot; returns the last epoch it covers.
 
     Nothing is deleted: older epochs and snapshots stay for audit and are
-    simply skipped by later reads.
+    simply skipped by later reads.  Writing the same snapshot twice is
+    harmless, since compaction is idempotent.
     """
     versioned = T.StructType(schema.fields + [T.StructField("epoch", T.LongType())])
     log = _read_or_none(spark, sink, versioned)
@@ -151,5 +152,5 @@ def snapshot_changelog(spark: SparkSession, sink: str, schema: T.StructType, key
         return None
     upto = log.agg(F.max("epoch")).first()[0]
     state = read_changelog(spark, sink, schema, keys, compact)
-    state.write.mode("overwrite").parquet(f"{_snapshot_path(sink)}/upto={upto}")
+    state.write.mode("append").parquet(f"{_snapshot_path(sink)}/upto={upto}")
     return upto

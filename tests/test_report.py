@@ -56,9 +56,9 @@ def test_empty_result_replaces_old_rows(spark, small, scratch):
     root = f"{scratch}/report-empty"
     day = dt.date(2025, 3, 4)
     report.daily_report(spark, small, AS_OF, root)
-    # Store the later date's weekly actions under an early date, then recompute that date.
+    # Store the later date's weekly actions as an old run of an early date, then recompute it.
     stale = report.read_stored(spark, root, "weekly_actions", AS_OF)
-    stale.write.mode("overwrite").parquet(report.table_path(root, "weekly_actions", day))
+    stale.write.parquet(report.run_path(root, "weekly_actions", day, 1))
     counts = _counts(report.daily_report(spark, small, day, root))
     assert counts["weekly_actions"] == 0
     assert report.read_stored(spark, root, "weekly_actions", day).count() == 0
