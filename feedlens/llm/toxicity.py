@@ -65,32 +65,47 @@ class ToxicityModel:
 def learn_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
     """Train on about ``per_class`` toxic and as many clean documents.
 
-    ``labels`` has ``doc_id`` and ``toxic``; unlabelled documents are not
-    used.  With one class alone every text gets that class's share.
+    The n-grams are counted where the documents are; only those that tell the
+    classes apart reach the driver.  ``labels`` has ``doc_id`` and ``toxic``;
+    unlabelled documents are not used.  With one class alone every text gets that class's share.
     """
     chosen, sizes = sample_per_class(labels.where("toxic IN (0, 1)").select("doc_id", "toxic"), "toxic", "doc_id", per_class)
 
-    @F.pandas_udf("array<int>")
-    def features(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def gram_counts(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            yield pd.Series([ngrams(t).astype(np.int32) for t in part])
-
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .select("doc_id", "toxic", features(F.col("text").cast("binary")).alias("grams"))).toPandas()
+            for toxic, texts in part.groupby("toxic").text:
+                there = np.zeros(BUCKETS + 1, np.int64)
+                there[BUCKETS] = len(texts)  # the last place counts the documents
+                for text in texts:
+                    there[ngrams(text)] += 1
+                seen = np.flatnonzero(there)
+                yield pd.DataFrame({"toxic": toxic, "gram": seen, "n": there[seen]})
+
+    sample = (docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+              .join(F.broadcast(chosen), "doc_id"))
+    counted = (sample.select("toxic", "text").mapInPandas(gram_counts, "toxic int, gram int, n long")
+               .groupBy("toxic", "gram").agg(F.sum("n").alias("n")).toPandas())
     share = sizes.get(1, 0) / max(1, sum(sizes.values()))
-    if rows.toxic.nunique() < 2:
+    if counted.toxic.nunique() < 2:
         return ToxicityModel(np.zeros(BUCKETS), float(np.log((share + 1e-3) / (1 - share + 1e-3))))
+    there = np.ones((2, BUCKETS + 1))
+    there[counted.toxic, counted.gram] += counted.n
+    there, documents = there[:, :-1], there[:, -1]
+    ratio = np.log(there[1] / documents[1]) - np.log(there[0] / documents[0])
+    ratio[np.abs(ratio) < CERTAIN * np.sqrt(1 / there[1] + 1 / there[0])] = 0
+
+    @F.pandas_udf("array<int>")
+    def telling(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for part in parts:
+            yield pd.Series([g[ratio[g] != 0].astype(np.int32) for g in map(ngrams, part)])
+
+    rows = sample.select("doc_id", "toxic", telling("text").alias("grams")).toPandas()
     rows = rows.sort_values("doc_id")  # the order in which rows arrive must not change the sums
     toxic, lengths = rows.toxic.to_numpy(float), rows.grams.map(len).to_numpy()
     grams, row = np.concatenate(rows.grams.to_list()).astype(np.int32), np.repeat(np.arange(len(rows)), lengths)
-
-    there = [np.bincount(grams, (toxic == side)[row], BUCKETS) + 1 for side in (1, 0)]
-    ratio = np.log(there[0] / (np.sum(toxic == 1) + 2)) - np.log(there[1] / (np.sum(toxic == 0) + 2))
-    ratio[np.abs(ratio) < CERTAIN * np.sqrt(1 / there[0] + 1 / there[1])] = 0
-    used = ratio[grams] != 0
     # Each class weighs as much as it does among all labelled documents.
     weight = np.where(toxic == 1, share / np.mean(toxic == 1), (1 - share) / np.mean(toxic == 0)) / len(toxic)
-    weights, intercept = _logistic(grams[used], row[used], ratio[grams[used]] / 10, toxic, weight)
+    weights, intercept = _logistic(grams, row, ratio[grams] / 10, toxic, weight)
     return ToxicityModel(weights * ratio / 10, intercept)
 
 
