@@ -60,7 +60,9 @@ def _with_logs(df: DataFrame) -> DataFrame:
 def train_churn_model(activity: DataFrame, as_of: DateLike) -> tuple[ChurnModel, DataFrame]:
     """Fit on labelled weeks before the last one, measure AUC on the last labelled week.
 
-    Returns the model and the feature table of all complete weeks.
+    With a single labelled week the model trains on it and has no AUC, as no
+    week is left to measure it on.  Returns the model and the feature table of
+    all complete weeks.
     """
     ensure_checkpointing(activity.sparkSession)
     last_week = monday_of(as_of)
@@ -71,11 +73,10 @@ def train_churn_model(activity: DataFrame, as_of: DateLike) -> tuple[ChurnModel,
         raise ValueError("churn model needs at least two complete weeks of activity")
     train = labelled.where(F.col("event_week") < F.lit(holdout_week))
     test = labelled.where(F.col("event_week") == F.lit(holdout_week))
-    if train.limit(1).count() == 0:
-        train = test
-    model = _pipeline().fit(train)
+    held_out = not train.isEmpty()
+    model = _pipeline().fit(train if held_out else test)
     auc = None
-    if test.select("churned").distinct().count() == 2:
+    if held_out and test.select("churned").distinct().count() == 2:
         auc = BinaryClassificationEvaluator(labelCol="churned").evaluate(model.transform(test))
     return ChurnModel(model, auc, holdout_week), features
 

@@ -41,7 +41,8 @@ def weekly_actions_forecast(activity: DataFrame, as_of: DateLike) -> DataFrame:
     """Forecast of the week starting on the Monday of ``as_of``'s week, one row per series.
 
     Columns: forecast_week, series ('actions' or 'posts'), forecast, low,
-    high (forecast -/+ 2 x residual RMSE) and weeks_used.
+    high (forecast -/+ 2 x residual RMSE) and weeks_used.  With less than two
+    weeks of history the forecast and its bounds are null.
     """
     spark = activity.sparkSession
     target = monday_of(as_of)
@@ -49,7 +50,9 @@ def weekly_actions_forecast(activity: DataFrame, as_of: DateLike) -> DataFrame:
         "week_index", (F.datediff("event_week", F.lit(target)) / 7).cast("double")).cache()
     rows = []
     for series in ("actions", "posts"):
-        if history.where(F.col("series") == series).limit(2).count() < 2:
+        weeks = history.where(F.col("series") == series).limit(2).count()
+        if weeks < 2:
+            rows.append((target, series, None, None, None, weeks))
             continue
         point, rmse, n = _fit_trend(history, series, 0)
         rows.append((target, series, float(max(point, 0.0)), float(max(point - 2 * rmse, 0.0)),

@@ -50,7 +50,9 @@ def _estimates(sketches: DataFrame, keys: list[str]) -> DataFrame:
 
 def approx_audience_size(activity: DataFrame, lg_k: int = 16) -> DataFrame:
     """Estimated distinct users other than 0 of the feed, the messenger and the app: three rows."""
-    sketches = _service_sketches(activity, [], lg_k)
+    # Sketches are merged per date first, so that no task gathers those of every scan task.
+    sketches = _service_sketches(activity, ["event_date"], lg_k).agg(
+        F.hll_union_agg("feed", True).alias("feed"), F.hll_union_agg("messages", True).alias("messages"))
     app = F.hll_union("feed", "messages", True)
     return sketches.select(F.inline(F.array(
         F.struct(F.lit("feed").alias("service"), F.hll_sketch_estimate("feed").alias("users")),
@@ -63,8 +65,7 @@ def approx_audience_size(activity: DataFrame, lg_k: int = 16) -> DataFrame:
 def approx_daily_active_users(activity: DataFrame, lg_k: int = 16) -> DataFrame:
     """Estimated distinct users other than 0 per day and service ('feed', 'messages', 'app')."""
     est = _estimates(_service_sketches(activity, ["event_date"], lg_k), ["event_date"])
-    return (est.select("event_date", "service", F.col("users").cast("bigint").alias("users"))
-            .transform(sorted_small("event_date", "service")))
+    return est.select("event_date", "service", F.col("users").cast("bigint").alias("users"))
 
 
 def approx_weekly_active_posts(activity: DataFrame, as_of: DateLike, lg_k: int = 16) -> DataFrame:
@@ -72,8 +73,7 @@ def approx_weekly_active_posts(activity: DataFrame, as_of: DateLike, lg_k: int =
     feed = activity.where(_is_feed() & F.col("post_id").isNotNull()
                           & time_before(monday_of(as_of)))
     return (feed.groupBy(week_start("event_date").alias("event_week"))
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("post_id", lg_k)).cast("bigint").alias("posts"))
-            .transform(sorted_small("event_week")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("post_id", lg_k)).cast("bigint").alias("posts")))
 
 
 def approx_top_cities(activity: DataFrame, n: int = 15) -> DataFrame:

@@ -171,11 +171,15 @@ def daily_active_users(activity: DataFrame) -> DataFrame:
 
 
 def weekly_active_users(activity: DataFrame, as_of: DateLike) -> DataFrame:
-    """Distinct users other than 0 per complete week before ``as_of``'s week, per service and overall."""
+    """Distinct users other than 0 per complete week before ``as_of``'s week: in the feed, the messenger and the app."""
     weekly = (activity.where(time_before(monday_of(as_of)) & _real_user())
               .groupBy(week_start("event_date").alias("event_week"), "user_id")
               .agg(F.bool_or(_is_feed()).alias("f"), F.bool_or(_is_messages()).alias("m")))
-    return _flag_counts(weekly, "event_week").transform(sorted_small("event_week"))
+    counts = _flag_counts(weekly, "event_week")
+    return (counts.select("event_week", F.inline(F.array(
+                *(F.struct(F.lit(service).alias("service"), F.col(column).alias("users")) for service, column in
+                  (("feed", "feed_users"), ("messages", "message_users"), ("app", "all_users"))))))
+            .where(F.col("users") > 0).transform(sorted_small("event_week", "service")))
 
 
 def rolling_weekly_active_users(activity: DataFrame, days: int = 7) -> DataFrame:
@@ -324,12 +328,11 @@ WITH a AS (
     WHERE user_id IS NOT NULL AND time IS NOT NULL AND user_id <> 0
       AND CAST(time AS DATE) < date_trunc('week', DATE '{as_of}')
 ), u AS (SELECT w, user_id, bool_or(s = 'f') AS f, bool_or(s = 'm') AS m FROM a GROUP BY w, user_id)
-SELECT w AS event_week,
-       CAST(count(*) FILTER (WHERE f) AS BIGINT) AS feed_users,
-       CAST(count(*) FILTER (WHERE m) AS BIGINT) AS message_users,
-       CAST(count(*) FILTER (WHERE f AND m) AS BIGINT) AS both_services,
-       CAST(count(*) AS BIGINT) AS all_users
-FROM u GROUP BY w ORDER BY w
+SELECT w AS event_week, service, CAST(count(*) AS BIGINT) AS users
+FROM (SELECT w, 'feed' AS service FROM u WHERE f
+      UNION ALL SELECT w, 'messages' FROM u WHERE m
+      UNION ALL SELECT w, 'app' FROM u)
+GROUP BY w, service ORDER BY w, service
 """
 
 STICKINESS_SQL = """

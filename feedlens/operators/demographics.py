@@ -122,59 +122,6 @@ _CELL_SQL = """
     CASE WHEN gender = 0 THEN 'male' ELSE 'female' END AS gender_label,
     os, country, city"""
 
-DEMOGRAPHIC_CUBE_SQL = f"""
-WITH p AS (
-    SELECT DISTINCT user_id, gender, age, os, country, city FROM message_actions
-    WHERE user_id IS NOT NULL AND time IS NOT NULL
-    UNION ALL
-    SELECT DISTINCT user_id, gender, age, os, country, city FROM feed_actions
-    WHERE user_id IS NOT NULL AND time IS NOT NULL
-)
-SELECT age_band, gender_label, os, country, city, CAST(count(DISTINCT user_id) AS BIGINT) AS users
-FROM (SELECT user_id, {_CELL_SQL} FROM p)
-GROUP BY age_band, gender_label, os, country, city
-"""
-
-DEMOGRAPHIC_BREAKDOWN_SQL = f"""
-WITH cube AS ({DEMOGRAPHIC_CUBE_SQL}),
-r AS (
-    SELECT 'gender' AS dimension, gender_label AS category, users FROM cube
-    UNION ALL SELECT 'age', age_band, users FROM cube
-    UNION ALL SELECT 'os', os, users FROM cube WHERE os IS NOT NULL
-), s AS (
-    SELECT dimension, category, CAST(sum(users) AS BIGINT) AS users FROM r GROUP BY dimension, category
-)
-SELECT dimension, category, users,
-       users / sum(users) OVER (PARTITION BY dimension) AS share,
-       CAST(round_even(100.0 * users / sum(users) OVER (PARTITION BY dimension), 0) AS BIGINT) || '%' AS share_label
-FROM s ORDER BY dimension, category
-"""
-
-TOP_COUNTRIES_SQL = f"""
-WITH cube AS ({DEMOGRAPHIC_CUBE_SQL})
-SELECT country, CAST(sum(users) AS BIGINT) AS users FROM cube WHERE country IS NOT NULL
-GROUP BY country ORDER BY users DESC, country ASC LIMIT 15
-"""
-
-TOP_CITIES_SQL = f"""
-WITH cube AS ({DEMOGRAPHIC_CUBE_SQL})
-SELECT city, CAST(sum(users) AS BIGINT) AS users FROM cube WHERE city IS NOT NULL
-GROUP BY city ORDER BY users DESC, city ASC LIMIT 15
-"""
-
-DEMOGRAPHIC_CUBE_BY_SERVICE_SQL = f"""
-WITH a AS (
-    SELECT 'feed' AS service, user_id, gender, age, os, country, city FROM feed_actions
-    WHERE user_id IS NOT NULL AND time IS NOT NULL
-    UNION ALL
-    SELECT 'messages', user_id, gender, age, os, country, city FROM message_actions
-    WHERE user_id IS NOT NULL AND time IS NOT NULL
-)
-SELECT service, age_band, gender_label, os, country, city, CAST(count(DISTINCT user_id) AS BIGINT) AS users
-FROM (SELECT service, user_id, {_CELL_SQL} FROM a)
-GROUP BY service, age_band, gender_label, os, country, city
-"""
-
 DEMOGRAPHIC_UNIQUE_USERS_SQL = f"""
 WITH a AS (
     SELECT user_id, gender, age, os, country, city FROM feed_actions

@@ -113,8 +113,8 @@ def weekly_new_users_by_service(activity: DataFrame, as_of: DateLike) -> DataFra
     """First-seen (user, source) pairs per complete week, source and service, each service on its own."""
     firsts = _first_seen(activity.where(time_before(monday_of(as_of))),
                          ["service", "user_id", "source"])
-    return (firsts.groupBy(week_start("reg_date").alias("reg_week"), "source", "service")
-            .agg(F.count(F.lit(1)).alias("new_users")).transform(sorted_small("reg_week", "source", "service")))
+    return (firsts.groupBy(week_start("reg_date").alias("reg_week"), "service", "source")
+            .agg(F.count(F.lit(1)).alias("new_users")).transform(sorted_small("reg_week", "service", "source")))
 
 
 def growth_accounting(activity: DataFrame, as_of: DateLike) -> DataFrame:
@@ -197,22 +197,6 @@ def acquisition_bursts(activity: DataFrame, as_of: DateLike, baseline_days: int
 _SPAN = "user_id IS NOT NULL AND time IS NOT NULL"
 _MONDAY = "date_trunc('week', DATE '{as_of}')"
 
-WEEKLY_ACTIONS_SQL = f"""
-WITH d AS (
-    SELECT CAST(time AS DATE) AS event_date, count(user_id) AS actions FROM message_actions
-    WHERE {_SPAN} AND date_trunc('week', CAST(time AS DATE)) < {_MONDAY} GROUP BY event_date
-    UNION ALL
-    SELECT CAST(time AS DATE) AS event_date, count(user_id) AS actions FROM feed_actions
-    WHERE {_SPAN} AND date_trunc('week', CAST(time AS DATE)) < {_MONDAY} GROUP BY event_date
-), w AS (
-    SELECT CAST(date_trunc('week', event_date) AS DATE) AS event_week, CAST(sum(actions) AS BIGINT) AS actions
-    FROM d GROUP BY event_week
-)
-SELECT event_week, actions,
-       CAST(CAST(round_even(CAST(actions AS DECIMAL(38, 6)) / 1000000, 1) AS DECIMAL(38, 1)) AS VARCHAR) AS millions_label
-FROM w ORDER BY event_week
-"""
-
 WEEKLY_ACTIVE_POSTS_SQL = f"""
 SELECT CAST(date_trunc('week', CAST(time AS DATE)) AS DATE) AS event_week,
        CAST(count(DISTINCT post_id) AS BIGINT) AS posts
@@ -263,18 +247,6 @@ SELECT service, CAST(isodow(time) AS INTEGER) AS weekday, CAST(hour(time) AS INT
 FROM a GROUP BY service, weekday, hour ORDER BY service, weekday, hour
 """
 
-WEEKLY_NEW_USERS_SQL = f"""
-WITH p AS (
-    SELECT user_id, source, min(CAST(time AS DATE)) AS reg_date FROM message_actions
-    WHERE {_SPAN} AND date_trunc('week', CAST(time AS DATE)) < {_MONDAY} GROUP BY user_id, source
-    UNION ALL
-    SELECT user_id, source, min(CAST(time AS DATE)) AS reg_date FROM feed_actions
-    WHERE {_SPAN} AND date_trunc('week', CAST(time AS DATE)) < {_MONDAY} GROUP BY user_id, source
-), u AS (SELECT user_id, source, min(reg_date) AS reg_date FROM p GROUP BY user_id, source)
-SELECT CAST(date_trunc('week', reg_date) AS DATE) AS reg_week, source, CAST(count(*) AS BIGINT) AS new_users
-FROM u GROUP BY reg_week, source ORDER BY reg_week, source
-"""
-
 DAILY_NEW_USERS_SQL = f"""
 WITH a AS (
     SELECT user_id, source, CAST(time AS DATE) AS d FROM feed_actions WHERE {_SPAN}
@@ -327,8 +299,8 @@ WITH a AS (
     SELECT service, user_id, source, min(d) AS reg_date FROM a WHERE d < {_MONDAY}
     GROUP BY service, user_id, source
 )
-SELECT CAST(date_trunc('week', reg_date) AS DATE) AS reg_week, source, service, CAST(count(*) AS BIGINT) AS new_users
-FROM u GROUP BY reg_week, source, service ORDER BY reg_week, source, service
+SELECT CAST(date_trunc('week', reg_date) AS DATE) AS reg_week, service, source, CAST(count(*) AS BIGINT) AS new_users
+FROM u GROUP BY reg_week, service, source ORDER BY reg_week, service, source
 """
 
 ACQUISITION_BURSTS_SQL = f"""

@@ -109,6 +109,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     """
     spark = vertices.sparkSession
     ensure_checkpointing(spark)
+    edges = edges.checkpoint()  # the rounds must not read the log again
     both_ways = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst")))
     nbr_min = both_ways.groupBy("src").agg(F.min("dst").alias("m"))
@@ -158,7 +159,8 @@ def message_rank(activity: DataFrame, damping: float = 0.85, tolerance: float =
     m = messages(activity).where(F.col("receiver_id").isNotNull()
                                  & (F.col("user_id") != F.col("receiver_id")))
     links = m.select(F.col("user_id").alias("src"), F.col("receiver_id").alias("dst")).distinct()
-    links = links.checkpoint()
+    # Stored by sender, the key of every round's join, so that no round shuffles the links again.
+    links = links.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "src").checkpoint()
     vertices = (links.select(F.inline(F.array(F.struct(F.col("src").alias("id")),
                                               F.struct(F.col("dst").alias("id")))))
                 .distinct())
@@ -191,6 +193,8 @@ def message_rank(activity: DataFrame, damping: float = 0.85, tolerance: float =
         ranks = updated.select("id", "outdeg", "rank")
         if change < tolerance:
             break
+    else:
+        raise RuntimeError(f"message rank did not converge in {max_rounds} rounds")
     return ranks.select(F.col("id").alias("user_id"), "rank")
 
 

@@ -158,7 +158,7 @@ def weekly_cohort_retention(activity: DataFrame, as_of: DateLike) -> DataFrame:
     """Weekly cohorts of first-seen users and the share of each active in each later complete week.
 
     A user's cohort is its first complete week with activity (user 0
-    excluded); ``weeks_since`` counts weeks from it.  Each user contributes a
+    excluded); ``n_weeks`` counts weeks from it.  Each user contributes a
     set of at most one entry per week.
     """
     weeks = (activity.where(time_before(monday_of(as_of)) & (F.col("user_id") != 0))
@@ -167,48 +167,17 @@ def weekly_cohort_retention(activity: DataFrame, as_of: DateLike) -> DataFrame:
     rows = weeks.select(F.array_min("weeks").alias("cohort_week"),
                         F.explode("weeks").alias("event_week"))
     counts = (rows.groupBy("cohort_week",
-                           (F.datediff("event_week", "cohort_week") / 7).cast("int").alias("weeks_since"))
+                           (F.datediff("event_week", "cohort_week") / 7).cast("int").alias("n_weeks"))
               .agg(F.count(F.lit(1)).alias("users")))
     cohort = Window.partitionBy("cohort_week")
-    size = F.max(F.when(F.col("weeks_since") == 0, F.col("users"))).over(cohort)
+    size = F.max(F.when(F.col("n_weeks") == 0, F.col("users"))).over(cohort)
     return (gathered(counts).withColumn("cohort_size", size)
             .withColumn("rr", F.col("users") / F.col("cohort_size"))
-            .transform(sorted_small("cohort_week", "weeks_since")))
+            .transform(sorted_small("cohort_week", "n_weeks")))
 
 
 _SPAN = "user_id IS NOT NULL AND time IS NOT NULL"
 
-RETENTION_SQL = f"""
-WITH users_dates AS (
-    SELECT DISTINCT user_id, CAST(time AS DATE) AS event_date FROM message_actions
-    WHERE {_SPAN} AND CAST(time AS DATE) BETWEEN DATE '{{as_of}}' - 21 AND DATE '{{as_of}}' - 1
-      AND source = '{{source}}'
-    UNION ALL
-    SELECT DISTINCT user_id, CAST(time AS DATE) AS event_date FROM feed_actions
-    WHERE {_SPAN} AND CAST(time AS DATE) BETWEEN DATE '{{as_of}}' - 21 AND DATE '{{as_of}}' - 1
-      AND source = '{{source}}'
-), start_dates AS (
-    SELECT user_id, min(event_date) AS start_date FROM users_dates GROUP BY user_id
-), counts AS (
-    SELECT s.start_date, CAST(u.event_date - s.start_date AS INTEGER) AS n_days,
-           CAST(count(s.user_id) AS BIGINT) AS users
-    FROM start_dates s JOIN users_dates u ON u.user_id = s.user_id
-    GROUP BY s.start_date, n_days
-)
-SELECT '{{source}}' AS source, start_date, n_days, users,
-       CAST(first_value(users) OVER (PARTITION BY start_date ORDER BY n_days) AS BIGINT) AS cohort_size,
-       users / first_value(users) OVER (PARTITION BY start_date ORDER BY n_days) AS rr
-FROM counts ORDER BY start_date, n_days
-"""
-
-RETENTION_MATRIX_SQL = (
-    "WITH r AS (SELECT * FROM (" + RETENTION_SQL.replace("{source}", "ads")
-    + ") UNION ALL SELECT * FROM (" + RETENTION_SQL.replace("{source}", "organic")
-    + "))\nSELECT source, start_date, strftime(start_date, '%d.%m.%Y') AS cohort_label, "
-    + ", ".join(f"max(rr) FILTER (WHERE n_days = {n}) AS d{n}" for n in range(21))
-    + "\nFROM r GROUP BY source, start_date ORDER BY source, start_date\n"
-)
-
 RETENTION_BY_SERVICE_SQL = f"""
 WITH p AS (
     SELECT DISTINCT 'feed' AS service, user_id, CAST(time AS DATE) AS d FROM feed_actions
@@ -250,19 +219,6 @@ SELECT source, start_date, n_days, users,
 FROM c ORDER BY source, start_date, n_days
 """
 
-RETENTION_CURVE_SQL = (
-    "WITH r AS (SELECT * FROM (" + RETENTION_SQL.replace("{source}", "ads")
-    + ") UNION ALL SELECT * FROM (" + RETENTION_SQL.replace("{source}", "organic") + ")),\n"
-    + """c AS (SELECT source, start_date, cohort_size FROM r WHERE n_days = 0),
-u AS (SELECT source, n_days, CAST(sum(users) AS BIGINT) AS users FROM r GROUP BY source, n_days)
-SELECT u.source, u.n_days, u.users,
-       CAST((SELECT sum(cohort_size) FROM c WHERE c.source = u.source
-             AND c.start_date + u.n_days <= DATE '{as_of}' - 1) AS BIGINT) AS cohort_size,
-       u.users / (SELECT sum(cohort_size) FROM c WHERE c.source = u.source
-                  AND c.start_date + u.n_days <= DATE '{as_of}' - 1) AS rr
-FROM u ORDER BY u.source, u.n_days
-""")
-
 WEEKLY_COHORT_RETENTION_SQL = f"""
 WITH a AS (
     SELECT user_id, time FROM feed_actions WHERE {_SPAN}
@@ -272,11 +228,11 @@ WITH a AS (
     WHERE user_id <> 0 AND CAST(time AS DATE) < date_trunc('week', DATE '{{as_of}}')
 ), f AS (SELECT user_id, min(wk) AS cohort_week FROM uw GROUP BY user_id),
 c AS (
-    SELECT f.cohort_week, CAST((uw.wk - f.cohort_week) / 7 AS INTEGER) AS weeks_since, CAST(count(*) AS BIGINT) AS users
-    FROM uw JOIN f USING (user_id) GROUP BY f.cohort_week, weeks_since
+    SELECT f.cohort_week, CAST((uw.wk - f.cohort_week) / 7 AS INTEGER) AS n_weeks, CAST(count(*) AS BIGINT) AS users
+    FROM uw JOIN f USING (user_id) GROUP BY f.cohort_week, n_weeks
 )
-SELECT cohort_week, weeks_since, users,
-       CAST(max(users) FILTER (WHERE weeks_since = 0) OVER (PARTITION BY cohort_week) AS BIGINT) AS cohort_size,
-       users / max(users) FILTER (WHERE weeks_since = 0) OVER (PARTITION BY cohort_week) AS rr
-FROM c ORDER BY cohort_week, weeks_since
+SELECT cohort_week, n_weeks, users,
+       CAST(max(users) FILTER (WHERE n_weeks = 0) OVER (PARTITION BY cohort_week) AS BIGINT) AS cohort_size,
+       users / max(users) FILTER (WHERE n_weeks = 0) OVER (PARTITION BY cohort_week) AS rr
+FROM c ORDER BY cohort_week, n_weeks
 """

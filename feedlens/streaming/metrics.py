@@ -46,26 +46,14 @@ def ingest_activity(spark: SparkSession, data_dir: str, sink: str, checkpoint: s
 
 
 def dedup_activity_stream(spark: SparkSession, data_dir: str, sink: str, checkpoint: str,
-                          max_files_per_trigger: int | None = None,
-                          max_lateness: str | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Emit each distinct activity row once, however late its copies arrive.
 
-    By default the deduplication state holds every distinct row seen, so a
-    copy arriving any time later is still recognised; use the RocksDB state
-    store provider so that this state lives on executor disks.  With
-    ``max_lateness`` (e.g. ``"7 days"``) state is kept only that long behind
-    the latest event time: memory stays bounded, but rows and copies arriving
-    later than that are dropped, so set it above the longest delivery delay.
+    The deduplication state holds every distinct row seen, so a copy arriving
+    any time later is still recognised; use the RocksDB state store provider
+    so that this state lives on executor disks.
     """
-    stream = activity_stream(spark, data_dir, max_files_per_trigger)
-    if max_lateness:
-        # Watermarks need a zoned timestamp; the copy of ``time`` only drives state expiry.
-        stream = (stream.withColumn("_event_ts", F.col("time").cast("timestamp"))
-                  .withWatermark("_event_ts", max_lateness)
-                  .dropDuplicatesWithinWatermark(ACTIVITY_COLUMNS)
-                  .drop("_event_ts"))
-    else:
-        stream = stream.dropDuplicates(ACTIVITY_COLUMNS)
+    stream = activity_stream(spark, data_dir, max_files_per_trigger).dropDuplicates(ACTIVITY_COLUMNS)
     append_to_table(stream, sink, checkpoint)
     return spark.read.parquet(sink).select(*ACTIVITY_COLUMNS)
 

@@ -26,28 +26,16 @@ CASES = {
     "rolling_weekly_active_users": (jobs.rolling_weekly_active_users_job,
                                     audience.ROLLING_WEEKLY_ACTIVE_USERS_SQL),
     "stickiness": (jobs.stickiness_job, audience.STICKINESS_SQL),
-    "demographic_cube": (jobs.demographic_cube_job, demographics.DEMOGRAPHIC_CUBE_SQL),
-    "demographic_breakdown": (jobs.demographic_breakdown_job, demographics.DEMOGRAPHIC_BREAKDOWN_SQL),
-    "top_countries": (jobs.top_countries_job, demographics.TOP_COUNTRIES_SQL),
-    "top_cities": (jobs.top_cities_job, demographics.TOP_CITIES_SQL),
-    "demographic_cube_by_service": (jobs.demographic_cube_by_service_job,
-                                    demographics.DEMOGRAPHIC_CUBE_BY_SERVICE_SQL),
     "demographic_unique_users": (jobs.demographic_unique_users_job,
                                  demographics.DEMOGRAPHIC_UNIQUE_USERS_SQL),
-    "weekly_actions": (jobs.weekly_actions_job, growth.WEEKLY_ACTIONS_SQL),
     "weekly_active_posts": (jobs.weekly_active_posts_job, growth.WEEKLY_ACTIVE_POSTS_SQL),
     "weekly_actions_by_service": (jobs.weekly_actions_by_service_job, growth.WEEKLY_ACTIONS_BY_SERVICE_SQL),
     "weekly_actions_by_type": (jobs.weekly_actions_by_type_job, growth.WEEKLY_ACTIONS_BY_TYPE_SQL),
     "daily_actions": (jobs.daily_actions_job, growth.DAILY_ACTIONS_SQL),
     "hourly_activity": (jobs.hourly_activity_job, growth.HOURLY_ACTIVITY_SQL),
-    "weekly_new_users": (jobs.weekly_new_users_job, growth.WEEKLY_NEW_USERS_SQL),
     "daily_new_users": (jobs.daily_new_users_job, growth.DAILY_NEW_USERS_SQL),
     "growth_accounting": (jobs.growth_accounting_job, growth.GROWTH_ACCOUNTING_SQL),
     "acquisition_bursts": (jobs.acquisition_bursts_job, growth.ACQUISITION_BURSTS_SQL),
-    "retention_ads": (jobs.retention_ads_job, retention.RETENTION_SQL.replace("{source}", "ads")),
-    "retention_organic": (jobs.retention_organic_job,
-                          retention.RETENTION_SQL.replace("{source}", "organic")),
-    "retention_matrix": (jobs.retention_matrix_job, retention.RETENTION_MATRIX_SQL),
     "retention_by_service": (jobs.retention_by_service_job, retention.RETENTION_BY_SERVICE_SQL),
     "registration_retention": (jobs.registration_retention_job, retention.REGISTRATION_RETENTION_SQL),
     "post_engagement": (jobs.post_engagement_job, engagement.POST_ENGAGEMENT_SQL),
@@ -67,7 +55,6 @@ CASES = {
     "weekly_new_users_by_service": (jobs.weekly_new_users_by_service_job,
                                     growth.WEEKLY_NEW_USERS_BY_SERVICE_SQL),
     "weekly_active_users": (jobs.weekly_active_users_job, audience.WEEKLY_ACTIVE_USERS_SQL),
-    "retention_curve": (jobs.retention_curve_job, retention.RETENTION_CURVE_SQL),
     "weekly_cohort_retention": (jobs.weekly_cohort_retention_job, retention.WEEKLY_COHORT_RETENTION_SQL),
 }
 

@@ -88,14 +88,6 @@ def test_sessions_merge_across_arrivals(spark, arrivals, scratch):
     assert _same(got, sessions.user_sessions(load_activity(spark, arrivals[2])))
 
 
-def test_dedup_with_bounded_state(spark, arrivals, scratch):
-    def job(spark, data_dir, sink, checkpoint, max_files_per_trigger=None):
-        return metrics.dedup_activity_stream(spark, data_dir, sink, checkpoint,
-                                             max_files_per_trigger, max_lateness="60 days")
-    got = _run_twice(spark, arrivals, scratch, "dedup-bounded", job)
-    assert _same(got, dedup_activity(load_activity(spark, arrivals[2])))
-
-
 def test_weekly_actions_and_overlap_across_arrivals(spark, arrivals, scratch):
     act = load_activity(spark, arrivals[2])
     weekly = _run_twice(spark, arrivals, scratch, "weekly", metrics.weekly_actions_stream)
