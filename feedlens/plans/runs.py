@@ -9,8 +9,12 @@ from feedlens.functions.topk import sorted_small
 from feedlens.sources.logs import read_report_runs
 
 
-def report_run_status(runs: DataFrame) -> DataFrame:
-    """One row per date from the first to the last report date in the log, attempted or not.
+#: The dates for which the scheduler should have made a report.
+FIRST_REPORT, LAST_REPORT = "2025-03-04", "2025-04-28"
+
+
+def report_run_status(runs: DataFrame, first: str | None = None, last: str | None = None) -> DataFrame:
+    """One row per date from ``first`` to ``last``, attempted or not; by default the span of the log.
 
     ``last_state`` is the state of the attempt that started last (ties to the
     larger run id); ``needs_run`` marks dates with no successful attempt that
@@ -20,7 +24,8 @@ def report_run_status(runs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("attempts"),
         F.max_by("state", F.struct("started_at", "run_id")).alias("last_state"),
         F.bool_or(F.col("state") == F.lit("success")).alias("succeeded"))
-    span = runs.agg(F.min("as_of").alias("lo"), F.max("as_of").alias("hi"))
+    span = runs.agg(F.coalesce(F.lit(first).cast("date"), F.min("as_of")).alias("lo"),
+                    F.coalesce(F.lit(last).cast("date"), F.max("as_of")).alias("hi"))
     calendar = span.select(F.explode(F.sequence("lo", "hi")).alias("as_of"))
     status = calendar.join(per_date, "as_of", "left").select(
         "as_of",
@@ -33,7 +38,7 @@ def report_run_status(runs: DataFrame) -> DataFrame:
 
 
 def report_run_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report_run_status(read_report_runs(spark, data_dir))
+    return report_run_status(read_report_runs(spark, data_dir), FIRST_REPORT, LAST_REPORT)
 
 
 REPORT_RUN_STATUS_SQL = """

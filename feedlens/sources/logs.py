@@ -57,9 +57,8 @@ class SchemaMismatch(ValueError):
 def conform(df: DataFrame, schema: T.StructType, name: str) -> DataFrame:
     """Check ``df`` against ``schema`` and return exactly its columns, in order.
 
-    A zoned ``timestamp`` is accepted where ``timestamp_ntz`` is expected and
-    converted to local wall-clock time in the session time zone; every other
-    difference in type is an error.  Extra columns are ignored.
+    Every difference in type is an error, a zoned timestamp included, as its
+    dates would depend on the session.  Extra columns are ignored.
     """
     actual = {f.name: f.dataType for f in df.schema.fields}
     problems = []
@@ -70,8 +69,6 @@ def conform(df: DataFrame, schema: T.StructType, name: str) -> DataFrame:
             problems.append(f"missing column {field.name}")
         elif found == field.dataType:
             columns.append(F.col(field.name))
-        elif isinstance(field.dataType, T.TimestampNTZType) and isinstance(found, T.TimestampType):
-            columns.append(F.col(field.name).cast(T.TimestampNTZType()).alias(field.name))
         else:
             problems.append(
                 f"column {field.name} is {found.simpleString()}, "
@@ -85,24 +82,15 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
-_checked: dict[tuple[str, str], T.StructType] = {}
-
-
 def read_log(spark: SparkSession, data_dir: str, table: str, schema: T.StructType) -> DataFrame:
     """Read one stored table with its fixed schema, failing on a missing or retyped column.
 
-    The stored schema is inspected once per application and path (reading
-    Parquet footers costs a small Spark job); the scan itself is declared with
-    the stored schema, so no later query has to infer it again.
+    Every read inspects the stored schemas anew, those of all files, so files
+    that changed since the last read are noticed and types that differ between
+    files fail.
     """
-    path = table_path(data_dir, table)
-    key = (spark.sparkContext.applicationId, path)
-    stored = _checked.get(key)
-    if stored is None:
-        stored = spark.read.parquet(path).schema
-        conform(spark.createDataFrame([], stored), schema, table)
-        _checked[key] = stored
-    return conform(spark.read.schema(stored).parquet(path), schema, table)
+    stored = spark.read.option("mergeSchema", "true").parquet(table_path(data_dir, table))
+    return conform(stored, schema, table)
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:

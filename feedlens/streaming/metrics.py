@@ -42,7 +42,7 @@ def ingest_activity(spark: SparkSession, data_dir: str, sink: str, checkpoint: s
     """
     stream = activity_stream(spark, data_dir, max_files_per_trigger)
     append_to_table(stream, sink, checkpoint, partition_by=("event_date",))
-    return spark.read.parquet(sink).select(*ACTIVITY_COLUMNS)
+    return spark.read.schema(stream.schema).parquet(sink).select(*ACTIVITY_COLUMNS)
 
 
 def dedup_activity_stream(spark: SparkSession, data_dir: str, sink: str, checkpoint: str,
@@ -55,7 +55,7 @@ def dedup_activity_stream(spark: SparkSession, data_dir: str, sink: str, checkpo
     """
     stream = activity_stream(spark, data_dir, max_files_per_trigger).dropDuplicates(ACTIVITY_COLUMNS)
     append_to_table(stream, sink, checkpoint)
-    return spark.read.parquet(sink).select(*ACTIVITY_COLUMNS)
+    return spark.read.schema(stream.schema).parquet(sink).select(*ACTIVITY_COLUMNS)
 
 
 WEEKLY_ACTIONS_STATE = T.StructType([

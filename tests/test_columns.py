@@ -3,12 +3,13 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedlens.models.churn import train_churn_model
 from feedlens.models.forecast import weekly_actions_forecast
 from feedlens.operators import audience, growth, messaging, retention
 from feedlens.sources import stack_logs
-from feedlens.sources.logs import FEED_SCHEMA, MESSAGE_SCHEMA
+from feedlens.sources.logs import FEED_SCHEMA, MESSAGE_SCHEMA, SchemaMismatch, read_feed
 
 MONDAY, NEXT = dt.datetime(2025, 3, 3, 9), dt.datetime(2025, 3, 10, 9)
 
@@ -59,3 +60,14 @@ def test_one_labelled_week_gives_no_auc(small):
 def test_rank_must_converge(small):
     with pytest.raises(RuntimeError):
         messaging.message_rank(small, max_rounds=1)
+
+
+def test_zoned_times_and_missing_columns_fail(spark, small, tmp_path):
+    feed = spark.createDataFrame([], FEED_SCHEMA)
+    feed.write.parquet(f"{tmp_path}/good/feed_actions.parquet")
+    feed.withColumn("time", F.col("time").cast("timestamp")).write.parquet(f"{tmp_path}/zoned/feed_actions.parquet")
+    feed.drop("source").write.parquet(f"{tmp_path}/short/feed_actions.parquet")
+    assert read_feed(spark, f"{tmp_path}/good").columns == FEED_SCHEMA.names
+    for name in ("zoned", "short"):
+        with pytest.raises(SchemaMismatch):
+            read_feed(spark, f"{tmp_path}/{name}")

@@ -55,11 +55,6 @@ def test_schema_mismatch_fails(spark):
         conform(wrong, FEED_SCHEMA, "feed_actions")
 
 
-def test_zoned_time_is_accepted(spark):
-    df = spark.createDataFrame([], FEED_SCHEMA).withColumn("time", F.col("time").cast("timestamp"))
-    assert conform(df, FEED_SCHEMA, "feed_actions").schema == FEED_SCHEMA
-
-
 def test_rows_without_user_or_time_are_dropped(spark):
     feed, messages = frames(spark, [
         _feed(1, T(2024, 1, 2)), _feed(None, T(2024, 1, 2)), _feed(2, None),
@@ -135,24 +130,6 @@ def test_duplicating_every_event_doubles_only_counts(spark):
         sorted(growth.weekly_new_users(twice, as_of).collect())
 
 
-def test_zoned_time_follows_session_zone(spark):
-    zoned = spark.createDataFrame([(1, dt.datetime(2024, 1, 2, 23, 30))],
-                                  "user_id long, t timestamp_ntz").selectExpr(
-        "user_id", "CAST(NULL AS BIGINT) AS post_id", "'view' AS action",
-        "to_utc_timestamp(t, 'UTC') AS time", "0 AS gender", "30 AS age", "'N' AS country",
-        "'C' AS city", "'iOS' AS os", "'ads' AS source")
-    empty = spark.createDataFrame([], frames(spark, [], [])[1].schema)
-    zone = spark.conf.get("spark.sql.session.timeZone")
-    try:
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
-        utc = stack_logs(conform(zoned, FEED_SCHEMA, "feed_actions"), empty).first().event_date
-        spark.conf.set("spark.sql.session.timeZone", "Europe/Moscow")
-        plus3 = stack_logs(conform(zoned, FEED_SCHEMA, "feed_actions"), empty).first().event_date
-    finally:
-        spark.conf.set("spark.sql.session.timeZone", zone)
-    assert (utc, plus3) == (D(2024, 1, 2), D(2024, 1, 3))
-
-
 def test_every_metric_accepts_empty_logs(spark):
     from feedlens.operators import approx, engagement, messaging, retention, sessions, users
 
