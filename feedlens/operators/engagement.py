@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.dates import DateLike, monday_of, time_before, week_start
+from feedlens.functions.dates import DateLike, midnight, monday_of, time_before, week_start
 from feedlens.functions.topk import sorted_small, top_n_per_group
 from feedlens.sources.activity import FEED
 
@@ -61,6 +61,30 @@ def top_posts_weekly(activity: DataFrame, as_of: DateLike, n: int = 10) -> DataF
             .transform(sorted_small("event_week", "rank")))
 
 
+def weekly_publications(posts: DataFrame, activity: DataFrame, as_of: DateLike, days: int = 3) -> DataFrame:
+    """Posts published per complete week, their authors, and their reception in the first ``days`` days.
+
+    The feed is reduced to one row per (post, day) before it meets the posts,
+    and posts to one row per (week, author) before authors are counted.
+    """
+    published = (posts.where(F.col("created_at") < midnight(monday_of(as_of)))
+                 .select("post_id", "author_id", F.to_date("created_at").alias("publish_date")))
+    per_day = (activity.where(_feed_posts() & time_before(as_of)).groupBy("post_id", "event_date").agg(
+        F.count_if(_view()).alias("views"), F.count_if(_like()).alias("likes")))
+    early = F.date_diff("event_date", "publish_date").between(0, days - 1)
+    per_post = (published.join(per_day, "post_id", "left")
+                .groupBy("post_id", "author_id", "publish_date").agg(
+                    F.sum(F.when(early, F.col("views")).otherwise(0)).alias("views"),
+                    F.sum(F.when(early, F.col("likes")).otherwise(0)).alias("likes")))
+    per_author = per_post.groupBy(week_start("publish_date").alias("publish_week"), "author_id").agg(
+        F.count(F.lit(1)).alias("posts"), F.count_if(F.col("views") > 0).alias("viewed_posts"),
+        F.sum("views").alias("views"), F.sum("likes").alias("likes"))
+    return (per_author.groupBy("publish_week").agg(
+        F.sum("posts").alias("posts"), F.count("author_id").alias("authors"),
+        *[F.sum(c).alias(c) for c in ("viewed_posts", "views", "likes")])
+        .transform(sorted_small("publish_week")))
+
+
 _SPAN = "user_id IS NOT NULL AND time IS NOT NULL AND post_id IS NOT NULL"
 
 POST_ENGAGEMENT_SQL = f"""

@@ -11,14 +11,19 @@ pairs, so a user that arrived through both channels is new twice.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.dates import (
-    DateLike, iso_weekday, monday_of, time_before, week_start)
+    DateLike, as_date, iso_weekday, midnight, monday_of, time_before, time_within, week_start)
 from feedlens.functions.labels import millions_label
 from feedlens.functions.topk import gathered, sorted_small
-from feedlens.sources.activity import FEED
+from feedlens.sources.activity import FEED, MESSAGES
+
+# The first day the logs cover: earlier sign-ups have no record of their first days.
+FIRST_SIGNUP = "2025-03-03"
 
 
 def _is_feed() -> Column:
@@ -117,6 +122,38 @@ def weekly_new_users_by_service(activity: DataFrame, as_of: DateLike) -> DataFra
             .agg(F.count(F.lit(1)).alias("new_users")).transform(sorted_small("reg_week", "service", "source")))
 
 
+def signup_funnel(users: DataFrame, activity: DataFrame, as_of: DateLike,
+                  first: DateLike = FIRST_SIGNUP, days: int = 7) -> DataFrame:
+    """How far each week's sign-ups got in their first ``days`` days, per channel at sign-up.
+
+    Covers sign-ups from ``first`` (when the logs begin) to the last Sunday
+    whose ``days`` days ended before ``as_of``.  The logs are reduced to one
+    row per (user, day) before they meet the users table, so a busy account
+    joins with as few rows as a quiet one.
+    """
+    last = monday_of(as_date(as_of) - dt.timedelta(days=days - 1)) - dt.timedelta(days=1)
+    registered = F.to_date("registered_at")
+    signups = (users.where((F.col("registered_at") >= midnight(first))
+                           & (F.col("registered_at") < midnight(last + dt.timedelta(days=1))))
+               .select("user_id", "source", registered.alias("reg_date")))
+    active_days = (activity.where(time_within(first, last + dt.timedelta(days=days - 1)))
+                   .groupBy("user_id", "event_date").agg(
+                       F.bool_or(F.coalesce(F.col("action") == "like", F.lit(False))).alias("like"),
+                       F.bool_or(F.col("service") == F.lit(MESSAGES)).alias("message")))
+    age = F.date_diff("event_date", "reg_date")
+    in_time = F.coalesce(age.between(0, days - 1), F.lit(False))
+    per_user = (signups.join(active_days, "user_id", "left")
+                .groupBy("user_id", "reg_date", "source").agg(
+                    F.bool_or(in_time).alias("active"),
+                    F.bool_or(in_time & F.col("like")).alias("liked"),
+                    F.bool_or(in_time & F.col("message")).alias("messaged"),
+                    F.bool_or(in_time & (age > 0)).alias("returned")))
+    return (per_user.groupBy(week_start("reg_date").alias("reg_week"), "source")
+            .agg(F.count(F.lit(1)).alias("registered"),
+                 *[F.count_if(step).alias(step) for step in ("active", "liked", "messaged", "returned")])
+            .transform(sorted_small("reg_week", "source")))
+
+
 def growth_accounting(activity: DataFrame, as_of: DateLike) -> DataFrame:
     """Weekly active users split into new, retained and resurrected, plus churned users.
 

@@ -19,10 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.dates import DateLike, monday_of, time_before, week_start
-from feedlens.functions.topk import sorted_small, top_n
+from feedlens.functions.topk import sorted_small, top_n, top_n_per_group
 from feedlens.session import ensure_checkpointing
 from feedlens.sources.activity import MESSAGES
 
+# The support account everyone can write to; being in touch with it says nothing about a user.
+SUPPORT_ACCOUNT = 5
+
 
 def _messages() -> Column:
     return F.col("service") == F.lit(MESSAGES)
@@ -100,6 +103,36 @@ def message_edges(activity: DataFrame) -> tuple[DataFrame, DataFrame]:
     return vertices, edges
 
 
+def contact_suggestions(activity: DataFrame, n: int = 10, block: int = 1000,
+                        ignored: tuple[int, ...] = (0, SUPPORT_ACCOUNT)) -> DataFrame:
+    """The ``n`` people each user shares the most contacts with but has not written with.
+
+    Two users with a common contact meet in a join on that contact.  The
+    contacts of a well-connected user are dealt out to blocks of about
+    ``block`` rows, each its own join key, so no task has to pair them all.
+    Each pair is counted once and reported to both sides.
+    """
+    _, edges = message_edges(activity.where(
+        ~F.col("user_id").isin(*ignored) & ~F.col("receiver_id").isin(*ignored)))
+    ensure_checkpointing(activity.sparkSession)
+    edges = edges.checkpoint()  # read four times below
+    links = edges.select(F.inline(F.array(F.struct(F.col("a").alias("via"), F.col("b").alias("id")),
+                                          F.struct(F.col("b").alias("via"), F.col("a").alias("id")))))
+    blocks = links.groupBy("via").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
+    links = links.join(blocks, "via")
+    left = links.select("via", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("part"), F.col("id").alias("a"))
+    right = links.select("via", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("part"),
+                         F.col("id").alias("b"))
+    shared = (left.join(right, ["via", "part"]).where(F.col("a") < F.col("b"))
+              .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared_contacts"))
+              .join(edges, ["a", "b"], "left_anti"))
+    both = shared.select("shared_contacts", F.inline(F.array(
+        F.struct(F.col("a").alias("user_id"), F.col("b").alias("suggested_id")),
+        F.struct(F.col("b").alias("user_id"), F.col("a").alias("suggested_id")))))
+    best = top_n_per_group(both, ["user_id"], n, [F.desc("shared_contacts"), F.asc("suggested_id")], "position")
+    return best.select("user_id", "position", "suggested_id", "shared_contacts")
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Label every vertex with the smallest id of its connected component.
 

@@ -88,6 +88,36 @@ def profile_changes(activity: DataFrame) -> DataFrame:
             .select("user_id", "profiles", F.coalesce("sources", F.lit(0)).cast("bigint").alias("sources")))
 
 
+def profile_history(activity: DataFrame) -> DataFrame:
+    """Each user's profile over time: one row per unbroken run of one value of one attribute.
+
+    Among different values at the same instant the greatest counts; nulls
+    neither start nor end a run; user 0 has no profile.  Runs are found in two
+    steps, first within each (user, hour), then over the few rows at which a
+    value begins, so even an account with a large share of all rows is never
+    sorted as one group.
+    """
+    attributes = [*PROFILE, "source"]
+    moments = (activity.where(F.col("user_id") != 0)
+               .withColumn("hour", F.hour("time"))
+               .repartition("user_id", "event_date", "hour")
+               .groupBy("user_id", "event_date", "hour", "time")
+               .agg(*[F.max(c).alias(c) for c in attributes]))
+    earlier = (Window.partitionBy("user_id", "event_date", "hour").orderBy("time")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    begins = moments.select("user_id", "time", F.array(*[
+        F.when(F.col(c).isNotNull() & ~F.col(c).eqNullSafe(F.last(c, ignorenulls=True).over(earlier)),
+               F.struct(F.lit(c).alias("attribute"), F.col(c).cast("string").alias("value")))
+        for c in attributes]).alias("begun"))
+    values = (begins.select("user_id", "time", F.explode(F.array_compact("begun")).alias("b"))
+              .select("user_id", "b.attribute", "b.value", "time"))
+    by_time = Window.partitionBy("user_id", "attribute").orderBy("time")
+    changes = (values.withColumn("previous", F.lag("value").over(by_time))
+               .where(~F.col("value").eqNullSafe(F.col("previous"))))
+    return changes.select("user_id", "attribute", "value", F.col("time").alias("valid_from"),
+                          F.lead("time").over(by_time).alias("valid_to"))
+
+
 def _per_user_counts(activity: DataFrame) -> DataFrame:
     """(service, user_id, events) for 'feed', 'messages' and 'app', user 0 excluded."""
     per_user = (activity.where(F.col("user_id") != 0).groupBy("user_id").agg(

@@ -18,7 +18,7 @@ from feedlens.operators import (
     sessions, users)
 from feedlens.sources.activity import (
     activity_rejects, dedup_activity, duplicate_events, load_activity)
-from feedlens.sources.logs import read_feed, read_messages, read_report_runs
+from feedlens.sources.logs import read_feed, read_messages, read_posts, read_report_runs, read_users
 
 AS_OF_CONF = "feedlens.report.asOf"
 # Report date used when the session names none.
@@ -305,6 +305,28 @@ def message_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return messaging.message_rank(_activity(spark, data_dir))
 
 
+def contact_suggestions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten people each messenger user shares the most contacts with but has not written with."""
+    return messaging.contact_suggestions(_activity(spark, data_dir))
+
+
+# Sign-ups, posts and profiles
+
+def signup_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sign-ups per week and channel that were active, liked, messaged and returned in seven days."""
+    return growth.signup_funnel(read_users(spark, data_dir), _activity(spark, data_dir), report_date(spark))
+
+
+def weekly_publications_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts per complete week, their authors, and how they were received in their first three days."""
+    return engagement.weekly_publications(read_posts(spark, data_dir), _activity(spark, data_dir), report_date(spark))
+
+
+def profile_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's profile over time, one row per attribute value and period."""
+    return users.profile_history(_activity(spark, data_dir))
+
+
 # Estimates
 
 def approx_audience_size_job(spark: SparkSession, data_dir: str) -> DataFrame:

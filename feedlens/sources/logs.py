@@ -1,7 +1,7 @@
-"""The two raw event logs and the scheduler's run log: schemas and validated reads.
+"""The raw event logs, sign-ups, posts and the scheduler's run log: schemas and validated reads.
 
-Both logs carry the acting user's profile on every row; there is no user
-table.  The schemas are fixed: a read fails when a column is missing or has
+Both logs carry the acting user's profile on every row; the users table holds
+only sign-ups.  The schemas are fixed: a read fails when a column is missing or has
 another type, instead of silently producing nulls downstream.
 """
 
@@ -45,9 +45,23 @@ REPORT_RUNS_SCHEMA = T.StructType([
     T.StructField("finished_at", T.TimestampNTZType()),
 ])
 
+USERS_SCHEMA = T.StructType([
+    T.StructField("user_id", T.LongType()),
+    T.StructField("registered_at", T.TimestampNTZType()),
+    T.StructField("source", T.StringType()),
+])
+
+POSTS_SCHEMA = T.StructType([
+    T.StructField("post_id", T.LongType()),
+    T.StructField("author_id", T.LongType()),
+    T.StructField("created_at", T.TimestampNTZType()),
+])
+
 FEED_TABLE = "feed_actions"
 MESSAGE_TABLE = "message_actions"
 REPORT_RUNS_TABLE = "report_runs"
+USERS_TABLE = "users"
+POSTS_TABLE = "posts"
 
 
 class SchemaMismatch(ValueError):
@@ -106,3 +120,13 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_report_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduler's attempts of the daily report."""
     return read_log(spark, data_dir, REPORT_RUNS_TABLE, REPORT_RUNS_SCHEMA)
+
+
+def read_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sign-ups: one row per registered user."""
+    return read_log(spark, data_dir, USERS_TABLE, USERS_SCHEMA)
+
+
+def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published posts with their author and time of publication."""
+    return read_log(spark, data_dir, POSTS_TABLE, POSTS_SCHEMA)
