@@ -1,16 +1,10 @@
 """The daily report job: compute every report table for one date and store it under that date.
 
-Storage layout, one folder per table, date and run::
-
-    <root>/<table>/as_of=YYYY-MM-DD/run=<run id>/part-*.parquet
-
-Every run of a date writes its tables into a new ``run=`` folder (run ids
-grow with time) and readers take the latest run that holds the table, so
-re-running a date replaces exactly that date's tables, also when the new
-result is empty, while every other date stays as it was.  Nothing stored is
-deleted: earlier runs stay as history.  A table's files appear only when its
-write commits, so a run stopped midway leaves no partial table; running the
-date again stores a complete new run, and storage then reads as one clean run.
+The report is a database with one named table per report table, divided by
+``as_of``.  A run first writes all its tables into new folders and only then
+points the date's partitions there: running a date again replaces exactly that
+date, also when the new result is empty, and a run stopped midway leaves the
+report as it was.
 
 Tables that feed others (the demographic cube, retention, the audience
 overlap) are written first and their dependants are computed from the
@@ -19,23 +13,20 @@ stored copy, which also cuts the lineage back to the logs.
 
 from __future__ import annotations
 
-import os
-import re
-import time
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.functions.dates import DateLike, as_date
+from feedlens.functions.dates import DateLike, as_date, date_lit
 from feedlens.functions.topk import sorted_small
 from feedlens.operators import audience, demographics, growth, retention
-from feedlens.plans.jobs import report_date
+from feedlens.plans.jobs import input_activity, report_date
 from feedlens.plans.runs import report_run_status
-from feedlens.session import report_root
-from feedlens.sources.activity import load_activity
+from feedlens.session import report_database
 from feedlens.sources.logs import read_report_runs
+from feedlens.sources.tables import new_load_folder, point_dates
 
 REPORT_TABLES = (
     "audience_overlap", "audience_summary",
@@ -46,63 +37,9 @@ REPORT_TABLES = (
 )
 
 
-def table_path(root: str, table: str, as_of: DateLike) -> str:
-    """The folder holding every run of one table and date."""
-    return f"{root.rstrip('/')}/{table}/as_of={as_of_text(as_of)}"
-
-
-def run_path(root: str, table: str, as_of: DateLike, run_id: int) -> str:
-    return f"{table_path(root, table, as_of)}/run={run_id}"
-
-
-def as_of_text(as_of: DateLike) -> str:
-    return as_date(as_of).isoformat()
-
-
-def new_run_id() -> int:
-    """A run id later than any earlier one: nanoseconds since the epoch."""
-    return time.time_ns()
-
-
-def _committed_runs(spark: SparkSession, folder: str) -> list[int]:
-    """Run ids under ``folder`` whose write committed (their ``_SUCCESS`` marker exists).
-
-    Listing goes through the session's Hadoop file system on the driver, so
-    finding the latest run costs no Spark job.
-    """
-    jvm = getattr(spark, "_jvm", None)
-    if jvm is None:
-        local = folder.removeprefix("file:")
-        if not os.path.isdir(local):
-            return []
-        return [int(name[4:]) for name in os.listdir(local)
-                if name.startswith("run=") and os.path.exists(f"{local}/{name}/_SUCCESS")]
-    hadoop_path = jvm.org.apache.hadoop.fs.Path
-    path = hadoop_path(folder)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    runs = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if (status.isDirectory() and re.fullmatch(r"run=\d+", name)
-                and fs.exists(hadoop_path(status.getPath(), "_SUCCESS"))):
-            runs.append(int(name[4:]))
-    return runs
-
-
-def latest_run(spark: SparkSession, root: str, table: str, as_of: DateLike) -> int | None:
-    """The newest committed run that stored ``table`` for ``as_of``."""
-    runs = _committed_runs(spark, table_path(root, table, as_of))
-    return max(runs) if runs else None
-
-
-def read_stored(spark: SparkSession, root: str, table: str, as_of: DateLike) -> DataFrame:
-    """A stored report table of one date (its latest run), with the types it was written with."""
-    run = latest_run(spark, root, table, as_of)
-    if run is None:
-        raise FileNotFoundError(f"no stored {table} for {as_of_text(as_of)} under {root}")
-    return spark.read.parquet(run_path(root, table, as_of, run))
+def read_stored(spark: SparkSession, database: str, table: str, as_of: DateLike) -> DataFrame:
+    """A stored report table of one date, with the types it was written with."""
+    return spark.table(f"{database}.{table}").where(F.col("as_of") == date_lit(as_of)).drop("as_of")
 
 
 # Tables whose size grows with the data (one row per observed profile cell); the others
@@ -110,35 +47,31 @@ def read_stored(spark: SparkSession, root: str, table: str, as_of: DateLike) ->
 GROWING_TABLES = frozenset({"demographic_cube"})
 
 
-def _store(df: DataFrame, root: str, table: str, as_of: DateLike, run_id: int) -> None:
-    if table not in GROWING_TABLES:
-        df = df.coalesce(1)
-    df.write.mode("errorifexists").parquet(run_path(root, table, as_of, run_id))
-
-
-def write_report(spark: SparkSession, activity: DataFrame, as_of: DateLike, root: str,
-                 tables: Sequence[str] = REPORT_TABLES, parallelism: int = 4) -> list[str]:
-    """Compute and store ``tables`` of the report for ``as_of``; returns the names written.
+def write_tables(spark: SparkSession, activity: DataFrame, as_of: DateLike, database: str,
+                 tables: Sequence[str] = REPORT_TABLES, parallelism: int = 4,
+                 cube: DataFrame | None = None) -> dict[str, str]:
+    """Compute ``tables`` of the report for ``as_of`` and write each to a new folder; returns the folders.
 
     Report tables bounded by the calendar or a category list are written as
     one file each; the demographic cube keeps the partitioning of its final
-    aggregation, since its size grows with the data.  Independent groups of tables are submitted
-    from ``parallelism`` threads, so the cluster runs their jobs side by side
-    instead of idling between many small jobs.
+    aggregation, since its size grows with the data.  ``cube`` is an already
+    computed demographic cube, which has no date cutoff.  Independent groups
+    of tables are submitted from ``parallelism`` threads, so the cluster runs
+    their jobs side by side instead of idling between many small jobs.
     """
     wanted = set(tables)
     unknown = wanted - set(REPORT_TABLES)
     if unknown:
         raise ValueError(f"unknown report tables: {sorted(unknown)}")
-    written: list[str] = []
-    run_id = new_run_id()
+    written: dict[str, str] = {}
 
     def store(name: str, df: DataFrame) -> None:
-        _store(df, root, name, as_of, run_id)
-        written.append(name)
+        folder = new_load_folder(spark, f"{database}.{name}")
+        (df if name in GROWING_TABLES else df.coalesce(1)).write.parquet(folder)
+        written[name] = folder
 
     def stored(name: str) -> DataFrame:
-        return read_stored(spark, root, name, as_of)
+        return spark.read.parquet(written[name])
 
     def audience_group() -> None:
         store("audience_overlap", audience.audience_overlap(activity, as_of))
@@ -146,13 +79,13 @@ def write_report(spark: SparkSession, activity: DataFrame, as_of: DateLike, root
             store("audience_summary", audience.audience_summary(stored("audience_overlap")))
 
     def demographic_group() -> None:
-        store("demographic_cube", demographics.demographic_cube(activity))
-        cube = stored("demographic_cube")
+        store("demographic_cube", demographics.demographic_cube(activity) if cube is None else cube)
+        cells = stored("demographic_cube")
         for name, build in (("demographic_breakdown", demographics.demographic_breakdown),
                             ("top_countries", demographics.top_countries),
                             ("top_cities", demographics.top_cities)):
             if name in wanted:
-                store(name, build(cube))
+                store(name, build(cells))
 
     def retention_group() -> None:
         both = retention.cohort_retention(activity, as_of, ("ads", "organic"))
@@ -178,13 +111,20 @@ def write_report(spark: SparkSession, activity: DataFrame, as_of: DateLike, root
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         for future in [pool.submit(group) for group in groups]:
             future.result()
-    return [t for t in REPORT_TABLES if t in written]
+    return written
+
+
+def write_report(spark: SparkSession, activity: DataFrame, as_of: DateLike, database: str,
+                 tables: Sequence[str] = REPORT_TABLES, cube: DataFrame | None = None) -> None:
+    """Store ``tables`` of the report for ``as_of``, in place of what the date held."""
+    for name, folder in write_tables(spark, activity, as_of, database, tables, cube=cube).items():
+        point_dates(spark, f"{database}.{name}", spark.read.parquet(folder).schema, "as_of", {as_date(as_of): folder})
 
 
-def stored_row_counts(spark: SparkSession, root: str, as_of: DateLike,
+def stored_row_counts(spark: SparkSession, database: str, as_of: DateLike,
                       tables: Sequence[str] = REPORT_TABLES) -> DataFrame:
     """(report_table, as_of, row_count) read back from storage, one row per table."""
-    parts = [read_stored(spark, root, t, as_of).agg(F.count(F.lit(1)).alias("row_count"))
+    parts = [read_stored(spark, database, t, as_of).agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(t).alias("report_table"), F.lit(as_date(as_of)).alias("as_of"), "row_count")
              for t in tables]
     out = parts[0]
@@ -194,29 +134,30 @@ def stored_row_counts(spark: SparkSession, root: str, as_of: DateLike,
 
 
 def daily_report(spark: SparkSession, data_dir: str, as_of: DateLike,
-                 root: str | None = None) -> DataFrame:
+                 database: str | None = None) -> DataFrame:
     """Run the daily report for ``as_of`` and return what storage holds: one row per table."""
-    root = root or report_root(spark)
-    activity = load_activity(spark, data_dir)
-    write_report(spark, activity, as_of, root)
-    return stored_row_counts(spark, root, as_of)
+    database = database or report_database(spark)
+    write_report(spark, input_activity(spark, data_dir), as_of, database)
+    return stored_row_counts(spark, database, as_of)
 
 
-def backfill(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def backfill(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Re-run the report for every date without a successful attempt in the run log.
 
-    Only those dates' tables are replaced.  Returns (as_of, report_table,
+    Only those dates' tables are replaced.  The demographic cube covers all
+    dates, so it is computed once.  Returns (as_of, report_table,
     row_count) for the dates run; empty when no date needs a run.  The list
     of dates is a calendar, so collecting it is bounded.
     """
-    root = root or report_root(spark)
+    database = database or report_database(spark)
     status = report_run_status(read_report_runs(spark, data_dir))
     dates = [r.as_of for r in status.where("needs_run").select("as_of").collect()]
-    activity = load_activity(spark, data_dir)
-    results = []
+    activity = input_activity(spark, data_dir)
+    results, cube = [], None
     for d in sorted(dates):
-        write_report(spark, activity, d, root)
-        results.append(stored_row_counts(spark, root, d))
+        write_report(spark, activity, d, database, cube=cube)
+        cube = read_stored(spark, database, "demographic_cube", d)
+        results.append(stored_row_counts(spark, database, d))
     if not results:
         return spark.createDataFrame([], "as_of date, report_table string, row_count bigint")
     out = results[0]
@@ -232,9 +173,9 @@ def daily_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dated report, then read the weekly actions table back from storage."""
     as_of = report_date(spark)
-    root = report_root(spark)
-    write_report(spark, load_activity(spark, data_dir), as_of, root)
-    return read_stored(spark, root, "weekly_actions", as_of).transform(sorted_small("event_week"))
+    database = report_database(spark)
+    write_report(spark, input_activity(spark, data_dir), as_of, database)
+    return read_stored(spark, database, "weekly_actions", as_of).transform(sorted_small("event_week"))
 
 
 def report_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,7 @@
 
 The library never invents a machine-local folder for data that must outlive a
 task.  Checkpoints go to ``spark.checkpoint.dir`` as the cluster configures it,
-and report tables go to the warehouse unless ``feedlens.report.path`` says
-otherwise.
+and report tables are named tables in the cluster's warehouse.
 """
 
 from __future__ import annotations
@@ -12,8 +11,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-REPORT_PATH_CONF = "feedlens.report.path"
+REPORT_DATABASE_CONF = "feedlens.report.database"
 STREAM_PATH_CONF = "feedlens.stream.path"
+STREAM_RUN_CONF = "feedlens.stream.run"
 
 
 def build_session(master: str | None = None, app_name: str = "feedlens",
@@ -67,13 +67,14 @@ def ensure_checkpointing(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
 
 
-def report_root(spark: SparkSession) -> str:
-    """Where dated report tables are stored: ``feedlens.report.path`` or the warehouse."""
-    path = spark.conf.get(REPORT_PATH_CONF, None)
-    if path:
-        return path.rstrip("/")
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    return warehouse.rstrip("/") + "/feedlens_report"
+def report_database(spark: SparkSession) -> str:
+    """The database of the report tables, named by ``feedlens.report.database`` and created if missing.
+
+    A new database lies where the catalog places it, in the cluster's warehouse.
+    """
+    database = spark.conf.get(REPORT_DATABASE_CONF, "feedlens_report")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    return database
 
 
 def stream_root(spark: SparkSession) -> str:

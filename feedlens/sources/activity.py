@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlens.sources.logs import read_feed, read_messages
+from feedlens.sources.tables import new_load_folder, point_dates
 
 FEED = "feed"
 MESSAGES = "messages"
@@ -67,22 +68,33 @@ def load_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_logs(read_feed(spark, data_dir), read_messages(spark, data_dir))
 
 
-def store_activity(activity: DataFrame, path: str) -> None:
-    """Append rows to an activity table partitioned by ``event_date``.
+def store_activity(activity: DataFrame, table: str) -> None:
+    """Load rows into the named activity table, divided by ``event_date``.
 
-    Metrics read from the stored table skip every date folder outside their
-    cutoffs.  Rows are appended (load each batch of log rows once; the
-    streaming ingest does so exactly once).  Rows are not shuffled by date,
-    which would put a whole day in one task; each task sorts its rows by date
-    and writes one file per date it holds.
+    Every date among the rows replaces what the table held for it, so loading
+    a batch twice changes nothing; other dates stay.  Metrics read from the
+    table skip every date outside their cutoffs.  Rows are not shuffled by
+    date, which would put a whole day in one task; each task sorts its rows by
+    date and writes one file per date it holds.
     """
-    (activity.select(*ACTIVITY_COLUMNS).sortWithinPartitions("event_date")
-     .write.mode("append").partitionBy("event_date").parquet(path))
+    spark, folder = activity.sparkSession, new_load_folder(activity.sparkSession, table)
+    rows = activity.select(*[c for c in ACTIVITY_COLUMNS if c != "event_date"], "event_date")
+    rows.sortWithinPartitions("event_date").write.partitionBy("event_date").parquet(folder)
+    dates = spark.read.schema(rows.schema).parquet(folder).select("event_date").distinct().collect()
+    point_dates(spark, table, rows.drop("event_date").schema, "event_date",
+                {r.event_date: f"{folder}/event_date={r.event_date}" for r in dates})
 
 
-def read_activity(spark: SparkSession, path: str) -> DataFrame:
-    """A stored activity table, with the column order of ``ACTIVITY_COLUMNS``."""
-    return spark.read.parquet(path).select(*ACTIVITY_COLUMNS)
+def read_activity(spark: SparkSession, table: str) -> DataFrame:
+    """A named activity table, with the column order of ``ACTIVITY_COLUMNS``."""
+    return spark.table(table).select(*ACTIVITY_COLUMNS)
+
+
+def activity_days(activity: DataFrame) -> DataFrame:
+    """Rows and distinct users, user 0 included, per date and service."""
+    per_user = activity.groupBy("event_date", "service", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_user.groupBy("event_date", "service").agg(
+        F.sum("n").alias("row_count"), F.count(F.lit(1)).alias("users"))
 
 
 def activity_rejects(feed: DataFrame, messages: DataFrame) -> DataFrame:

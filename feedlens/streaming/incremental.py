@@ -20,7 +20,6 @@ continue where it stopped.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,10 +33,7 @@ from feedlens.sources.logs import (
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, asked of the Hadoop file system the session uses."""
-    jvm = getattr(spark, "_jvm", None)
-    if jvm is None:
-        return os.path.isdir(path.removeprefix("file:"))
-    jvm_path = jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     return fs.getFileStatus(jvm_path).isDirectory()
 
@@ -84,6 +80,29 @@ def append_to_table(stream: DataFrame, sink: str, checkpoint: str,
     run_until_caught_up(writer)
 
 
+def append_distinct(stream: DataFrame, sink: str, checkpoint: str) -> None:
+    """Append the rows of a stream that the Parquet table at ``sink`` does not hold yet, each once.
+
+    Copies share a date, so every batch is compared only with the stored rows
+    of its own dates, and no streaming state is kept.  A batch that is
+    repeated after a stop finds the rows it had already stored.
+    """
+    columns = stream.columns
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        dates = [r.event_date for r in batch.select("event_date").distinct().collect()]
+        stored = _read_or_none(batch.sparkSession, sink, stream.schema)
+        rows = batch.withColumn("known", F.lit(False))
+        if stored is not None:
+            rows = rows.unionByName(stored.where(F.col("event_date").isin(dates)).withColumn("known", F.lit(True)))
+        new = rows.groupBy(*columns).agg(F.bool_or("known").alias("known")).where(~F.col("known"))
+        new.select(*columns).write.mode("append").partitionBy("event_date").parquet(sink)
+        batch.unpersist()
+
+    run_until_caught_up(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch))
+
+
 def write_changelog(aggregate: DataFrame, sink: str, checkpoint: str) -> None:
     """Maintain a streaming aggregate and append each batch's changed groups to ``sink``."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -105,6 +124,12 @@ def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         raise
 
 
+def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at ``path``, or no rows when nothing was written there yet."""
+    found = _read_or_none(spark, path, schema)
+    return spark.createDataFrame([], schema) if found is None else found
+
+
 def _snapshot_path(sink: str) -> str:
     return sink.rstrip("/") + "_snapshots"
 

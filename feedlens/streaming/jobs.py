@@ -1,9 +1,9 @@
 """Runnable streaming jobs: process everything available in ``data_dir`` and return the result.
 
-Each call takes a new folder under the stream root (``feedlens.stream.path``,
-or a ``feedlens_streams`` folder in ``spark.checkpoint.dir``) for its sink and
-checkpoint.  To keep a stream going across runs, call the functions in
-``feedlens.streaming.metrics`` with fixed sink and checkpoint folders.
+Sinks and checkpoints lie under the stream root (``feedlens.stream.path``, or
+a ``feedlens_streams`` folder in ``spark.checkpoint.dir``).  The setting
+``feedlens.stream.run`` names a run: calling a job again under the same name
+continues with the rows that arrived since.  Without it every call starts anew.
 """
 
 from __future__ import annotations
@@ -12,13 +12,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.session import fresh_run_folder, stream_root
+from feedlens.session import STREAM_RUN_CONF, fresh_run_folder, stream_root
 from feedlens.streaming import metrics
 
 
 def _run(spark: SparkSession, data_dir: str, name: str,
          job: Callable[..., DataFrame]) -> DataFrame:
-    folder = fresh_run_folder(stream_root(spark), name)
+    run = spark.conf.get(STREAM_RUN_CONF, None)
+    folder = f"{stream_root(spark)}/{name}-{run}" if run else fresh_run_folder(stream_root(spark), name)
     return job(spark, data_dir, f"{folder}/table", f"{folder}/checkpoint")
 
 
@@ -52,3 +53,8 @@ def stream_user_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_post_engagement_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir, "post_engagement", metrics.post_engagement_stream)
+
+
+def stream_activity_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly events of both services, with outages and surges flagged."""
+    return _run(spark, data_dir, "activity_monitor", metrics.activity_monitor_stream)

@@ -13,7 +13,7 @@ in ``feedlens.streaming.incremental`` exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,7 +22,7 @@ from feedlens.functions.topk import sorted_small
 from feedlens.operators.sessions import SESSION_GAP_MINUTES, micros_since_epoch, sessions_from_buckets
 from feedlens.sources.activity import ACTIVITY_COLUMNS, FEED, MESSAGES
 from feedlens.streaming.incremental import (
-    activity_stream, append_to_table, read_changelog, write_changelog)
+    activity_stream, append_distinct, append_to_table, read_changelog, read_table_or_empty, write_changelog)
 
 
 def _is_feed():
@@ -49,13 +49,12 @@ def dedup_activity_stream(spark: SparkSession, data_dir: str, sink: str, checkpo
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Emit each distinct activity row once, however late its copies arrive.
 
-    The deduplication state holds every distinct row seen, so a copy arriving
-    any time later is still recognised; use the RocksDB state store provider
-    so that this state lives on executor disks.
+    The table of emitted rows is what later copies are compared with, date by
+    date, so no state grows beside it.
     """
-    stream = activity_stream(spark, data_dir, max_files_per_trigger).dropDuplicates(ACTIVITY_COLUMNS)
-    append_to_table(stream, sink, checkpoint)
-    return spark.read.schema(stream.schema).parquet(sink).select(*ACTIVITY_COLUMNS)
+    stream = activity_stream(spark, data_dir, max_files_per_trigger)
+    append_distinct(stream, sink, checkpoint)
+    return read_table_or_empty(spark, sink, stream.schema).select(*ACTIVITY_COLUMNS)
 
 
 WEEKLY_ACTIONS_STATE = T.StructType([
@@ -194,6 +193,42 @@ def post_engagement_stream(spark: SparkSession, data_dir: str, sink: str, checkp
                           {"views": F.max, "likes": F.max, "last_time": F.max})
 
 
+HOUR_STATE = T.StructType([
+    T.StructField("service", T.StringType()), T.StructField("hour_start", T.TimestampNTZType()),
+    T.StructField("events", T.LongType())])
+
+
+def activity_monitor_stream(spark: SparkSession, data_dir: str, sink: str, checkpoint: str,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Events per service and hour, with an alert for outages and surges."""
+    hour_start = F.col("event_date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour("time"))
+    agg = (activity_stream(spark, data_dir, max_files_per_trigger)
+           .groupBy("service", hour_start.alias("hour_start")).agg(F.count(F.lit(1)).alias("events")))
+    write_changelog(agg, sink, checkpoint)
+    return hourly_alerts(read_changelog(spark, sink, HOUR_STATE, ["service", "hour_start"], {"events": F.max}))
+
+
+def hourly_alerts(hours: DataFrame, days: int = 7, minimum: int = 20) -> DataFrame:
+    """Compare every hour with the median of the same hour on the ``days`` (an odd number) days before.
+
+    Hours without rows count as 0 events.  ``typical`` is null until all those
+    days are known; hours with a typical count of at least ``minimum`` raise an
+    alert below half or above twice that count.
+    """
+    span = hours.agg(F.min("hour_start").alias("first"), F.max("hour_start").alias("last"))
+    clock = (span.select(F.explode(F.sequence("first", "last", F.make_dt_interval(hours=F.lit(1)))).alias("hour_start"))
+             .select("hour_start", F.explode(F.array(F.lit(FEED), F.lit(MESSAGES))).alias("service")))
+    counted = clock.join(hours, ["service", "hour_start"], "left").select(
+        "service", "hour_start", F.coalesce("events", F.lit(0)).cast("bigint").alias("events"))
+    before = F.collect_list("events").over(
+        Window.partitionBy("service", F.hour("hour_start")).orderBy("hour_start").rowsBetween(-days, -1))
+    typical = F.when(F.size(before) == days, F.sort_array(before)[days // 2])
+    odd = (F.col("events") * 2 < F.col("typical")) | (F.col("events") > F.col("typical") * 2)
+    return (counted.withColumn("typical", typical)
+            .withColumn("alert", F.coalesce((F.col("typical") >= minimum) & odd, F.lit(False)))
+            .transform(sorted_small("service", "hour_start")))
+
+
 _SPAN = "user_id IS NOT NULL AND time IS NOT NULL"
 
 WEEKLY_ACTIONS_ALL_WEEKS_SQL = f"""

@@ -4,7 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from feedlens.session import REPORT_PATH_CONF, STREAM_PATH_CONF
+from feedlens.session import STREAM_PATH_CONF
 
 
 @pytest.fixture(scope="session")
@@ -29,10 +29,10 @@ def spark(scratch):
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
-    session.conf.set(REPORT_PATH_CONF, f"{scratch}/report")
     session.conf.set(STREAM_PATH_CONF, f"{scratch}/streams")
     yield session

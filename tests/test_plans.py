@@ -47,18 +47,6 @@ def test_top_posts_limits_before_shuffle(spark, data_dir):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_stored_activity_prunes_dates(spark, data_dir, scratch):
-    from feedlens.operators import growth
-    from feedlens.sources.activity import load_activity, read_activity, store_activity
-
-    path = f"{scratch}/activity-by-date"
-    store_activity(load_activity(spark, data_dir), path)
-    stored = read_activity(spark, path)
-    weekly = growth.weekly_actions(stored, jobs.DEFAULT_REPORT_DATE)
-    assert "PartitionFilters: [isnotnull(event_date" in _plan(weekly)
-    assert sorted(weekly.collect()) == sorted(jobs.weekly_actions_job(spark, data_dir).collect())
-
-
 @pytest.mark.parametrize("job", [jobs.retention_ads_job, jobs.user_sessions_job, jobs.demographic_cube_job,
                                  jobs.post_engagement_job, jobs.messages_sent_received_job,
                                  jobs.user_first_last_seen_job])

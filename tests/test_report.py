@@ -7,10 +7,16 @@ from pyspark.sql import types as T
 
 from feedlens.plans import jobs, report
 from feedlens.sources.activity import load_activity
+from feedlens.sources.tables import point_dates
 
 AS_OF = jobs.DEFAULT_REPORT_DATE
 
 
+def new_database(spark, name):
+    spark.sql(f"CREATE DATABASE report_{name}")
+    return f"report_{name}"
+
+
 def _counts(df):
     return {r.report_table: r.row_count for r in df.collect()}
 
@@ -20,9 +26,9 @@ def small(data_root):
     return f"{data_root}/sf0.001"
 
 
-def test_daily_report_counts_match_queries(spark, small, scratch):
-    root = f"{scratch}/report-counts"
-    counts = _counts(report.daily_report(spark, small, AS_OF, root))
+def test_daily_report_counts_match_queries(spark, small):
+    database = new_database(spark, "counts")
+    counts = _counts(report.daily_report(spark, small, AS_OF, database))
     assert list(counts) == list(report.REPORT_TABLES)
     direct = {
         "audience_overlap": jobs.audience_overlap_job, "audience_summary": jobs.audience_summary_job,
@@ -35,59 +41,69 @@ def test_daily_report_counts_match_queries(spark, small, scratch):
     }
     for name, job in direct.items():
         assert counts[name] == job(spark, small).count(), name
-    stored = report.read_stored(spark, root, "retention_matrix", AS_OF)
+    stored = report.read_stored(spark, database, "retention_matrix", AS_OF)
     assert sorted(stored.collect(), key=repr) == sorted(jobs.retention_matrix_job(spark, small).collect(),
                                                        key=repr)
 
 
-def test_rerun_replaces_only_its_date(spark, data_root, small, scratch):
-    root = f"{scratch}/report-rerun"
+def test_rerun_replaces_only_its_date(spark, data_root, small):
+    database = new_database(spark, "rerun")
     other = dt.date(2025, 4, 10)
-    report.daily_report(spark, small, other, root)
-    before = sorted(report.read_stored(spark, root, "weekly_actions", other).collect())
-    report.daily_report(spark, f"{data_root}/odd", AS_OF, root)
-    report.daily_report(spark, small, AS_OF, root)
-    assert sorted(report.read_stored(spark, root, "weekly_actions", other).collect()) == before
-    assert sorted(report.read_stored(spark, root, "weekly_actions", AS_OF).collect()) == \
+    report.daily_report(spark, small, other, database)
+    before = sorted(report.read_stored(spark, database, "weekly_actions", other).collect())
+    report.daily_report(spark, f"{data_root}/odd", AS_OF, database)
+    report.daily_report(spark, small, AS_OF, database)
+    assert sorted(report.read_stored(spark, database, "weekly_actions", other).collect()) == before
+    assert sorted(report.read_stored(spark, database, "weekly_actions", AS_OF).collect()) == \
         sorted(jobs.weekly_actions_job(spark, small).collect())
 
 
-def test_empty_result_replaces_old_rows(spark, small, scratch):
-    root = f"{scratch}/report-empty"
+def test_empty_result_replaces_old_rows(spark, small):
+    database = new_database(spark, "empty")
     day = dt.date(2025, 3, 4)
-    report.daily_report(spark, small, AS_OF, root)
-    # Store the later date's weekly actions as an old run of an early date, then recompute it.
-    stale = report.read_stored(spark, root, "weekly_actions", AS_OF)
-    stale.write.parquet(report.run_path(root, "weekly_actions", day, 1))
-    counts = _counts(report.daily_report(spark, small, day, root))
+    report.daily_report(spark, small, AS_OF, database)
+    # Let an early date hold the later date's weekly actions, then recompute it.
+    report.write_report(spark, load_activity(spark, small), AS_OF, database, ["weekly_actions"])
+    later = spark.sql(f"DESCRIBE FORMATTED {database}.weekly_actions PARTITION (as_of = DATE'{AS_OF}')")
+    folder = later.where("col_name = 'Location'").first().data_type
+    point_dates(spark, f"{database}.weekly_actions", spark.read.parquet(folder).schema, "as_of", {day: folder})
+    assert report.read_stored(spark, database, "weekly_actions", day).count() > 0
+    counts = _counts(report.daily_report(spark, small, day, database))
     assert counts["weekly_actions"] == 0
-    assert report.read_stored(spark, root, "weekly_actions", day).count() == 0
+    assert report.read_stored(spark, database, "weekly_actions", day).count() == 0
+
+
+def test_restart_after_partial_run_equals_clean_run(spark, small):
+    clean = _counts(report.daily_report(spark, small, AS_OF, new_database(spark, "clean")))
+    database = new_database(spark, "restart")
+    report.write_tables(spark, load_activity(spark, small), AS_OF, database, report.REPORT_TABLES[:5])
+    assert not spark.catalog.listTables(database)
+    assert _counts(report.daily_report(spark, small, AS_OF, database)) == clean
 
 
-def test_restart_after_partial_run_equals_clean_run(spark, small, scratch):
-    clean = _counts(report.daily_report(spark, small, AS_OF, f"{scratch}/report-clean"))
-    root = f"{scratch}/report-restart"
-    act = load_activity(spark, small)
-    report.write_report(spark, act, AS_OF, root, tables=report.REPORT_TABLES[:5])
-    assert _counts(report.daily_report(spark, small, AS_OF, root)) == clean
+def test_plain_read_after_two_runs_equals_one(spark, small):
+    database = new_database(spark, "twice")
+    for _ in range(2):
+        report.write_report(spark, load_activity(spark, small), AS_OF, database, ["weekly_actions"])
+    assert spark.table(f"{database}.weekly_actions").count() == jobs.weekly_actions_job(spark, small).count()
 
 
-def test_roundtrip_keeps_types(spark, small, scratch):
-    root = f"{scratch}/report-types"
-    report.daily_report(spark, small, AS_OF, root)
-    back = report.read_stored(spark, root, "weekly_actions", AS_OF)
+def test_roundtrip_keeps_types(spark, small):
+    database = new_database(spark, "types")
+    report.daily_report(spark, small, AS_OF, database)
+    back = report.read_stored(spark, database, "weekly_actions", AS_OF)
     assert [(f.name, f.dataType) for f in back.schema.fields] == [
         ("event_week", T.DateType()), ("actions", T.LongType()), ("millions_label", T.StringType())]
     assert sorted(back.collect()) == sorted(jobs.weekly_actions_job(spark, small).collect())
 
 
-def test_backfill_runs_only_dates_without_success(spark, small, scratch):
-    root = f"{scratch}/report-backfill"
+def test_backfill_runs_only_dates_without_success(spark, small):
+    database = new_database(spark, "backfill")
     done = dt.date(2025, 3, 4)
-    report.daily_report(spark, small, done, root)
-    before = sorted(report.read_stored(spark, root, "weekly_new_users", done).collect())
-    out = report.backfill(spark, small, root).collect()
+    report.daily_report(spark, small, done, database)
+    before = sorted(report.read_stored(spark, database, "weekly_new_users", done).collect())
+    out = report.backfill(spark, small, database).collect()
     dates = sorted({r.as_of for r in out})
     assert dates == [dt.date(2025, 3, 5), dt.date(2025, 4, 11), dt.date(2025, 4, 26)]
     assert len(out) == 12 * len(dates)
-    assert sorted(report.read_stored(spark, root, "weekly_new_users", done).collect()) == before
+    assert sorted(report.read_stored(spark, database, "weekly_new_users", done).collect()) == before

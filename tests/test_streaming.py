@@ -1,14 +1,19 @@
 """Streams fed in several arrivals, with a restart between them, against the batch results."""
 
+import datetime as dt
 import os
+from collections import Counter
+from statistics import median
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from feedlens.operators import audience, engagement, growth, sessions
+from feedlens.session import STREAM_RUN_CONF
 from feedlens.sources.activity import dedup_activity, load_activity
-from feedlens.streaming import metrics
+from feedlens.sources.logs import FEED_SCHEMA, MESSAGE_SCHEMA
+from feedlens.streaming import jobs, metrics
 
 
 def _split(src_dir, dst_dir, table, parts, reverse):
@@ -125,3 +130,46 @@ def test_snapshot_then_more_arrivals(spark, data_root, scratch):
             assert snapshot_changelog(spark, f"{out}/table", metrics.FIRST_SEEN_STATE,
                                       ["user_id", "source"], {"reg_date": F.min}) is not None
     assert _same(got, growth.daily_new_users(load_activity(spark, src), "2100-01-01"))
+
+
+def test_dedup_keeps_no_state_and_drops_late_copies(spark, tmp_path):
+    row = dict.fromkeys(FEED_SCHEMA.names) | dict(user_id=1, action="view", time=dt.datetime(2025, 3, 3, 9))
+    feed, messages = f"{tmp_path}/feed_actions.parquet", f"{tmp_path}/message_actions.parquet"
+    spark.createDataFrame([], MESSAGE_SCHEMA).write.parquet(messages)
+    for copies in (2, 1, 3):  # each arrival follows a restart
+        spark.createDataFrame([tuple(row.values())] * copies, FEED_SCHEMA).write.mode("append").parquet(feed)
+        got = metrics.dedup_activity_stream(spark, str(tmp_path), f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+        assert got.count() == 1
+    assert not os.path.exists(f"{tmp_path}/checkpoint/state")
+
+
+def _monitored(activity):
+    """Hourly alerts worked out hour by hour in Python."""
+    counts = Counter((r.service, r.time.replace(minute=0, second=0, microsecond=0)) for r in activity.collect())
+    first, last = min(h for _, h in counts), max(h for _, h in counts)
+    rows, hour = [], first
+    while hour <= last:
+        for service in ("feed", "messages"):
+            before = [hour - dt.timedelta(days=d) for d in range(1, 8)]
+            typical = None if before[-1] < first else median(counts[service, h] for h in before)
+            events = counts[service, hour]
+            alert = typical is not None and typical >= 20 and not typical / 2 <= events <= 2 * typical
+            rows.append((service, hour, events, typical, alert))
+        hour += dt.timedelta(hours=1)
+    return sorted(rows)
+
+
+def test_monitor_across_arrivals(spark, arrivals, scratch):
+    got = _run_twice(spark, arrivals, scratch, "monitor", metrics.activity_monitor_stream)
+    assert got.columns == ["service", "hour_start", "events", "typical", "alert"]
+    assert sorted(map(tuple, got.collect())) == _monitored(load_activity(spark, arrivals[2]))
+
+
+def test_named_run_continues(spark, data_root):
+    spark.conf.set(STREAM_RUN_CONF, "continued")
+    try:
+        first, again = (jobs.stream_activity_monitor_job(spark, f"{data_root}/sf0.001").collect() for _ in range(2))
+    finally:
+        spark.conf.unset(STREAM_RUN_CONF)
+    assert first == again
+    assert sorted(map(tuple, first)) == _monitored(load_activity(spark, f"{data_root}/sf0.001"))
