@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.dates import DateLike, monday_of, time_before, week_start
 from feedlens.functions.labels import day_label, grouped_thousands, percent_label
 from feedlens.functions.topk import sorted_small
+from feedlens.session import ensure_checkpointing
 from feedlens.sources.activity import FEED, MESSAGES
 
 SEGMENTS = ("both_services", "only_feed", "only_messages", "all_users")
@@ -226,12 +227,15 @@ def stickiness(activity: DataFrame) -> DataFrame:
 
     ``wau`` and ``mau`` count distinct users other than 0 active in the 7 and
     30 days ending on the date; ``dau_wau`` and ``dau_mau`` are the shares of
-    those users active on the date itself.  Every input is one row per date,
-    so the joins are between calendar-sized tables.
+    those users active on the date itself.  The logs are read once, into a
+    stored table of active days per user; the joins are between calendar-sized
+    tables.
     """
-    dau = daily_active_users(activity).select("event_date", F.col("all_users").alias("dau"))
-    wau = rolling_weekly_active_users(activity, 7).withColumnRenamed("users", "wau")
-    mau = rolling_weekly_active_users(activity, 30).withColumnRenamed("users", "mau")
+    ensure_checkpointing(activity.sparkSession)
+    active_days = activity.select("user_id", "event_date").distinct().checkpoint()
+    dau = active_days.where(_real_user()).groupBy("event_date").agg(F.count(F.lit(1)).alias("dau"))
+    wau = rolling_weekly_active_users(active_days, 7).withColumnRenamed("users", "wau")
+    mau = rolling_weekly_active_users(active_days, 30).withColumnRenamed("users", "mau")
     joined = wau.join(mau, "event_date").join(dau, "event_date", "left")
     return (joined.select(
         "event_date", F.coalesce("dau", F.lit(0)).cast("bigint").alias("dau"), "wau", "mau",

@@ -188,18 +188,15 @@ def growth_accounting(activity: DataFrame, as_of: DateLike) -> DataFrame:
     per_week = marks.groupBy("wk").agg(*[
         F.sum(c).cast("bigint").alias(c)
         for c in ("active", "new", "retained", "resurrected", "churned")])
-    first = weeks.agg(F.min("event_week").alias("lo"))
-    calendar = first.select(F.explode(F.sequence(
-        "lo", F.date_sub(F.lit(last_monday), 7), F.expr("INTERVAL 7 DAYS"))).alias("wk"))
-    zero = F.lit(0).cast("bigint")
-    return (calendar.join(per_week, "wk", "left").select(
-        F.col("wk").alias("event_week"),
-        F.coalesce("active", zero).alias("active_users"),
-        F.coalesce("new", zero).alias("new_users"),
-        F.coalesce("retained", zero).alias("retained_users"),
-        F.coalesce("resurrected", zero).alias("resurrected_users"),
-        F.coalesce("churned", zero).alias("churned_users"),
-    ).transform(sorted_small("event_week")))
+    # One record per week, so a single map holds them all and fills the weeks between them.
+    by_week = per_week.agg(F.min("wk").alias("lo"), F.map_from_entries(F.collect_list(F.struct(
+        "wk", F.struct("active", "new", "retained", "resurrected", "churned")))).alias("marks"))
+    calendar = by_week.select("marks", F.explode(F.sequence(
+        "lo", F.date_sub(F.lit(last_monday), 7), F.expr("INTERVAL 7 DAYS"))).alias("event_week"))
+    found = F.try_element_at("marks", "event_week")
+    return calendar.select("event_week", *[
+        F.coalesce(found[c], F.lit(0).cast("bigint")).alias(f"{c}_users")
+        for c in ("active", "new", "retained", "resurrected", "churned")]).transform(sorted_small("event_week"))
 
 
 

@@ -71,23 +71,23 @@ def top_message_receivers(activity: DataFrame, n: int = 10) -> DataFrame:
 def weekly_message_flow(activity: DataFrame, as_of: DateLike) -> DataFrame:
     """Per complete week: messages, distinct senders, receivers and sender-receiver pairs.
 
-    Each distinct count is its own two-stage aggregation over the per-week
-    (sender, receiver) pairs; the three weekly results join on the week.
+    Distinct (sender, receiver) pairs are counted from both ends, so one pass
+    over the log yields all four figures.
     """
     m = (messages(activity).where(time_before(monday_of(as_of)))
          .withColumn("event_week", week_start("event_date")))
     pairs = m.groupBy("event_week", "user_id", "receiver_id").agg(F.count(F.lit(1)).alias("n"))
-    totals = pairs.groupBy("event_week").agg(
-        F.sum("n").cast("bigint").alias("messages"),
-        F.count_if(F.col("receiver_id").isNotNull()).alias("pairs"))
-    senders = (pairs.select("event_week", "user_id").distinct()
-               .groupBy("event_week").agg(F.count(F.lit(1)).alias("senders")))
-    receivers = (pairs.where(F.col("receiver_id").isNotNull()).select("event_week", "receiver_id")
-                 .distinct().groupBy("event_week").agg(F.count(F.lit(1)).alias("receivers")))
-    return (totals.join(senders, "event_week").join(receivers, "event_week", "left")
-            .select("event_week", "messages", "senders",
-                    F.coalesce("receivers", F.lit(0)).cast("bigint").alias("receivers"), "pairs")
-            .transform(sorted_small("event_week")))
+    ends = (pairs.select("event_week", "n", F.inline(F.array(
+        F.struct(F.lit(True).alias("sent"), F.col("user_id").alias("id")),
+        F.struct(F.lit(False).alias("sent"), F.col("receiver_id").alias("id")))))
+        .groupBy("event_week", "sent", "id").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("pairs")))
+    received = ~F.col("sent") & F.col("id").isNotNull()
+    return (ends.groupBy("event_week").agg(
+        F.sum(F.when(F.col("sent"), F.col("n"))).alias("messages"),
+        F.count_if("sent").alias("senders"),
+        F.count_if(received).alias("receivers"),
+        F.sum(F.when(received, F.col("pairs")).otherwise(0)).alias("pairs"))
+        .transform(sorted_small("event_week")))
 
 
 def message_edges(activity: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -38,7 +38,7 @@ LOOKBACK_DAYS = 20
 
 def _cohort_counts(pairs: DataFrame, key: str) -> DataFrame:
     """From (key, user_id, event_date, service) rows to (key, start_date, n_days, users)."""
-    per_user = (pairs.groupBy(key, "user_id")
+    per_user = (pairs.distinct().groupBy(key, "user_id")  # distinct first: raw rows combine in their task
                 .agg(F.collect_set(F.struct("event_date", "service")).alias("pairs")))
     days = per_user.select(
         key,
@@ -99,7 +99,7 @@ def retention_by_service(activity: DataFrame, as_of: DateLike,
     Within one service a pair is a distinct user, so rr is at most 1.
     """
     first, last = retention_window(as_of, lookback_days)
-    pairs = activity.where(time_within(first, last)).select("service", "user_id", "event_date")
+    pairs = activity.where(time_within(first, last)).select("service", "user_id", "event_date").distinct()
     per_user = (pairs.groupBy("service", "user_id")
                 .agg(F.collect_set("event_date").alias("dates")))
     days = per_user.select("service", F.array_min("dates").alias("start_date"),
@@ -143,6 +143,7 @@ def registration_retention(activity: DataFrame, as_of: DateLike,
     first, last = retention_window(as_of, lookback_days)
     in_window = (F.col("event_date") >= F.lit(first)) & (F.col("event_date") <= F.lit(last))
     hist = activity.where(time_before(last + dt.timedelta(days=1)) & F.col("source").isin(*sources))
+    hist = hist.select("source", "user_id", "event_date", "service").distinct()
     per_user = hist.groupBy("source", "user_id").agg(
         F.min("event_date").alias("start_date"),
         F.collect_set(F.when(in_window, F.struct("event_date", "service"))).alias("pairs"))
@@ -162,8 +163,8 @@ def weekly_cohort_retention(activity: DataFrame, as_of: DateLike) -> DataFrame:
     set of at most one entry per week.
     """
     weeks = (activity.where(time_before(monday_of(as_of)) & (F.col("user_id") != 0))
-             .groupBy("user_id")
-             .agg(F.collect_set(week_start("event_date")).alias("weeks")))
+             .select("user_id", week_start("event_date").alias("week")).distinct()
+             .groupBy("user_id").agg(F.collect_set("week").alias("weeks")))
     rows = weeks.select(F.array_min("weeks").alias("cohort_week"),
                         F.explode("weeks").alias("event_week"))
     counts = (rows.groupBy("cohort_week",

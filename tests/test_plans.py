@@ -60,3 +60,10 @@ def test_no_expand_for_distinct_counts(spark, data_dir):
     for job in (jobs.post_engagement_job, jobs.profile_changes_job, jobs.weekly_message_flow_job,
                 jobs.user_first_last_seen_job):
         assert "Expand" not in _plan(job(spark, data_dir))
+
+
+@pytest.mark.parametrize("job", [jobs.weekly_message_flow_job, jobs.growth_accounting_job, jobs.stickiness_job])
+def test_each_log_is_read_at_most_once(spark, data_dir, job):
+    plan = _plan(job(spark, data_dir))
+    for log in ("feed_actions", "message_actions"):
+        assert plan.count(f"{log}.parquet") <= 1
