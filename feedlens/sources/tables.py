@@ -39,9 +39,12 @@ def point_dates(spark: SparkSession, table: str, schema: T.StructType, column: s
     home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}, `{column}` date) USING parquet "
               f"PARTITIONED BY (`{column}`) {place(f'{home}/{name}')}")
-    parts = {f"PARTITION (`{column}` = DATE'{date}')": place(folder) for date, folder in folders.items()}
-    if parts:
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(f"{p} {at}" for p, at in parts.items()))
-    for part, at in parts.items():  # dates that were stored before move to the new folder
-        spark.sql(f"ALTER TABLE {table} {part} SET {at}")
+    known = {r.partition for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    added = [f"PARTITION (`{column}` = DATE'{date}') {place(folder)}"
+             for date, folder in folders.items() if f"{column}={date}" not in known]
+    if added:
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(added))
+    for date, folder in folders.items():
+        if f"{column}={date}" in known:
+            spark.sql(f"ALTER TABLE {table} PARTITION (`{column}` = DATE'{date}') SET {place(folder)}")
     spark.catalog.refreshTable(table)
