@@ -1,8 +1,8 @@
 """Conversations without quotations, each message placed under the one it answers.
 
 Replies often repeat earlier messages behind ``>`` marks, nested by level.
-The quoted passages are normalised, hashed and joined to the messages that
-first said them in the same conversation.  That tells what a message answers,
+The quoted lines, sentences and word runs are normalised, hashed and joined to
+the messages that first said them in the same conversation.  That tells what a message answers,
 and the quotes themselves can go.
 """
 
@@ -15,6 +15,8 @@ from feedlens.session import ensure_checkpointing
 
 #: Turns that are looked at together when a message's thread is sought.
 BLOCK = 1_024
+#: Words in line that tell where a quote comes from. A shorter quote is sought as a whole.
+RUN = 5
 
 
 def quoted_lines(text: Column) -> Column:
@@ -25,14 +27,33 @@ def quoted_lines(text: Column) -> Column:
         F.regexp_replace(line, marks, "").alias("words")))
 
 
-def _passages(lines: str, level: str) -> Column:
-    """Hashes of each line of one level and of all of them together, so that new line breaks do no harm."""
-    normal = r"trim(regexp_replace(lower({}), r'[^\p{{L}}\p{{N}}]+', ' '))"
-    said = f"transform(filter({lines}, l -> l.level = {level}), l -> l.words)"
-    return F.expr(f"""
-        transform(filter(array_distinct(concat(
-            transform({said}, w -> {normal.format('w')}), array({normal.format(f"array_join({said}, ' ')")}))),
-          w -> w <> ''), w -> xxhash64(w))""")
+def _normal(text: str) -> str:
+    return rf"trim(regexp_replace(lower({text}), r'[^\p{{L}}\p{{N}}]+', ' '))"
+
+
+def _words(level: str) -> str:
+    return f"array_remove(split({_normal(_joined(level))}, ' '), '')"
+
+
+def _joined(level: str) -> str:
+    return f"array_join(transform(filter(lines, l -> l.level = {level}), l -> l.words), '\n')"
+
+
+def _passages(level: str, lengths: str) -> Column:
+    """Hashes of what the lines of one level say: each line, each sentence, all of it, and word runs of ``lengths``.
+
+    Sentences and runs go across line breaks, so that neither new line breaks
+    nor left-out parts do harm.  Each sort is hashed apart: a short answer that
+    is a line of its own is not taken for the same words inside another text.
+    """
+    return F.expr(rf"""
+        array_distinct(flatten(array(
+          transform(filter(transform(array_append(split({_joined(level)}, '\n'), {_joined(level)}), w -> {_normal('w')}),
+                           w -> w <> ''), w -> xxhash64('line', w)),
+          transform(filter(transform(split({_joined(level)}, r'[.!?…]+\s+|[。！？]|\n\s*\n'), w -> {_normal('w')}),
+                           w -> w <> ''), w -> xxhash64('sentence', w)),
+          flatten(transform(array({_words(level)}), words -> flatten(transform({lengths}, n ->
+            if(size(words) < n, array(), transform(sequence(1, size(words) - n + 1), i -> xxhash64('run', slice(words, i, n)))))))))))""")
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
@@ -53,11 +74,14 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     ensure_checkpointing(messages.sparkSession)
     rows = messages.select("conv_id", "turn", "role", quoted_lines(F.col("text")).alias("lines"))
     known = rows.where("conv_id IS NOT NULL AND turn IS NOT NULL")
-    first_said = (known.select("conv_id", "turn", F.explode(_passages("lines", "0")).alias("passage"))
-                  .groupBy("conv_id", "passage").agg(F.min("turn").alias("said")))
     levels = F.expr("array_except(array_distinct(transform(lines, l -> l.level)), array(0))")
-    quoted = (known.select("conv_id", "turn", "lines", F.explode(levels).alias("level"))
-              .select("conv_id", "turn", "level", F.explode(_passages("lines", "level")).alias("passage")))
+    quotes = (known.select("conv_id", "turn", "lines", F.explode(levels).alias("level"))
+              .withColumn("run", F.expr(f"greatest(1, least({RUN}, size({_words('level')})))")))
+    quoted = quotes.select("conv_id", "turn", "level", F.explode(_passages("level", "array(run)")).alias("passage"))
+    # Only conversations with quotes are searched, for runs as long as those of their quotes.
+    sought = quotes.groupBy("conv_id").agg(F.collect_set("run").alias("runs"))
+    first_said = (known.join(sought, "conv_id").select("conv_id", "turn", F.explode(_passages("0", "runs")).alias("passage"))
+                  .groupBy("conv_id", "passage").agg(F.min("turn").alias("said")))
     replies = (quoted.join(first_said, ["conv_id", "passage"]).where("said < turn")
                .groupBy("conv_id", "turn").agg(F.min(F.struct("level", (-F.col("said")).alias("back"))).alias("best"))
                .select("conv_id", "turn", (-F.col("best.back")).alias("reply_to")).checkpoint())

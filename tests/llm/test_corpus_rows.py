@@ -174,6 +174,19 @@ def test_quotations_become_links(spark):
     assert order == [0, 1, 3, 4, 5, 2]
 
 
+def test_parts_of_messages_are_found_when_quoted(spark):
+    # An invented conversation.
+    turns = ["Yes. We meet at the old bridge near the mill. Bring a lamp!",
+             "The first paragraph is about boats\nand oars.\n\nThe second tells of the weather\non the lake.\n\nThe third is on food.",
+             "Yes.", "Fine.",
+             "> Bring a lamp!\nWhich?",
+             "> The first paragraph is\n> about boats and oars.\n>\n> The third\n> is on food.\nGood.",
+             "> at the old bridge near\nWhere is it?", "> the mill\nWhose?", "> Yes.\nSure?", "> Nobody said this here.\nHm.", "...", "> ...\nWell?"]
+    rows = spark.createDataFrame([(1, i, "user", t) for i, t in enumerate(turns)], "conv_id long, turn long, role string, text string")
+    found = {r.turn: r.reply_to for r in quotes.link_quotations(rows).collect()}
+    assert [found[i] for i in range(4, 12)] == [0, 1, 0, 0, 2, None, None, None]
+
+
 def test_empty_tables(docs, spark):
     none = docs.where("false")
     assert simhash.near_duplicates(none).count() == 0
