@@ -15,6 +15,8 @@ from feedlens.session import ensure_checkpointing
 
 #: Turns that are looked at together when a message's thread is sought.
 BLOCK = 1_024
+#: The cut before the first turn.
+ROOT = -(1 << 62)
 #: Words in line that tell where a quote comes from. A shorter quote is sought as a whole.
 RUN = 5
 
@@ -64,7 +66,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     ``reply_to`` and ``place``.  ``reply_to`` is the latest earlier turn that
     first said a passage of the outermost level that can be linked; without
     one it is null, and the message goes on where the conversation was.
-    Sorting by ``conv_id`` and ``place`` gives the reply order: an answer to
+    ``place`` counts the turns that come before in reply order: an answer to
     an earlier message comes right below it, with all that follows it.
 
     A null text is empty.  Rows without conv_id or turn keep their text and
@@ -87,50 +89,75 @@ def link_quotations(messages: DataFrame) -> DataFrame:
                .select("conv_id", "turn", (-F.col("best.back")).alias("reply_to")).checkpoint())
 
     # A message that answers anything but the turn before it starts a branch; others stay on the branch they follow.
-    branches = replies.where("reply_to <> turn - 1")
-    turns = known.select("conv_id", "turn").distinct().join(
-        branches.select("conv_id", "turn", F.col("turn").alias("starts")), ["conv_id", "turn"], "left")
-    turns = _last_start(turns).checkpoint()
-    paths = _branch_paths(branches.join(
-        turns.select("conv_id", F.col("turn").alias("reply_to"), F.col("branch").alias("parent")), ["conv_id", "reply_to"]))
-    placed = (turns.join(paths, ["conv_id", "branch"], "left")
-              .join(replies, ["conv_id", "turn"], "left")
-              .select("conv_id", "turn", "reply_to",
-                      F.concat(F.coalesce("path", F.array().cast("array<long>")), F.array(F.col("turn").cast("long"))).alias("place")))
+    places = _places(known.select("conv_id", "turn").distinct(), replies.where("reply_to <> turn - 1"))
+    placed = places.join(replies, ["conv_id", "turn"], "left")
     own = F.expr("trim(BOTH '\n' FROM array_join(transform(filter(lines, l -> l.level = 0), l -> l.words), '\n'))")
     return (rows.select("conv_id", "turn", "role", own.alias("text")).join(placed, ["conv_id", "turn"], "left")
             .select("conv_id", "turn", "role", "text", "reply_to", "place"))
 
 
-def _last_start(turns: DataFrame) -> DataFrame:
-    """For each turn the latest branch start up to it, as ``branch``.
+def _in_order(rows: DataFrame, keys: list[str], order: str, /, *following: str, **before: tuple) -> DataFrame:
+    """``rows`` with ``next``, the next row of the same keys by ``order``, and sums or maxima over the rows before.
 
-    Long conversations are cut into blocks of turns, each of which takes over
-    the last start of the blocks before it.
+    ``next`` holds ``order`` and the columns ``following``; ``before`` names each
+    new column with ``F.sum`` or ``F.max`` and what goes into it.  Long
+    sequences are cut into blocks, each of which takes over what the blocks
+    before it add up to.
     """
-    turns = turns.withColumn("block", F.floor(F.col("turn") / BLOCK))
-    earlier = Window.partitionBy("conv_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (turns.groupBy("conv_id", "block").agg(F.max("starts").alias("latest"))
-               .select("conv_id", "block", F.max("latest").over(earlier).alias("carried")))
-    # One key for both columns, so that the blocks of one conversation are dealt to many tasks.
-    within = Window.partitionBy(F.struct("conv_id", "block")).orderBy("turn")
-    return (turns.withColumn("own", F.max("starts").over(within)).join(carried, ["conv_id", "block"])
-            .select("conv_id", "turn", F.coalesce("own", "carried").alias("branch")))
-
-
-def _branch_paths(branches: DataFrame) -> DataFrame:
-    """The answered turns that lead to each branch, outermost first, as ``path``.
-
-    Each round joins a branch's path to that of the branch it hangs on, which
-    doubles the levels that are resolved.
+    rows = rows.withColumn("block", F.floor(F.col(order) / BLOCK))
+    # One key for all columns, so that the blocks of one conversation are dealt to many tasks.
+    within, blocks = Window.partitionBy(F.struct(*keys, "block")).orderBy(order), Window.partitionBy(*keys).orderBy("block")
+    earlier = (Window.unboundedPreceding, -1)
+    row = F.struct(order, *following)
+    carried = (rows.groupBy(*keys, "block").agg(F.min(row).alias("head"), *(f(c).alias(n) for n, (f, c) in before.items()))
+               .select(*keys, "block", F.lead("head").over(blocks).alias("_next"),
+                       *(f(n).over(blocks.rowsBetween(*earlier)).alias(f"_{n}") for n, (f, _) in before.items())))
+    both = lambda f, n: (F.coalesce(n, F.lit(0)) + F.coalesce(f"_{n}", F.lit(0)) if f is F.sum else F.greatest(n, f"_{n}")).alias(n)
+    return (rows.select("*", F.lead(row).over(within).alias("next"),
+                        *(f(c).over(within.rowsBetween(*earlier)).alias(n) for n, (f, c) in before.items()))
+            .join(carried, [*keys, "block"])
+            .select(*(c for c in rows.columns if c != "block"), F.coalesce("next", "_next").alias("next"),
+                    *(both(f, n) for n, (f, _) in before.items())))
+
+
+def _places(turns: DataFrame, branches: DataFrame) -> DataFrame:
+    """Each turn's ``place``: how many turns of its conversation come before it in reply order.
+
+    The turns are cut where a branch starts (cut 2 * turn) and after each turn
+    on which branches hang (cut 2 * turn + 1).  The pieces between the cuts
+    keep their inner order, and each knows the piece that follows it in reply
+    order.  Their lengths are added up along these links; each round doubles
+    the distance that is covered.
     """
-    paths = branches.select("conv_id", F.col("turn").alias("branch"), "parent",
-                            F.array(F.col("reply_to").cast("long")).alias("path")).checkpoint()
-    while not paths.where("parent IS NOT NULL").isEmpty():
-        above = paths.select("conv_id", F.col("branch").alias("parent"), F.col("parent").alias("next"),
-                             F.col("path").alias("before"))
-        paths = (paths.join(above, ["conv_id", "parent"], "left")
-                 .select("conv_id", "branch", F.col("next").alias("parent"),
-                         F.when(F.col("before").isNull(), F.col("path")).otherwise(F.concat("before", "path")).alias("path"))
-                 .checkpoint())
-    return paths.select("conv_id", "branch", "path")
+    hanging = branches.groupBy("conv_id", F.col("reply_to").alias("turn")).agg(F.min("turn").alias("first"))
+    turns = (turns.join(branches.select("conv_id", "turn", (2 * F.col("turn").cast("long")).alias("start")), ["conv_id", "turn"], "left")
+             .join(hanging, ["conv_id", "turn"], "left"))
+    turns = _in_order(turns, ["conv_id"], "turn", at=(F.sum, F.lit(1)), cut=(F.max, F.expr(
+        "if(first IS NOT NULL, 2 * cast(turn as long) + 1, start)")))
+    turns = turns.withColumn("cut", F.coalesce("start", "cut", F.lit(ROOT))).checkpoint()
+
+    # The last turn ends with a cut too, so that every piece has a next cut.
+    cuts = turns.select("conv_id", F.expr(f"""inline(filter(array(
+        if(at = 0, named_struct('cut', {ROOT}, 'at', at, 'into', cast(null as long)), null),
+        if(start IS NOT NULL, named_struct('cut', start, 'at', at, 'into', cast(null as long)), null),
+        if(first IS NOT NULL OR next IS NULL,
+           named_struct('cut', 2 * cast(turn as long) + 1, 'at', at + 1, 'into', 2 * cast(first as long)), null)), c -> c IS NOT NULL))"""))
+    pieces = (_in_order(cuts, ["conv_id"], "cut", "at", "into", branch=(F.max, F.expr("if(cut % 2 = 0, cut, null)")))
+              .where("next IS NOT NULL")
+              .selectExpr("conv_id", "cut", "at", "next.at - at AS length", "next.into AS to", "if(cut % 2 = 0, cut, branch) AS branch"))
+    # After a branch comes the next one on the same turn, or else what follows that turn.
+    exits = _in_order(branches, ["conv_id", "reply_to"], "turn").selectExpr(
+        "conv_id", "2 * cast(turn as long) AS branch", "coalesce(2 * cast(next.turn as long), 2 * cast(reply_to as long) + 1) AS exit")
+    ends = pieces.where("to IS NULL").join(exits, ["conv_id", "branch"], "left").withColumn("to", F.col("exit"))
+    pieces = pieces.where("to IS NOT NULL").unionByName(ends.drop("exit")).checkpoint()
+
+    links = pieces.where("to IS NOT NULL").selectExpr("conv_id", "to AS cut", "cut AS back", "length AS before")
+    ranked = (pieces.select("conv_id", "cut", "at").join(links, ["conv_id", "cut"], "left")
+              .fillna(0, ["before"]).checkpoint())
+    while not ranked.where("back IS NOT NULL").isEmpty():
+        further = ranked.selectExpr("conv_id", "cut AS back", "back AS further", "before AS more")
+        ranked = ranked.where("back IS NULL").unionByName(
+            ranked.where("back IS NOT NULL").join(further, ["conv_id", "back"])
+            .selectExpr("conv_id", "cut", "at", "further AS back", "before + more AS before")).checkpoint()
+    return (turns.join(ranked.selectExpr("conv_id", "cut", "before - at AS moved"), ["conv_id", "cut"])
+            .selectExpr("conv_id", "turn", "at + moved AS place"))
