@@ -37,6 +37,13 @@ def _seeds(texts: DataFrame, key: str) -> DataFrame:
     return placed.select("*", F.explode(F.array(*seeds)).alias("seed"))
 
 
+def _near_seeds(seeds: DataFrame) -> DataFrame:
+    """``seeds`` with only those ``words`` that a passage around the seed can hold; ``off`` is the seed's place in them."""
+    around = WINDOW - SPAN
+    return seeds.withColumn("off", F.least("at", F.lit(around))).withColumn(
+        "words", F.expr(f"slice(words, at - off + 1, off + {WINDOW})"))
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs ``doc_id``, ``item_id`` where a document holds a passage of a benchmark item.
 
@@ -45,21 +52,21 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     confirmed seeds and ``first_word`` is the document position of the first.
     Null or shorter texts match nothing, repeated rows count once per id, and
     other columns are ignored.  The benchmark's seeds are broadcast only while
-    their counted number is small; beyond that both sides are shuffled.
+    their measured size is small; beyond that both sides are shuffled.
     """
-    items = broadcast_if_small(_seeds(benchmark, "item_id").select(
-        "item_id", F.col("words").alias("item"), F.col("at").alias("item_at"), "seed").distinct())
-    hits = _seeds(docs, "doc_id").join(items, "seed")
+    items = broadcast_if_small(_near_seeds(_seeds(benchmark, "item_id")).select(
+        "item_id", F.col("words").alias("item"), F.col("at").alias("item_at"), F.col("off").alias("item_off"), "seed").distinct())
+    hits = _near_seeds(_seeds(docs, "doc_id")).join(items, "seed")
     # A column, not a filter: a filter would become part of the join and slow down every seed.
     checked = hits.select("doc_id", "item_id", "at", F.expr(f"""
         exists(
           sequence(0, {WINDOW - SPAN}),
-          back -> at >= back AND item_at >= back
-            AND at - back + least({WINDOW}, size(item)) <= size(words)
-            AND item_at - back + least({WINDOW}, size(item)) <= size(item)
+          back -> off >= back AND item_off >= back
+            AND off - back + least({WINDOW}, size(item)) <= size(words)
+            AND item_off - back + least({WINDOW}, size(item)) <= size(item)
             AND aggregate(
                   sequence(0, least({WINDOW}, size(item)) - 1), 0,
-                  (same, i) -> same + int(get(words, at - back + i) = get(item, item_at - back + i)))
+                  (same, i) -> same + int(get(words, off - back + i) = get(item, item_off - back + i)))
                 >= ceil({1 - REPLACED} * least({WINDOW}, size(item))))""").alias("same"))
     return (checked.groupBy("doc_id", "item_id")
             .agg(F.count_if("same").alias("seed_hits"), F.min(F.when(F.col("same"), F.col("at"))).alias("first_word"))

@@ -31,8 +31,19 @@ def sample_per_class(rows: DataFrame, label: str, key: str, per_class: int) -> t
     return rows.where(chosen), sizes
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """``rows``, stored and counted; marked for a broadcast join only if they are at most ``max_rows``."""
+def stored_bytes(rows: DataFrame) -> int:
+    """What ``rows`` take in memory: eight bytes a field, and the contents of texts and of arrays of numbers."""
+    sizes = [F.lit(16 + 8 * len(rows.columns))]
+    for name, kind in rows.dtypes:
+        if kind in ("string", "binary"):
+            sizes.append(F.coalesce(F.octet_length(name), F.lit(0)))
+        elif kind.startswith("array"):
+            sizes.append(F.coalesce(16 + 8 * F.size(name), F.lit(0)))
+    return rows.agg(F.sum(sum(sizes[1:], sizes[0]).cast("long"))).first()[0] or 0
+
+
+def broadcast_if_small(rows: DataFrame, max_rows: int = 1_000_000, max_bytes: int = 128 << 20) -> DataFrame:
+    """``rows``, stored and measured; marked for a broadcast join only if they are within both bounds."""
     ensure_checkpointing(rows.sparkSession)
     stored = rows.checkpoint()
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    return F.broadcast(stored) if stored.count() <= max_rows and stored_bytes(stored) <= max_bytes else stored
