@@ -24,8 +24,11 @@ from feedlens.session import checkpoint_dir, ensure_checkpointing, fresh_run_fol
 from feedlens.streaming.incremental import log_stream, read_changelog, write_changelog
 
 DOCUMENTS_SCHEMA = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("text", T.StringType())])
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk; it grows as it is used, since set-aside room would add megabytes to each of many small partitions.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 #: A group with more than this share of all rows is hot; there can be only 1,000 of them.
 HOT_SHARE = 0.001
 
@@ -53,12 +56,14 @@ def repeated_digests(spark: SparkSession, folder: str, progress: str, digest: Ca
     stream = located(log_stream(spark, folder, "documents", DOCUMENTS_SCHEMA, max_files_per_trigger), digest)
     entries = (stream.groupBy("digest").agg(F.count("digest").alias("copies"), F.max("place").alias("keeper"))
                .where("copies > 1"))
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         write_changelog(entries, f"{progress}/repeated", f"{progress}/checkpoint")
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     # Counts only grow and the largest id only rises, so the largest version is the latest.
     return read_changelog(spark, f"{progress}/repeated", entries.schema, ["digest"], {"copies": F.max, "keeper": F.max})
 
