@@ -46,7 +46,8 @@ _GROUPS = ("article main content post entry story body text prose",
 _GROUP_OF = {word: 1 << i for i, words in enumerate(_GROUPS) for word in words.split()}
 _BLOCKS = {"p": 1, "li": 2, "h1": 3, "h2": 3, "h3": 3, "h4": 3, "a": 4, "ul": 5, "ol": 5, "div": 6, "section": 6,
            "td": 7, "#text": 8}
-FEATURES = 2 * len(_GROUPS) + 13
+#: Lengths and numbers of nodes count up to these, so that a node looks alike on pages of any size.
+MOST_CHARS, MOST_NODES = 500, 6
 
 
 class Page:
@@ -54,7 +55,7 @@ class Page:
 
     def __init__(self, html: str):
         self.parent, self.end, self.depth, self.kind, self.groups, self.text, self.block = [], [], [], [], [], [], []
-        stack, names, block, at = [], [], 0, 0
+        stack, names, block, at, latest = [], [], 0, 0, 0
 
         def add(name: str, groups: int, text: str = "") -> None:
             self.parent.append(stack[-1] if stack else -1)
@@ -78,8 +79,10 @@ class Page:
             text = html[at:tag.start() if tag else len(html)]
             if text and not text.isspace():
                 add("#text", 0, unescape(text) if "&" in text else text)
+                latest = len(self.text) - 1
             elif text:
-                self.text[-1] += " " if self.kind[-1] == 8 else ""
+                # White space between inline tags belongs to the text before it.
+                self.text[latest] += " " if latest else ""
             if not tag:
                 break
             at = tag.end()
@@ -135,13 +138,14 @@ class Page:
         stops = np.array([t.count(".") + t.count(",") for t in self.text], float)
         below = lambda values: (total := np.append(0.0, np.cumsum(values)))[end] - total[:-1]
         chars, links = below(length), below(length * linked)
-        up = np.maximum(parent, 0)
+        size = np.log1p(np.minimum(chars, MOST_CHARS))
+        up, count = np.maximum(parent, 0), np.minimum(children, MOST_NODES)
         bits = 1 << np.arange(len(_GROUPS))
         return np.column_stack([
             (own[:, None] & bits) > 0, (np.where(parent >= 0, above[up], 0)[:, None] & bits) > 0,
-            np.log1p(chars), np.log1p(chars / (end - np.arange(n))), links / (chars + 1), below(stops) / (chars + 1),
-            self.depth, kind, kind[up], order, children[up], chars / (chars[up] + 1), np.log1p(chars[up]),
-            np.arange(n) / n, kind[np.minimum(np.arange(n) + 1, n - 1)]]).astype(np.float32)
+            size, np.log1p(np.minimum(chars / (end - np.arange(n)), MOST_CHARS)), links / (chars + 1), below(stops) / (chars + 1),
+            np.minimum(self.depth, MOST_NODES), kind, kind[up], np.minimum(order, MOST_NODES), count[up], size[up],
+            kind[np.minimum(np.arange(n) + 1, n - 1)]]).astype(np.float32)
 
     def main_text(self, probability: np.ndarray) -> str:
         """The text under the most probable consistent choice of nodes.
@@ -200,11 +204,15 @@ def compose_page(draw: np.random.Generator) -> str:
         if kind < 0.75:
             return f"<p>{maybe(0.2, '<b>')}{sentence(mark)}{maybe(0.2, f'<a href=x>{mark}{words(1, 4)}</a>')}{maybe(0.2, '<br>')}{maybe(0.8, '</p>')}"
         if kind < 0.85:
-            return f"<ul>{some(1, 6, lambda: f'<li>{mark}{words(1, 12)}</li>')}</ul>"
+            return f"<ul>{some(1, 12, lambda: f'<li>{mark}{words(1, 12)}</li>')}</ul>"
+        if kind < 0.88:
+            return f"<table>{some(1, 4, lambda: f'<tr>{some(1, 4, lambda: f'<td>{mark}{words(1, 4)}</td>')}</tr>')}</table>"
         return f"<{(t := draw.choice(['h2', 'h3', 'blockquote', 'div', 'pre']))}>{sentence(mark)}</{t}>"
 
     body = some(0, 12, lambda: paragraph() + maybe(0.06, extra()))
-    article = box("article main", 0, heading + body + maybe(0.15, comments()))
+    article = heading + body + maybe(0.15, comments())
+    if draw.random() < 0.8:
+        article = box("article main", 0, article)
     if draw.random() < 0.2:
         article = f"<div>{article}</div>"
     page = (maybe(0.3, notice()) + maybe(0.5, box("header", 2, maybe(0.7, link()) + maybe(0.5, menu()) + maybe(0.3, words(1, 9))))
