@@ -20,6 +20,8 @@ SPAN = 8
 #: Words that a passage must share in line, and the part of them that may be replaced.
 WINDOW = 13
 REPLACED = 0.2
+#: Words from which on an item is sought. A shorter one is in many clean texts by chance.
+SHORTEST = 4
 
 
 def word_hashes(text: Column) -> Column:
@@ -28,13 +30,23 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _seeds(texts: DataFrame, key: str) -> DataFrame:
-    """One row per mask and position: ``key``, ``words``, ``at`` and the ``seed``."""
+def _seeds(texts: DataFrame, key: str, lengths: list[int], whole: bool) -> DataFrame:
+    """One row per position and seed: ``key``, ``words``, ``at`` and the ``seed``.
+
+    A seed is a mask's, or the hash of as many words as one of ``lengths``,
+    those of items too short for a mask.  With ``whole`` a text of such a
+    length has just one seed, over all its words.
+    """
     words = texts.select(key, word_hashes(F.col("text")).alias("words"))
-    starts = F.when(F.size("words") >= SPAN, F.sequence(F.lit(0), F.size("words") - SPAN))
-    placed = words.select("*", F.explode(starts).alias("at"))
+    least = min([SPAN, *lengths])
+    placed = words.select("*", F.explode(F.when(F.size("words") >= least, F.sequence(F.lit(0), F.size("words") - least))).alias("at"))
     seeds = [F.xxhash64(F.lit(i), *(F.get("words", F.col("at") + o) for o in mask)) for i, mask in enumerate(MASKS)]
-    return placed.select("*", F.explode(F.array(*seeds)).alias("seed"))
+    if not lengths:
+        return placed.select("*", F.explode(F.array(*seeds)).alias("seed"))
+    seeds = [F.when(F.col("at") + SPAN <= F.size("words"), seed) for seed in seeds]
+    seeds += [F.when(F.size("words") == n if whole else F.col("at") + n <= F.size("words"),
+                     F.xxhash64(F.lit(-n), *(F.get("words", F.col("at") + o) for o in range(n)))) for n in lengths]
+    return placed.select("*", F.explode(F.array(*seeds)).alias("seed")).where("seed IS NOT NULL")
 
 
 def _near_seeds(seeds: DataFrame) -> DataFrame:
@@ -44,19 +56,23 @@ def _near_seeds(seeds: DataFrame) -> DataFrame:
         "words", F.expr(f"slice(words, at - off + 1, off + {WINDOW})"))
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def contaminated(docs: DataFrame, benchmark: DataFrame, shortest: int = SHORTEST) -> DataFrame:
     """Pairs ``doc_id``, ``item_id`` where a document holds a passage of a benchmark item.
 
-    A passage is 13 words in line of which at most a fifth are replaced; an
-    item of 8 to 12 words must be there whole.  ``seed_hits`` counts the
+    A passage is 13 words in line of which at most a fifth are replaced.  An
+    item of 8 to 12 words must be there whole, and some of its words may be
+    replaced; one of fewer words, but at least ``shortest``, must be there word for word.  ``seed_hits`` counts the
     confirmed seeds and ``first_word`` is the document position of the first.
-    Null or shorter texts match nothing, repeated rows count once per id, and
+    Null texts and shorter items match nothing, repeated rows count once per id, and
     other columns are ignored.  The benchmark's seeds are broadcast only while
     their measured size is small; beyond that both sides are shuffled.
     """
-    items = broadcast_if_small(_near_seeds(_seeds(benchmark, "item_id")).select(
+    size = F.size(word_hashes(F.col("text")))
+    # At most one row for each length below a mask's.
+    lengths = sorted(r[0] for r in benchmark.select(size.alias("n")).where(F.col("n").between(shortest, SPAN - 1)).distinct().collect())
+    items = broadcast_if_small(_near_seeds(_seeds(benchmark, "item_id", lengths, True)).select(
         "item_id", F.col("words").alias("item"), F.col("at").alias("item_at"), F.col("off").alias("item_off"), "seed").distinct())
-    hits = _near_seeds(_seeds(docs, "doc_id")).join(items, "seed")
+    hits = _near_seeds(_seeds(docs, "doc_id", lengths, False)).join(items, "seed")
     # A column, not a filter: a filter would become part of the join and slow down every seed.
     checked = hits.select("doc_id", "item_id", "at", F.expr(f"""
         exists(
@@ -79,6 +95,10 @@ def contamination_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without those that hold a benchmark passage."""
+    """``docs`` without those that hold a benchmark passage.
+
+    Null texts and rows without doc_id stay; rows that repeat a doc_id go
+    together.  An empty benchmark drops nothing.
+    """
     leaked = contaminated(docs, benchmark).select("doc_id").distinct()
     return docs.join(broadcast_if_small(leaked), "doc_id", "left_anti").select(docs.columns)

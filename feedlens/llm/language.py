@@ -83,7 +83,7 @@ class LanguageModel:
                 tried = _proportions(n, both, 8)
                 gained = float(np.log(tried @ both) @ n)
                 if gained - best <= PENALTY * np.log(n.sum() + 1):
-                    break
+                    continue
                 chosen, share, best = [*chosen, int(other)], tried, gained
         return {self.names[i]: float(s) for i, s in zip(chosen, share)}
 
@@ -153,8 +153,15 @@ def language_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """``docs`` without those in no language; a missing ``lang`` is filled with the one found."""
+    """``docs`` without those in no language; a missing ``lang`` is filled with the one found.
+
+    Null texts and texts without any letter go.  If no document has a ``lang``
+    to learn from, all others stay as they are.  Repeated rows stay repeated,
+    and an empty table stays empty.
+    """
     model = learn_languages(docs)
+    if not model.names:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("_language", language_of(model, F.col("text"), docs.sparkSession).getField("lang"))
     return (found.where(F.col("_language") != UNDETERMINED)
             .withColumn("lang", F.coalesce("lang", "_language")).select(docs.columns))

@@ -1,8 +1,8 @@
 """Personal data in texts, from fixed patterns and from weakly supervised labelling.
 
 Four strict patterns find e-mail addresses, IP addresses, card numbers and
-phone numbers.  Looser candidates (long tokens that mix letters and digits,
-and grouped numbers) are judged by labelers that vote for, against or not at
+phone numbers.  Looser candidates (tokens that mix letters and digits, if they
+are long or follow a cue word, and grouped numbers) are judged by labelers that vote for, against or not at
 all: their form, a gazetteer of cue words before them, the punctuation around
 them and a checksum.  Expectation-maximisation estimates from all votes how
 reliable each labeler is, and a logistic regression trained on the resulting
@@ -42,10 +42,13 @@ LOOSE = (r"(?<![A-Za-z0-9_-])(?:(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-
 CUES = ("phone tel telephone telefon teléfono téléphone mobile mobil fax call token key secret password passwort "
         "contraseña card karte tarjeta carte account konto cuenta compte iban ssn passport login").split()
 OTHER_CUES = "isbn issn doi version page seite página year jahr año total order build release pi".split()
+#: A word of ``CUES`` and the token after it: letters and digits mixed, 4 or more after a colon or an equals sign, else 6 or more.
+CUED = (rf"(?<![\p{{L}}\p{{N}}])(?i:{'|'.join(CUES)})(?:\x20?[:=]\x20?[\x22\x27]?(?=[A-Za-z0-9_-]{{4}})|\x20(?=[A-Za-z0-9_-]{{6}}))"
+        r"(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]++")
 
 #: Labelers: a vote of 1 for personal data, -1 against, 0 for none.  ``s.found`` is the span, ``s.left`` what precedes it.
 VOTES = {
-    "form": r"""case when s.found rlike r'^([0-9a-f]{32,}|[0-9]{3}[ .-][0-9]{2}[ .-][0-9]{4}|[0-9]{3}[ .)-]+[0-9]{3}[ .-][0-9]{4})$' then 1
+    "form": r"""case when s.found rlike r'^([0-9a-f]{32,}|(?=.*[0-9].*[0-9].*[0-9])[A-Z][A-Z0-9]{5,14}|[0-9]{3}[ .-][0-9]{2}[ .-][0-9]{4}|[0-9]{3}[ .)-]+[0-9]{3}[ .-][0-9]{4})$' then 1
                      when s.found rlike r'^([0-9]{1,3}(\.[0-9]{3})+|(19|20)[0-9]{2}[ .-][0-9]{1,2}[ .-][0-9]{1,2}.*|([0-9])\4*)$' then -1
                      else 0 end""",
     "gazetteer": rf"""case when lower(s.left) rlike r'(^|[^\p{{L}}])({'|'.join(CUES)})[^\p{{L}}]*$' then 1
@@ -88,14 +91,19 @@ def _with_spans(docs: DataFrame) -> DataFrame:
     text = "coalesce(text, '')"
     kinds = [k for k, _, _ in STRICT]
     found = docs.select("*", F.struct(*(_spans(text, p).alias(k) for k, p, _ in STRICT),
-                                      _spans(text, LOOSE).alias("loose")).alias("_found"))
+                                      _spans(text, LOOSE).alias("loose"), _spans(text, CUED).alias("cued")).alias("_found"))
+    token = "regexp_extract(s.found, '[A-Za-z0-9_-]+$', 0)"
     valid = found.select(*docs.columns, F.struct(
-        *(F.expr(f"filter(_found.{k}, s -> {check})").alias(k) for k, _, check in STRICT),
-        F.col("_found.loose")).alias("_found"))
-    apart = " and ".join(f"not exists(_found.{k}, b -> b.start < s.end and s.start < b.end)" for k in kinds)
+        *(F.expr(f"filter(_found.{k}, s -> {check})").alias(k) for k, _, check in STRICT), F.col("_found.loose"),
+        # The cue word is not part of the span; it belongs to what precedes it.
+        F.expr(f"""transform(_found.cued, s -> named_struct(
+            'start', s.end - length({token}), 'end', s.end, 'found', {token},
+            'left', right(concat(s.left, left(s.found, length(s.found) - length({token}))), 24)))""").alias("cued")).alias("_found"))
+    apart = lambda spans, kinds: (f"filter(_found.{spans}, s -> " + " and ".join(
+        f"not exists(_found.{k}, b -> b.start < s.end and s.start < b.end)" for k in kinds) + ")")
     return valid.select(*docs.columns, F.struct(
         *(F.col(f"_found.{k}") for k in kinds),
-        F.expr(f"filter(_found.loose, s -> {apart})").alias("loose")).alias("_pii"))
+        F.expr(f"concat({apart('loose', kinds)}, {apart('cued', [*kinds, 'loose'])})").alias("loose")).alias("_pii"))
 
 
 @dataclass(frozen=True)
@@ -195,7 +203,10 @@ def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
-    """``docs`` with every found span replaced by its kind in angle brackets, and ``n_chars`` brought up to date."""
+    """``docs`` with every found span replaced by its kind in angle brackets, and ``n_chars`` brought up to date.
+
+    A null text stays null, repeated rows stay repeated, and an empty table stays empty.
+    """
     masked = F.expr("""
         aggregate(
           _pii.spans, named_struct('at', 0, 'parts', cast(array() as array<string>)),

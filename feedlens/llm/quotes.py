@@ -22,13 +22,23 @@ RUN = 5
 
 
 def quoted_lines(text: Column) -> Column:
-    """The text's lines, each with its quotation ``level`` (0: the author's own) and its ``words`` without marks."""
+    """The text's lines: ``raw``, quotation ``level`` (0: the author's own) and ``words`` without marks."""
     marks = r"^\s*(?:>\s?)+"
     return F.transform(F.split(F.coalesce(text, F.lit("")), r"\r?\n"), lambda line: F.struct(
-        F.length(F.regexp_replace(F.regexp_extract(line, marks, 0), "[^>]", "")).alias("level"),
+        line.alias("raw"), F.length(F.regexp_replace(F.regexp_extract(line, marks, 0), "[^>]", "")).alias("level"),
         F.regexp_replace(line, marks, "").alias("words")))
 
 
+#: The quoted lines before each own line, and those after the last one.
+_PARTS = """transform(
+    array(concat(array(-1), filter(transform(lines, (l, i) -> if(l.level = 0, i, null)), i -> i IS NOT NULL), array(size(lines)))),
+    ends -> transform(sequence(1, size(ends) - 1), k -> slice(lines, ends[k - 1] + 2, ends[k] - ends[k - 1] - 1)))[0]"""
+#: The text without the lines that are ``gone``. A quoted line without words goes with any other of its part.
+_REST = """trim(BOTH '\n' FROM array_join(flatten(transform(parts, (part, k) -> concat(
+    transform(filter(part, l -> NOT coalesce(exists(gone, g -> g.part = k AND (g.level = l.level OR trim(l.words) = '')), false)), l -> l.raw),
+    if(k < size(own), array(own[k].raw), array())))), '\n'))"""
+
+
 def _normal(text: str) -> str:
     return rf"trim(regexp_replace(lower({text}), r'[^\p{{L}}\p{{N}}]+', ' '))"
 
@@ -62,38 +72,41 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     """Every message without its quotes, with what it answers and its place in the conversation.
 
     ``messages`` has ``conv_id``, ``turn``, ``role`` and ``text``.  Returns
-    ``conv_id``, ``turn``, ``role``, the ``text`` without quoted lines,
-    ``reply_to`` and ``place``.  ``reply_to`` is the latest earlier turn that
+    ``conv_id``, ``turn``, ``role``, the ``text`` without the quotes that were
+    linked, ``reply_to`` and ``place``.  ``reply_to`` is the latest earlier turn that
     first said a passage of the outermost level that can be linked; without
     one it is null, and the message goes on where the conversation was.
     ``place`` counts the turns that come before in reply order: an answer to
     an earlier message comes right below it, with all that follows it.
 
-    A null text is empty.  Rows without conv_id or turn keep their text and
+    Lines with ``>`` that quote nothing said before stay as they are.  A null
+    text is empty.  Rows without conv_id or turn keep their text and
     have no links and a null place.  Rows that repeat a turn share its links.
     Other columns are ignored.
     """
     ensure_checkpointing(messages.sparkSession)
-    rows = messages.select("conv_id", "turn", "role", quoted_lines(F.col("text")).alias("lines"))
+    rows = messages.select("conv_id", "turn", "role", quoted_lines(F.col("text")).alias("lines")).withColumn("parts", F.expr(_PARTS))
     known = rows.where("conv_id IS NOT NULL AND turn IS NOT NULL")
     levels = F.expr("array_except(array_distinct(transform(lines, l -> l.level)), array(0))")
-    quotes = (known.select("conv_id", "turn", "lines", F.explode(levels).alias("level"))
+    quotes = (known.select("conv_id", "turn", F.posexplode("parts").alias("part", "lines"))
+              .select("conv_id", "turn", "part", "lines", F.explode(levels).alias("level"))
               .withColumn("run", F.expr(f"greatest(1, least({RUN}, size({_words('level')})))")))
-    quoted = quotes.select("conv_id", "turn", "level", F.explode(_passages("level", "array(run)")).alias("passage"))
+    quoted = quotes.select("conv_id", "turn", "part", "level", F.explode(_passages("level", "array(run)")).alias("passage"))
     # Only conversations with quotes are searched, for runs as long as those of their quotes.
     sought = quotes.groupBy("conv_id").agg(F.collect_set("run").alias("runs"))
     first_said = (known.join(sought, "conv_id").select("conv_id", "turn", F.explode(_passages("0", "runs")).alias("passage"))
                   .groupBy("conv_id", "passage").agg(F.min("turn").alias("said")))
     replies = (quoted.join(first_said, ["conv_id", "passage"]).where("said < turn")
-               .groupBy("conv_id", "turn").agg(F.min(F.struct("level", (-F.col("said")).alias("back"))).alias("best"))
-               .select("conv_id", "turn", (-F.col("best.back")).alias("reply_to")).checkpoint())
+               .groupBy("conv_id", "turn").agg(F.min(F.struct("level", (-F.col("said")).alias("back"))).alias("best"),
+                                               F.collect_set(F.struct("part", "level")).alias("gone"))
+               .select("conv_id", "turn", (-F.col("best.back")).alias("reply_to"), "gone").checkpoint())
 
     # A message that answers anything but the turn before it starts a branch; others stay on the branch they follow.
-    places = _places(known.select("conv_id", "turn").distinct(), replies.where("reply_to <> turn - 1"))
+    places = _places(known.select("conv_id", "turn").distinct(), replies.where("reply_to <> turn - 1").drop("gone"))
     placed = places.join(replies, ["conv_id", "turn"], "left")
-    own = F.expr("trim(BOTH '\n' FROM array_join(transform(filter(lines, l -> l.level = 0), l -> l.words), '\n'))")
-    return (rows.select("conv_id", "turn", "role", own.alias("text")).join(placed, ["conv_id", "turn"], "left")
-            .select("conv_id", "turn", "role", "text", "reply_to", "place"))
+    return (rows.select("conv_id", "turn", "role", "parts", F.expr("filter(lines, l -> l.level = 0)").alias("own"))
+            .join(placed, ["conv_id", "turn"], "left")
+            .select("conv_id", "turn", "role", F.expr(_REST).alias("text"), "reply_to", "place"))
 
 
 def _in_order(rows: DataFrame, keys: list[str], order: str, /, *following: str, **before: tuple) -> DataFrame:
