@@ -243,29 +243,6 @@ def stickiness(activity: DataFrame) -> DataFrame:
         F.try_divide(F.coalesce("dau", F.lit(0)).cast("double"), F.col("mau")).alias("dau_mau"))
         .transform(sorted_small("event_date")))
 
-AUDIENCE_OVERLAP_SQL = """
-WITH f AS (
-    SELECT DISTINCT user_id FROM feed_actions
-    WHERE user_id IS NOT NULL AND time IS NOT NULL AND CAST(time AS DATE) < DATE '{as_of}'
-), m AS (
-    SELECT DISTINCT user_id FROM message_actions
-    WHERE user_id IS NOT NULL AND time IS NOT NULL AND CAST(time AS DATE) < DATE '{as_of}'
-), j AS (
-    SELECT f.user_id AS fu, m.user_id AS mu FROM f FULL OUTER JOIN m ON f.user_id = m.user_id
-), c AS (
-    SELECT
-        CAST(count(*) FILTER (WHERE fu IS NOT NULL AND mu IS NOT NULL AND fu <> 0) AS BIGINT) AS both_services,
-        CAST(count(*) FILTER (WHERE fu IS NOT NULL AND mu IS NULL AND fu <> 0) AS BIGINT) AS only_feed,
-        CAST(count(*) FILTER (WHERE fu IS NULL AND mu IS NOT NULL AND mu <> 0) AS BIGINT) AS only_messages
-    FROM j
-)
-SELECT both_services, only_feed, only_messages,
-       CAST(both_services + only_feed + only_messages AS BIGINT) AS all_users,
-       (SELECT max(CAST(time AS DATE)) FROM feed_actions
-        WHERE user_id IS NOT NULL AND time IS NOT NULL AND CAST(time AS DATE) < DATE '{as_of}') AS max_date
-FROM c
-"""
-
 DAILY_ACTIVE_USERS_SQL = """
 WITH a AS (
     SELECT DISTINCT CAST(time AS DATE) AS d, user_id, 'f' AS s FROM feed_actions

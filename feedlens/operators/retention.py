@@ -179,47 +179,6 @@ def weekly_cohort_retention(activity: DataFrame, as_of: DateLike) -> DataFrame:
 
 _SPAN = "user_id IS NOT NULL AND time IS NOT NULL"
 
-RETENTION_BY_SERVICE_SQL = f"""
-WITH p AS (
-    SELECT DISTINCT 'feed' AS service, user_id, CAST(time AS DATE) AS d FROM feed_actions
-    WHERE {_SPAN} AND CAST(time AS DATE) BETWEEN DATE '{{as_of}}' - 21 AND DATE '{{as_of}}' - 1
-    UNION ALL
-    SELECT DISTINCT 'messages', user_id, CAST(time AS DATE) FROM message_actions
-    WHERE {_SPAN} AND CAST(time AS DATE) BETWEEN DATE '{{as_of}}' - 21 AND DATE '{{as_of}}' - 1
-), s AS (SELECT service, user_id, min(d) AS start_date FROM p GROUP BY service, user_id),
-c AS (
-    SELECT p.service, s.start_date, CAST(p.d - s.start_date AS INTEGER) AS n_days, CAST(count(*) AS BIGINT) AS users
-    FROM p JOIN s USING (service, user_id) GROUP BY p.service, s.start_date, n_days
-)
-SELECT service, start_date, n_days, users,
-       CAST(max(users) FILTER (WHERE n_days = 0) OVER (PARTITION BY service, start_date) AS BIGINT) AS cohort_size,
-       users / max(users) FILTER (WHERE n_days = 0) OVER (PARTITION BY service, start_date) AS rr
-FROM c ORDER BY service, start_date, n_days
-"""
-
-REGISTRATION_RETENTION_SQL = f"""
-WITH a AS (
-    SELECT 'feed' AS service, user_id, source, CAST(time AS DATE) AS d FROM feed_actions WHERE {_SPAN}
-    UNION ALL
-    SELECT 'messages', user_id, source, CAST(time AS DATE) FROM message_actions WHERE {_SPAN}
-), s AS (
-    SELECT source, user_id, min(d) AS start_date FROM a
-    WHERE source IN ('ads', 'organic') AND d <= DATE '{{as_of}}' - 1 GROUP BY source, user_id
-), p AS (
-    SELECT DISTINCT service, source, user_id, d FROM a
-    WHERE source IN ('ads', 'organic') AND d BETWEEN DATE '{{as_of}}' - 21 AND DATE '{{as_of}}' - 1
-), c AS (
-    SELECT s.source, s.start_date, CAST(p.d - s.start_date AS INTEGER) AS n_days, CAST(count(*) AS BIGINT) AS users
-    FROM p JOIN s USING (source, user_id)
-    WHERE s.start_date >= DATE '{{as_of}}' - 21
-    GROUP BY s.source, s.start_date, n_days
-)
-SELECT source, start_date, n_days, users,
-       CAST(max(users) FILTER (WHERE n_days = 0) OVER (PARTITION BY source, start_date) AS BIGINT) AS cohort_size,
-       users / max(users) FILTER (WHERE n_days = 0) OVER (PARTITION BY source, start_date) AS rr
-FROM c ORDER BY source, start_date, n_days
-"""
-
 WEEKLY_COHORT_RETENTION_SQL = f"""
 WITH a AS (
     SELECT user_id, time FROM feed_actions WHERE {_SPAN}

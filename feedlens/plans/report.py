@@ -23,7 +23,7 @@ from feedlens.functions.dates import DateLike, as_date, date_lit
 from feedlens.functions.topk import sorted_small
 from feedlens.operators import audience, demographics, growth, retention
 from feedlens.plans.jobs import input_activity, report_date
-from feedlens.plans.runs import report_run_status
+from feedlens.plans.runs import FIRST_REPORT, LAST_REPORT, report_run_status
 from feedlens.session import report_database
 from feedlens.sources.logs import read_report_runs
 from feedlens.sources.tables import new_load_folder, point_dates
@@ -141,8 +141,12 @@ def daily_report(spark: SparkSession, data_dir: str, as_of: DateLike,
     return stored_row_counts(spark, database, as_of)
 
 
-def backfill(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Re-run the report for every date without a successful attempt in the run log.
+def backfill(spark: SparkSession, data_dir: str, database: str | None = None,
+             first: str | None = None, last: str | None = None) -> DataFrame:
+    """Re-run the report for every date from ``first`` to ``last`` without a successful attempt.
+
+    Without these two, the run log's own span counts; dates that it lacks at
+    either end would then be missed.
 
     Only those dates' tables are replaced.  The demographic cube covers all
     dates, so it is computed once.  Returns (as_of, report_table,
@@ -150,7 +154,7 @@ def backfill(spark: SparkSession, data_dir: str, database: str | None = None) ->
     of dates is a calendar, so collecting it is bounded.
     """
     database = database or report_database(spark)
-    status = report_run_status(read_report_runs(spark, data_dir))
+    status = report_run_status(read_report_runs(spark, data_dir), first, last)
     dates = [r.as_of for r in status.where("needs_run").select("as_of").collect()]
     activity = input_activity(spark, data_dir)
     results, cube = [], None
@@ -179,4 +183,4 @@ def report_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return backfill(spark, data_dir)
+    return backfill(spark, data_dir, first=FIRST_REPORT, last=LAST_REPORT)

@@ -7,7 +7,9 @@ another type, instead of silently producing nulls downstream.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,15 +98,61 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
-def read_log(spark: SparkSession, data_dir: str, table: str, schema: T.StructType) -> DataFrame:
-    """Read one stored table with its fixed schema, failing on a missing or retyped column.
+#: What a column holds, per type, where its file lacks it. Statistics let the search skip files that have the column.
+_ABSENT = {
+    T.LongType(): "-9223372036854775808L",
+    T.IntegerType(): "-2147483648",
+    T.StringType(): "'\u0001absent'",
+    T.DateType(): "DATE'0001-01-01'",
+    T.TimestampNTZType(): "TIMESTAMP_NTZ'0001-01-01 00:00:00'",
+}
+
+#: Per stored table, the files found in order: the time of the latest and a hash over all of them.
+_checked: dict[str, tuple[int, int]] = {}
+
+
+def _files_without_column(reader: DataFrameReader, path: str, schema: T.StructType) -> DataFrame:
+    """Files in which some column of ``schema`` is absent (or holds the value that stands for absence)."""
+    marked = T.StructType([T.StructField(f.name, f.dataType, True, {
+        key: _ABSENT[f.dataType] for key in ("CURRENT_DEFAULT", "EXISTS_DEFAULT")}) for f in schema.fields])
+    absent = " OR ".join(f"`{f.name}` = {_ABSENT[f.dataType]}" for f in schema.fields)
+    return reader.schema(marked).parquet(path).where(absent).select("_metadata.file_path").distinct()
 
-    Every read inspects the stored schemas anew, those of all files, so files
-    that changed since the last read are noticed and types that differ between
-    files fail.
+
+def check_files(spark: SparkSession, path: str, schema: T.StructType, table: str) -> None:
+    """Fail unless every file at ``path`` stores all columns of ``schema`` with their types.
+
+    Files that passed are remembered by name, size and time of change for as
+    long as the process lives; later calls inspect only files changed since.
+    Both inspections run as distributed jobs.
     """
-    stored = spark.read.option("mergeSchema", "true").parquet(table_path(data_dir, table))
-    return conform(stored, schema, table)
+    changed = F.unix_seconds("modificationTime")
+    until, known = _checked.get(path, (0, None))
+    stamp = F.xxhash64("path", "modificationTime", "length")
+    latest, before, everything, count = (
+        spark.read.format("binaryFile").load(path)
+        .agg(F.max(changed), F.bit_xor(F.when(changed <= until, stamp)), F.bit_xor(stamp), F.count("path")).first())
+    if known is not None and everything == known:
+        return
+
+    def reader() -> DataFrameReader:
+        if known is None or before != known:
+            return spark.read
+        since = dt.datetime.fromtimestamp(until, dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.999999")
+        return spark.read.option("modifiedAfter", since).option("timeZone", "UTC")
+
+    conform(reader().option("mergeSchema", "true").parquet(path), schema, table)
+    if count > 1:
+        for row in _files_without_column(reader(), path, schema).toLocalIterator():
+            conform(spark.read.parquet(row.file_path), schema, f"{table}, {row.file_path}")
+    _checked[path] = (latest or 0, everything)
+
+
+def read_log(spark: SparkSession, data_dir: str, table: str, schema: T.StructType) -> DataFrame:
+    """Read one stored table with its fixed schema, failing if any of its files lacks or retypes a column."""
+    path = table_path(data_dir, table)
+    check_files(spark, path, schema, table)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:

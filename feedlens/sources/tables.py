@@ -10,6 +10,8 @@ applications need a lasting one, such as a Hive metastore.
 from __future__ import annotations
 
 import datetime as dt
+import os
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -18,10 +20,18 @@ from pyspark.sql import types as T
 from feedlens.session import fresh_run_folder
 
 
+def require_shared(location: str, master: str) -> None:
+    """Refuse Spark's default warehouse, a folder on the driver's machine, when executors run elsewhere."""
+    default = f"file:{os.getcwd()}/spark-warehouse"
+    if not re.fullmatch(r"local(\[.*\])?", master) and re.sub("^file:/+", "file:/", location).startswith(default):
+        raise RuntimeError(f"{location} lies on one machine; set spark.sql.warehouse.dir to storage that the whole cluster shares")
+
+
 def new_load_folder(spark: SparkSession, table: str) -> str:
     """A new folder for one load of ``table``, beside the other tables of its database."""
     database, _, name = table.rpartition(".")
     location = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    require_shared(location, spark.sparkContext.master)
     return fresh_run_folder(f"{location.rstrip('/')}/{name}", "load")
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from feedlens.sources.activity import FEED, MESSAGES, _stack_columns, _placeable
 from feedlens.sources.logs import (
-    FEED_SCHEMA, FEED_TABLE, MESSAGE_SCHEMA, MESSAGE_TABLE, conform, table_path)
+    FEED_SCHEMA, FEED_TABLE, MESSAGE_SCHEMA, MESSAGE_TABLE, check_files, table_path)
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -42,7 +42,7 @@ def log_stream(spark: SparkSession, data_dir: str, table: str, schema: T.StructT
                max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream of one log with its fixed schema, checked against the stored files first."""
     path = table_path(data_dir, table)
-    conform(spark.read.parquet(path), schema, table)
+    check_files(spark, path, schema, table)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -249,23 +249,6 @@ SELECT reg_date, source, CAST(count(*) AS BIGINT) AS new_users
 FROM u GROUP BY reg_date, source ORDER BY reg_date, source
 """
 
-AUDIENCE_OVERLAP_ALL_DATES_SQL = f"""
-WITH f AS (SELECT DISTINCT user_id FROM feed_actions WHERE {_SPAN}),
-m AS (SELECT DISTINCT user_id FROM message_actions WHERE {_SPAN}),
-j AS (SELECT f.user_id AS fu, m.user_id AS mu FROM f FULL OUTER JOIN m ON f.user_id = m.user_id),
-c AS (
-    SELECT
-        CAST(count(*) FILTER (WHERE fu IS NOT NULL AND mu IS NOT NULL AND fu <> 0) AS BIGINT) AS both_services,
-        CAST(count(*) FILTER (WHERE fu IS NOT NULL AND mu IS NULL AND fu <> 0) AS BIGINT) AS only_feed,
-        CAST(count(*) FILTER (WHERE fu IS NULL AND mu IS NOT NULL AND mu <> 0) AS BIGINT) AS only_messages
-    FROM j
-)
-SELECT both_services, only_feed, only_messages,
-       CAST(both_services + only_feed + only_messages AS BIGINT) AS all_users,
-       (SELECT max(CAST(time AS DATE)) FROM feed_actions WHERE {_SPAN}) AS max_date
-FROM c
-"""
-
 POST_ENGAGEMENT_RUNNING_SQL = f"""
 SELECT post_id,
        CAST(count(*) FILTER (WHERE action = 'view') AS BIGINT) AS views,

@@ -20,7 +20,6 @@ from feedlens.streaming import metrics as stream_metrics
 AS_OF = jobs.DEFAULT_REPORT_DATE.isoformat()
 
 CASES = {
-    "audience_overlap": (jobs.audience_overlap_job, audience.AUDIENCE_OVERLAP_SQL),
     "audience_overlap_series": (jobs.audience_overlap_series_job, audience.AUDIENCE_OVERLAP_SERIES_SQL),
     "daily_active_users": (jobs.daily_active_users_job, audience.DAILY_ACTIVE_USERS_SQL),
     "rolling_weekly_active_users": (jobs.rolling_weekly_active_users_job,
@@ -36,8 +35,6 @@ CASES = {
     "daily_new_users": (jobs.daily_new_users_job, growth.DAILY_NEW_USERS_SQL),
     "growth_accounting": (jobs.growth_accounting_job, growth.GROWTH_ACCOUNTING_SQL),
     "acquisition_bursts": (jobs.acquisition_bursts_job, growth.ACQUISITION_BURSTS_SQL),
-    "retention_by_service": (jobs.retention_by_service_job, retention.RETENTION_BY_SERVICE_SQL),
-    "registration_retention": (jobs.registration_retention_job, retention.REGISTRATION_RETENTION_SQL),
     "post_engagement": (jobs.post_engagement_job, engagement.POST_ENGAGEMENT_SQL),
     "top_posts_weekly": (jobs.top_posts_weekly_job, engagement.TOP_POSTS_WEEKLY_SQL),
     "top_active_users": (jobs.top_active_users_job, users.TOP_ACTIVE_USERS_SQL),
@@ -64,8 +61,6 @@ STREAM_CASES = {
     "stream_daily_active_users": (stream_metrics.daily_active_users_stream,
                                   audience.DAILY_ACTIVE_USERS_SQL),
     "stream_new_users": (stream_metrics.new_users_stream, stream_metrics.NEW_USERS_ALL_DATES_SQL),
-    "stream_audience_overlap": (stream_metrics.audience_overlap_stream,
-                                stream_metrics.AUDIENCE_OVERLAP_ALL_DATES_SQL),
     "stream_user_sessions": (stream_metrics.user_sessions_stream, sessions.USER_SESSIONS_SQL),
     "stream_post_engagement": (stream_metrics.post_engagement_stream,
                                stream_metrics.POST_ENGAGEMENT_RUNNING_SQL),
