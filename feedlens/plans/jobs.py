@@ -9,19 +9,23 @@ report date comes from the session setting ``feedlens.report.asOf``
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.functions.dates import as_date
 from feedlens.operators import (
-    approx, audience, demographics, engagement, growth, messaging, quality, retention,
-    sessions, users)
+    approx, audience, bounds, cores, demographics, engagement, growth, likes, messaging, paths, periods, quality,
+    replies, retention, sessions, survival, trend, users)
 from feedlens.sources.activity import (
     activity_days, activity_rejects, dedup_activity, duplicate_events, load_activity, read_activity, store_activity)
 from feedlens.sources.logs import read_feed, read_messages, read_posts, read_report_runs, read_users
 
 AS_OF_CONF = "feedlens.report.asOf"
 ACTIVITY_TABLE_CONF = "feedlens.activity.table"
+AUDIENCE_TABLE_CONF = "feedlens.audience.table"
+# First date of the logs, from which periods and sign-ups are counted.
+FIRST_DATE = dt.date(2025, 3, 3)
 # Report date used when the session names none.
 DEFAULT_REPORT_DATE = dt.date(2025, 4, 24)
 
@@ -110,8 +114,25 @@ def stickiness_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.stickiness(input_activity(spark, data_dir))
 
 
+def audience_by_period_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct users and posts of every period up to the day before ``as_of``.
+
+    The dates' summaries are loaded into the table that ``feedlens.audience.table``
+    names, otherwise into a new one, and only that table answers the periods.
+    """
+    table = spark.conf.get(AUDIENCE_TABLE_CONF, None) or f"daily_audience_{uuid.uuid4().hex[:12]}"
+    last = report_date(spark) - dt.timedelta(days=1)
+    periods.store_summaries(input_activity(spark, data_dir), table)
+    return periods.audience_by_period(spark, table, FIRST_DATE, last)
+
+
 # Demographics
 
+def demographic_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actions and users per complete week and profile category, by the profile valid at the time."""
+    return trend.demographic_trend(input_activity(spark, data_dir), report_date(spark))
+
+
 def demographic_cube_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct users per profile cell, user 0 included; null os, country or city is a value of its own."""
     return demographics.demographic_cube(input_activity(spark, data_dir))
@@ -234,6 +255,11 @@ def retention_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.retention_curve(both, as_of)
 
 
+def retention_bounds_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The retention curve per channel with 95% error bounds."""
+    return bounds.retention_bounds(input_activity(spark, data_dir), report_date(spark))
+
+
 def registration_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention where the cohort is the user's first day of all history in the channel."""
     return retention.registration_retention(input_activity(spark, data_dir), report_date(spark))
@@ -320,8 +346,35 @@ def contact_suggestions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return messaging.contact_suggestions(input_activity(spark, data_dir))
 
 
+def message_core_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contacts and core number of every id in the messenger."""
+    return cores.message_core(input_activity(spark, data_dir))
+
+
+def reply_times_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per complete week: messages, those answered, and how long the answers took."""
+    return replies.reply_times(input_activity(spark, data_dir), report_date(spark))
+
+
+# Behaviour
+
+def common_paths_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sequences of views, likes and messages that at least one session in a thousand contains."""
+    return paths.common_paths(input_activity(spark, data_dir))
+
+
+def shared_like_accounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of accounts that share at least half of the posts they like."""
+    return likes.shared_like_accounts(input_activity(spark, data_dir))
+
+
 # Sign-ups, posts and profiles
 
+def signup_survival_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long sign-ups stay per channel, those still active counted as such, and whether the channels differ."""
+    return survival.signup_survival(read_users(spark, data_dir), input_activity(spark, data_dir), FIRST_DATE, report_date(spark))
+
+
 def signup_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sign-ups per week and channel that were active, liked, messaged and returned in seven days."""
     return growth.signup_funnel(read_users(spark, data_dir), input_activity(spark, data_dir), report_date(spark))

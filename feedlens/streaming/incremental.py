@@ -103,12 +103,17 @@ def append_distinct(stream: DataFrame, sink: str, checkpoint: str) -> None:
     run_until_caught_up(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch))
 
 
-def write_changelog(aggregate: DataFrame, sink: str, checkpoint: str) -> None:
-    """Maintain a streaming aggregate and append each batch's changed groups to ``sink``."""
+def write_changelog(changes: DataFrame, sink: str, checkpoint: str, output_mode: str = "update",
+                    combine: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> None:
+    """Append each batch's changed groups of a streaming aggregate to ``sink``.
+
+    For a stream without an aggregate, ``output_mode`` is ``append`` and
+    ``combine`` may reduce the rows of each batch before they are written.
+    """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(f"{sink}/epoch={batch_id}")
+        combine(batch).write.mode("append").parquet(f"{sink}/epoch={batch_id}")
 
-    run_until_caught_up(aggregate.writeStream.outputMode("update")
+    run_until_caught_up(changes.writeStream.outputMode(output_mode)
                         .option("checkpointLocation", checkpoint).foreachBatch(write_batch))
 
 

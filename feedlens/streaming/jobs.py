@@ -58,3 +58,8 @@ def stream_post_engagement_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_activity_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly events of both services, with outages and surges flagged."""
     return _run(spark, data_dir, "activity_monitor", metrics.activity_monitor_stream)
+
+
+def stream_first_message_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New users who sent their first message within seven days of signing up."""
+    return _run(spark, data_dir, "first_message", metrics.first_message_stream)

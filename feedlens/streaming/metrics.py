@@ -21,8 +21,9 @@ from feedlens.functions.dates import week_start
 from feedlens.functions.topk import sorted_small
 from feedlens.operators.sessions import SESSION_GAP_MINUTES, micros_since_epoch, sessions_from_buckets
 from feedlens.sources.activity import ACTIVITY_COLUMNS, FEED, MESSAGES
+from feedlens.sources.logs import MESSAGE_SCHEMA, MESSAGE_TABLE, USERS_SCHEMA, USERS_TABLE
 from feedlens.streaming.incremental import (
-    activity_stream, append_distinct, append_to_table, read_changelog, read_table_or_empty, write_changelog)
+    activity_stream, append_distinct, append_to_table, log_stream, read_changelog, read_table_or_empty, write_changelog)
 
 
 def _is_feed():
@@ -229,6 +230,35 @@ def hourly_alerts(hours: DataFrame, days: int = 7, minimum: int = 20) -> DataFra
             .transform(sorted_small("service", "hour_start")))
 
 
+FIRST_MESSAGE_STATE = T.StructType([*USERS_SCHEMA.fields, T.StructField("first_message_at", T.TimestampNTZType())])
+
+
+def first_message_stream(spark: SparkSession, data_dir: str, sink: str, checkpoint: str, permitted_delay: str = "400 days",
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Sign-ups whose user sent a message within seven days, with the first such message.
+
+    Both tables are streams that wait for each other: a sign-up for its
+    messages and a message for its sign-up.  A row that arrives more than
+    ``permitted_delay`` after the latest time seen so far may be dropped; in
+    return, what is older than that need not be kept.
+    """
+    def with_clock(table: str, schema: T.StructType, column: str, clock: str) -> DataFrame:
+        # Watermarks need an absolute time.
+        return (log_stream(spark, data_dir, table, schema, max_files_per_trigger)
+                .where(F.col("user_id").isNotNull() & F.col(column).isNotNull())
+                .withColumn(clock, F.timestamp_micros(micros_since_epoch(column))).withWatermark(clock, permitted_delay))
+
+    signed = with_clock(USERS_TABLE, USERS_SCHEMA, "registered_at", "signed")
+    sent = with_clock(MESSAGE_TABLE, MESSAGE_SCHEMA, "time", "sent").select(
+        F.col("user_id").alias("sender"), F.col("time").alias("first_message_at"), "sent")
+    answered = signed.join(sent, F.expr("user_id = sender AND sent >= signed AND sent <= signed + INTERVAL 168 HOURS"))
+    keys = USERS_SCHEMA.fieldNames()
+    first = lambda rows: rows.groupBy(*keys).agg(F.min("first_message_at").alias("first_message_at"))
+    write_changelog(answered.select(*keys, "first_message_at"), sink, checkpoint, "append", first)
+    found = read_changelog(spark, sink, FIRST_MESSAGE_STATE, keys, {"first_message_at": F.min})
+    return found.withColumn("seconds_to_message", F.timestamp_diff("SECOND", "registered_at", "first_message_at"))
+
+
 _SPAN = "user_id IS NOT NULL AND time IS NOT NULL"
 
 WEEKLY_ACTIONS_ALL_WEEKS_SQL = f"""
@@ -256,3 +286,10 @@ SELECT post_id,
        max(time) AS last_time
 FROM feed_actions WHERE {_SPAN} AND post_id IS NOT NULL GROUP BY post_id
 """
+
+FIRST_MESSAGE_SQL = """
+SELECT u.user_id, registered_at, u.source, min(m.time) AS first_message_at,
+       CAST(floor((epoch_us(min(m.time)) - epoch_us(registered_at)) / 1000000) AS BIGINT) AS seconds_to_message
+FROM users u JOIN message_actions m ON m.user_id = u.user_id AND m.time BETWEEN registered_at AND registered_at + INTERVAL 7 DAY
+GROUP BY u.user_id, registered_at, u.source
+"""

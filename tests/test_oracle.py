@@ -12,7 +12,7 @@ import duckdb
 import pytest
 
 from feedlens.operators import audience, demographics, engagement, growth, retention, sessions, users
-from feedlens.operators import messaging
+from feedlens.operators import messaging, periods, replies, survival, trend
 from feedlens.plans import jobs, runs
 from feedlens.sources import activity as loading
 from feedlens.streaming import metrics as stream_metrics
@@ -51,6 +51,10 @@ CASES = {
     "weekly_like_rate": (jobs.weekly_like_rate_job, growth.WEEKLY_LIKE_RATE_SQL),
     "weekly_new_users_by_service": (jobs.weekly_new_users_by_service_job,
                                     growth.WEEKLY_NEW_USERS_BY_SERVICE_SQL),
+    "audience_by_period": (jobs.audience_by_period_job, periods.AUDIENCE_BY_PERIOD_SQL),
+    "reply_times": (jobs.reply_times_job, replies.REPLY_TIMES_SQL),
+    "demographic_trend": (jobs.demographic_trend_job, trend.DEMOGRAPHIC_TREND_SQL),
+    "signup_survival": (jobs.signup_survival_job, survival.SIGNUP_SURVIVAL_SQL),
     "weekly_active_users": (jobs.weekly_active_users_job, audience.WEEKLY_ACTIVE_USERS_SQL),
     "weekly_cohort_retention": (jobs.weekly_cohort_retention_job, retention.WEEKLY_COHORT_RETENTION_SQL),
 }
@@ -60,6 +64,7 @@ STREAM_CASES = {
                               stream_metrics.WEEKLY_ACTIONS_ALL_WEEKS_SQL),
     "stream_daily_active_users": (stream_metrics.daily_active_users_stream,
                                   audience.DAILY_ACTIVE_USERS_SQL),
+    "stream_first_message": (stream_metrics.first_message_stream, stream_metrics.FIRST_MESSAGE_SQL),
     "stream_new_users": (stream_metrics.new_users_stream, stream_metrics.NEW_USERS_ALL_DATES_SQL),
     "stream_user_sessions": (stream_metrics.user_sessions_stream, sessions.USER_SESSIONS_SQL),
     "stream_post_engagement": (stream_metrics.post_engagement_stream,
@@ -79,7 +84,7 @@ def _rows(records):
 
 def _duck(data_dir, sql):
     con = duckdb.connect()
-    for t in ("feed_actions", "message_actions", "report_runs"):
+    for t in ("feed_actions", "message_actions", "report_runs", "users"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
     cur = con.execute(sql.replace("{as_of}", AS_OF))
     return [d[0] for d in cur.description], _rows(cur.fetchall())
