@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedlens.functions.dates import as_date
 from feedlens.operators import (
     approx, audience, bounds, cores, demographics, engagement, growth, likes, messaging, paths, periods, quality,
-    replies, retention, sessions, survival, trend, users)
+    recommendations, replies, retention, sessions, survival, trend, users)
 from feedlens.sources.activity import (
     activity_days, activity_rejects, dedup_activity, duplicate_events, load_activity, read_activity, store_activity)
 from feedlens.sources.logs import read_feed, read_messages, read_posts, read_report_runs, read_users
@@ -363,6 +363,11 @@ def common_paths_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return paths.common_paths(input_activity(spark, data_dir))
 
 
+def post_recommendations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten posts for every feed user that it has not opened yet, by how many users they reached lately."""
+    return recommendations.post_recommendations(input_activity(spark, data_dir), report_date(spark))
+
+
 def shared_like_accounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of accounts that share at least half of the posts they like."""
     return likes.shared_like_accounts(input_activity(spark, data_dir))

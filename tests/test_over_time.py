@@ -9,8 +9,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from feedlens.operators import bounds, cores, likes, paths, periods, replies, survival, trend
-from feedlens.sources.activity import stack_logs
+from feedlens.operators import bounds, cores, likes, paths, periods, recommendations, replies, survival, trend
+from feedlens.sources.activity import load_activity, stack_logs
 from feedlens.sources.logs import USERS_SCHEMA
 from fixtures import frames
 
@@ -170,10 +170,44 @@ def test_shared_likes_against_all_pairs(spark):
     assert found.items() <= pairs.items() and len(found) >= 0.9 * len(pairs) and len(pairs) > 50
 
 
+def test_recommendations_are_the_first_unseen_posts(spark, monkeypatch):
+    """Against a walk down the ranking, also for a user who has seen nearly everything and beyond the broadcast part."""
+    monkeypatch.setattr(recommendations, "TOP", 20)
+    draw = random.Random(8)
+    rows = [view(u, draw.randint(1, 60), at(seconds=draw.randint(0, 800_000))) for u in range(40) for _ in range(draw.randint(1, 50))]
+    rows += [view(77, p, at()) for p in range(1, 56)] + [view(1, 99, at(days=11))]
+    activity = stored(spark, rows, [])
+    seen = defaultdict(dict)
+    for user, post, _, time, *_ in rows[:-1]:
+        seen[user][post] = max(time, seen[user].get(post, time))
+    reached = defaultdict(int)
+    for posts in seen.values():
+        for post, time in posts.items():
+            hours = int((at(days=10) - time).total_seconds()) / 3600
+            reached[post] += round(2 ** (-hours / recommendations.HALF_LIFE_HOURS) * 2**30)
+    ranking = sorted(reached, key=lambda p: (-reached[p], p))
+    expected = {(u, i + 1, p) for u in seen if u for i, p in enumerate([p for p in ranking if p not in seen[u]][:10])}
+    assert {tuple(r) for r in recommendations.post_recommendations(activity, "2024-01-11").collect()} == expected
+
+
+def test_recommendations_beat_the_most_popular_posts(spark, data_root):
+    """Hits on the four days after the report date, against the week's most opened posts that a user has not seen."""
+    activity = load_activity(spark, f"{data_root}/sf0.01").where("service = 'feed' AND post_id IS NOT NULL AND user_id <> 0")
+    seen, later, week = defaultdict(set), defaultdict(set), Counter()
+    for user, post, date in activity.select("user_id", "post_id", "event_date").distinct().collect():
+        (seen if date < dt.date(2025, 4, 24) else later)[user].add(post)
+    for r in activity.where("event_date BETWEEN '2025-04-17' AND '2025-04-23'").groupBy("post_id").agg({"user_id": "approx_count_distinct"}).collect():
+        week[r[0]] = r[1]
+    popular = sorted(week, key=lambda p: (-week[p], p))
+    usual = sum(p in later[u] for u in seen for p in list(itertools.islice((p for p in popular if p not in seen[u]), 10)))
+    found = recommendations.post_recommendations(activity, "2025-04-24").collect()
+    assert sum(r.post_id in later[r.user_id] for r in found) > 1.5 * usual
+
+
 def test_empty_logs(spark):
     empty = stored(spark, [], [])
     users = spark.createDataFrame([], USERS_SCHEMA)
     for result in (replies.reply_times(empty, "2024-01-10"), trend.demographic_trend(empty, "2024-01-10"), cores.message_core(empty),
                    survival.signup_survival(users, empty, "2024-01-01", "2024-01-10"), bounds.retention_bounds(empty, "2024-01-10"),
-                   paths.common_paths(empty), likes.shared_like_accounts(empty)):
+                   paths.common_paths(empty), recommendations.post_recommendations(empty, "2024-01-10"), likes.shared_like_accounts(empty)):
         assert result.count() == 0
