@@ -15,13 +15,17 @@ create.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.dates import DateLike, monday_of, time_before, week_start
+from feedlens.functions.skew import join_groups
 from feedlens.functions.topk import sorted_small, top_n, top_n_per_group
 from feedlens.session import ensure_checkpointing
 from feedlens.sources.activity import MESSAGES
+from feedlens.sources.tables import require_shared
 
 # The support account everyone can write to; being in touch with it says nothing about a user.
 SUPPORT_ACCOUNT = 5
@@ -136,46 +140,41 @@ def contact_suggestions(activity: DataFrame, n: int = 10, block: int = 1000,
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Label every vertex with the smallest id of its connected component.
 
-    Rounds alternate min-label propagation over edges with pointer jumping
-    (a vertex adopts its label's label), which halves the distance a label
-    still has to travel; rounds stop when no label changes.
+    Each round links every vertex's larger neighbours to its smallest
+    neighbour, then does the same with its smaller ones, until each component
+    is one star around its smallest id.  The number of rounds grows with the
+    logarithm of the longest path.  The centre of a large star is one key with
+    most of the rows, so its rows are not gathered by key.
     """
-    spark = vertices.sparkSession
-    ensure_checkpointing(spark)
-    edges = edges.checkpoint()  # the rounds must not read the log again
-    both_ways = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-    nbr_min = both_ways.groupBy("src").agg(F.min("dst").alias("m"))
-    labels = (vertices.join(nbr_min, vertices.id == nbr_min.src, "left")
-              .select("id", F.least("id", F.coalesce("m", "id")).alias("label"))
-              .checkpoint())
+    ensure_checkpointing(vertices.sparkSession)
+    links = edges.select(F.col("b").alias("hi"), F.col("a").alias("lo")).checkpoint()
+    before = None
     for _ in range(max_rounds):
-        spread = (both_ways.join(labels, both_ways.dst == labels.id)
-                  .groupBy("src").agg(F.min("label").alias("m")))
-        step = (labels.join(spread, labels.id == spread.src, "left")
-                .select("id", F.least("label", F.coalesce("m", "label")).alias("label")))
-        parent = step.select(F.col("id").alias("pid"), F.col("label").alias("plabel"))
-        jumped = (step.join(parent, step.label == parent.pid, "left")
-                  .select("id", F.least("label", F.coalesce("plabel", "label")).alias("label")))
-        compared = (jumped.join(labels.select("id", F.col("label").alias("old")), "id")
-                    .select("id", "label", (F.col("label") != F.col("old")).alias("changed"))
-                    .checkpoint())
-        labels = compared.select("id", "label")
-        if not compared.where("changed").limit(1).count():
+        state = links.agg(F.count("hi"), F.bit_xor(F.xxhash64("hi", "lo"))).first()
+        if state == before:
             break
+        before, n = state, state[0]
+        both = links.select(F.inline(F.array(F.struct(F.col("hi").alias("u"), F.col("lo").alias("v")),
+                                             F.struct(F.col("lo").alias("u"), F.col("hi").alias("v")))))
+        nearest = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"), F.count("v").alias("size"))
+        large = (join_groups(both.where("v > u"), nearest, "u", 2 * n).where("v <> m")
+                 .select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct().checkpoint())
+        lowest = large.groupBy("hi").agg(F.min("lo").alias("m"), F.count("lo").alias("size"))
+        links = (join_groups(large, lowest, "hi", n)
+                 .select(F.inline(F.array(F.struct("hi", F.col("m").alias("lo")), F.struct(F.col("lo").alias("hi"), F.col("m").alias("lo")))))
+                 .where("hi <> lo").distinct().checkpoint())
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    return labels
+    return vertices.join(links.withColumnRenamed("hi", "id"), "id", "left").select("id", F.coalesce("lo", "id").alias("label"))
 
 
 def message_components(activity: DataFrame) -> DataFrame:
-    """Connected groups of users who message each other, labelled by their smallest id."""
+    """Connected groups of users who message each other, labelled by their smallest user id."""
     vertices, edges = message_edges(activity)
-    labels = connected_components(vertices, edges)
+    labels = connected_components(vertices, edges).checkpoint()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return (labels.join(sizes, "label")
-            .select(F.col("id").alias("user_id"), F.col("label").alias("component_id"),
-                    "component_size"))
+    return (join_groups(labels, sizes, "label", labels.count(), "component_size")
+            .select(F.col("id").alias("user_id"), F.col("label").alias("component_id"), "component_size"))
 
 
 def message_rank(activity: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
@@ -186,14 +185,38 @@ def message_rank(activity: DataFrame, damping: float = 0.85, tolerance: float =
     exists when u sent v at least one message.  The rank of vertices without
     outgoing edges is spread evenly over all vertices.  Power iteration runs
     until the L1 change of a round is below ``tolerance``.
+
+    The links are stored as a table divided by sender, the key of every
+    round's join, so that no round shuffles them; it is dropped at the end.
     """
     spark = activity.sparkSession
     ensure_checkpointing(spark)
     m = messages(activity).where(F.col("receiver_id").isNotNull()
                                  & (F.col("user_id") != F.col("receiver_id")))
     links = m.select(F.col("user_id").alias("src"), F.col("receiver_id").alias("dst")).distinct()
-    # Stored by sender, the key of every round's join, so that no round shuffles the links again.
-    links = links.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "src").checkpoint()
+    table = f"message_links_{uuid.uuid4().hex[:12]}"
+    store_by_sender(links, table)
+    try:
+        return _power_iteration(spark.table(table), damping, tolerance, max_rounds)
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+
+
+def store_by_sender(links: DataFrame, table: str) -> None:
+    """Store ``links`` in a new table with one bucket of senders per shuffle partition."""
+    spark = links.sparkSession
+    require_shared(spark.catalog.getDatabase(spark.catalog.currentDatabase()).locationUri, spark.sparkContext.master)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    links.repartition(buckets, "src").write.bucketBy(buckets, "src").sortBy("src").saveAsTable(table)
+
+
+def incoming_ranks(links: DataFrame, ranks: DataFrame) -> DataFrame:
+    """What every id receives when each sender passes its rank on in equal shares."""
+    share = ranks.where(F.col("outdeg") > 0).select(F.col("id").alias("src"), (F.col("rank") / F.col("outdeg")).alias("share"))
+    return links.join(share, "src").groupBy("dst").agg(F.sum("share").alias("incoming"))
+
+
+def _power_iteration(links: DataFrame, damping: float, tolerance: float, max_rounds: int) -> DataFrame:
     vertices = (links.select(F.inline(F.array(F.struct(F.col("src").alias("id")),
                                               F.struct(F.col("dst").alias("id")))))
                 .distinct())
@@ -209,10 +232,7 @@ def message_rank(activity: DataFrame, damping: float = 0.85, tolerance: float =
     dangling = ranks.agg(F.coalesce(F.sum(F.when(F.col("outdeg") == 0, F.col("rank"))),
                                     F.lit(0.0))).first()[0]
     for _ in range(max_rounds):
-        share = ranks.where(F.col("outdeg") > 0).select(
-            F.col("id").alias("src"), (F.col("rank") / F.col("outdeg")).alias("share"))
-        incoming = (links.join(share, "src").groupBy("dst")
-                    .agg(F.sum("share").alias("incoming")))
+        incoming = incoming_ranks(links, ranks)
         updated = (ranks.join(incoming, ranks.id == incoming.dst, "left")
                    .select("id", "outdeg",
                            (F.lit(base) + F.lit(damping) * (F.coalesce("incoming", F.lit(0.0))

@@ -107,7 +107,7 @@ _ABSENT = {
     T.TimestampNTZType(): "TIMESTAMP_NTZ'0001-01-01 00:00:00'",
 }
 
-#: Per stored table, the files found in order: the time of the latest and a hash over all of them.
+#: Per stored table, what was found in order: size and time of its file, or the time of its latest file and a hash over all.
 _checked: dict[str, tuple[int, int]] = {}
 
 
@@ -119,19 +119,32 @@ def _files_without_column(reader: DataFrameReader, path: str, schema: T.StructTy
     return reader.schema(marked).parquet(path).where(absent).select("_metadata.file_path").distinct()
 
 
+def single_file(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """Size and time of change if ``path`` is one file, None if it is a folder, asked of the file system the session uses."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    status = place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place)
+    return None if status.isDirectory() else (status.getLen(), status.getModificationTime())
+
+
 def check_files(spark: SparkSession, path: str, schema: T.StructType, table: str) -> None:
     """Fail unless every file at ``path`` stores all columns of ``schema`` with their types.
 
     Files that passed are remembered by name, size and time of change for as
     long as the process lives; later calls inspect only files changed since.
-    Both inspections run as distributed jobs.
+    A folder's files are listed and inspected in distributed jobs.
     """
+    file, key = single_file(spark, path), f"{path} {schema.simpleString()}"
+    if file is not None:
+        if _checked.get(key) != file:
+            conform(spark.read.parquet(path), schema, table)
+            _checked[key] = file
+        return
     changed = F.unix_seconds("modificationTime")
-    until, known = _checked.get(path, (0, None))
+    until, known = _checked.get(key, (0, None))
     stamp = F.xxhash64("path", "modificationTime", "length")
-    latest, before, everything, count = (
+    latest, before, everything = (
         spark.read.format("binaryFile").load(path)
-        .agg(F.max(changed), F.bit_xor(F.when(changed <= until, stamp)), F.bit_xor(stamp), F.count("path")).first())
+        .agg(F.max(changed), F.bit_xor(F.when(changed <= until, stamp)), F.bit_xor(stamp)).first())
     if known is not None and everything == known:
         return
 
@@ -142,10 +155,9 @@ def check_files(spark: SparkSession, path: str, schema: T.StructType, table: str
         return spark.read.option("modifiedAfter", since).option("timeZone", "UTC")
 
     conform(reader().option("mergeSchema", "true").parquet(path), schema, table)
-    if count > 1:
-        for row in _files_without_column(reader(), path, schema).toLocalIterator():
-            conform(spark.read.parquet(row.file_path), schema, f"{table}, {row.file_path}")
-    _checked[path] = (latest or 0, everything)
+    for row in _files_without_column(reader(), path, schema).toLocalIterator():
+        conform(spark.read.parquet(row.file_path), schema, f"{table}, {row.file_path}")
+    _checked[key] = (latest or 0, everything)
 
 
 def read_log(spark: SparkSession, data_dir: str, table: str, schema: T.StructType) -> DataFrame:

@@ -28,14 +28,7 @@ from pyspark.sql import types as T
 
 from feedlens.sources.activity import FEED, MESSAGES, _stack_columns, _placeable
 from feedlens.sources.logs import (
-    FEED_SCHEMA, FEED_TABLE, MESSAGE_SCHEMA, MESSAGE_TABLE, check_files, table_path)
-
-
-def _is_directory(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a folder, asked of the Hadoop file system the session uses."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.getFileStatus(jvm_path).isDirectory()
+    FEED_SCHEMA, FEED_TABLE, MESSAGE_SCHEMA, MESSAGE_TABLE, check_files, single_file, table_path)
 
 
 def log_stream(spark: SparkSession, data_dir: str, table: str, schema: T.StructType,
@@ -46,7 +39,7 @@ def log_stream(spark: SparkSession, data_dir: str, table: str, schema: T.StructT
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_directory(spark, path):
+    if single_file(spark, path) is None:
         return reader.parquet(path)
     folder, name = path.rsplit("/", 1)
     return reader.option("pathGlobFilter", name).parquet(folder)

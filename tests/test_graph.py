@@ -1,6 +1,8 @@
 """Graph metrics against brute-force computations in plain Python and numpy."""
 
 import datetime as dt
+import uuid
+from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -89,3 +91,30 @@ def test_rank_matches_power_iteration(spark, data_root):
     assert set(got) == set(expected)
     assert abs(sum(got.values()) - 1.0) < 1e-9
     assert max(abs(got[k] - expected[k]) for k in got) < 1e-9
+
+
+def test_rank_rounds_do_not_shuffle_the_links(spark):
+    """Only the senders' shares and the results are exchanged; the table of links is read bucket by bucket."""
+    name, threshold = f"links_{uuid.uuid4().hex[:8]}", spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    messaging.store_by_sender(spark.range(5_000).selectExpr("id % 100 AS src", "id AS dst"), name)
+    ranks = spark.range(100).selectExpr("id", "50 AS outdeg", "0.01D AS rank").checkpoint()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        incoming = messaging.incoming_ranks(spark.table(name), ranks)
+        assert incoming.count() == 5_000
+        plan = incoming._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        spark.sql(f"DROP TABLE {name}")
+    # One exchange for the shares; one for the sums by receiver.
+    first = plan.split("Final Plan")[-1].split("Initial Plan")[0]
+    assert first.count("Exchange hashpartitioning(src") <= 1 and "SelectedBucketsCount: 8 out of 8" in first
+
+
+def test_a_star_with_most_links(spark):
+    """One id writes to thousands; a path and a pair hang on it or stand apart."""
+    edges = [(7, i) for i in range(1_000, 5_000)] + [(4_999, 6_000), (6_000, 3), (1, 2), (9_000, 9_001)]
+    frame = spark.createDataFrame([(min(e), max(e)) for e in edges], "a long, b long")
+    vertices = spark.createDataFrame([(v,) for v in {v for e in edges for v in e} | {55}], "id long")
+    labels = {r.id: r.label for r in messaging.connected_components(vertices, frame).collect()}
+    assert Counter(labels.values()) == {3: 4_003, 1: 2, 9_000: 2, 55: 1}
