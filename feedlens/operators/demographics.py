@@ -53,6 +53,26 @@ def demographic_cube_by_service(activity: DataFrame) -> DataFrame:
             .agg(F.count_distinct("user_id").alias("users")))
 
 
+def city_names(activity: DataFrame) -> DataFrame:
+    """Cities whose names differ only in case or outer spaces, merged within their country.
+
+    ``city`` is the most frequent spelling without outer spaces, ties going to
+    the smallest; ``spellings`` counts the values as sent.  A null country is
+    one of its own; rows without a city are left out.
+    """
+    name = F.trim("city")
+    sent = (activity.where(F.col("city").isNotNull()).groupBy("country", "city", "user_id").agg(F.count(F.lit(1)).alias("n"))
+            .withColumn("key", F.lower(name)))
+    spelled = (sent.groupBy("country", "key", "city").agg(F.sum("n").alias("n"))
+               .groupBy("country", "key", name.alias("name")).agg(F.sum("n").alias("n"), F.count("city").alias("spellings"))
+               .groupBy(F.col("country").alias("in"), F.col("key").alias("of")).agg(
+                   F.min(F.struct((-F.col("n")).alias("rarity"), "name")).alias("best"),
+                   F.sum("spellings").cast("bigint").alias("spellings"), F.sum("n").cast("bigint").alias("events")))
+    users = sent.select("country", "key", "user_id").distinct().groupBy("country", "key").agg(F.count("user_id").alias("users"))
+    return (spelled.join(users, F.col("in").eqNullSafe(F.col("country")) & (F.col("of") == F.col("key")))
+            .select("country", F.col("best.name").alias("city"), "spellings", "events", "users"))
+
+
 def _dimension_rows(df: DataFrame, dims: dict[str, str], *carry: str) -> DataFrame:
     """Unpivot: one row per (dimension, category) of each input row, nulls dropped."""
     return df.select(
@@ -140,3 +160,13 @@ r AS (
 SELECT dimension, category, CAST(count(DISTINCT user_id) AS BIGINT) AS users
 FROM r WHERE category IS NOT NULL GROUP BY dimension, category ORDER BY dimension, category
 """
+
+CITY_NAMES_SQL = """
+WITH a AS (
+    SELECT user_id, country, city FROM feed_actions WHERE user_id IS NOT NULL AND time IS NOT NULL AND city IS NOT NULL
+    UNION ALL SELECT user_id, country, city FROM message_actions WHERE user_id IS NOT NULL AND time IS NOT NULL AND city IS NOT NULL
+), n AS (SELECT country, lower(trim(city)) AS key, trim(city) AS name, count(*) AS n FROM a GROUP BY ALL),
+b AS (SELECT country, key, name FROM n QUALIFY row_number() OVER (PARTITION BY country, key ORDER BY n DESC, name) = 1)
+SELECT a.country, b.name AS city, count(DISTINCT a.city) AS spellings, count(*) AS events, count(DISTINCT user_id) AS users
+FROM a JOIN b ON a.country IS NOT DISTINCT FROM b.country AND lower(trim(a.city)) = b.key GROUP BY a.country, b.key, b.name
+"""

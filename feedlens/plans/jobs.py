@@ -128,6 +128,11 @@ def audience_by_period_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Demographics
 
+def city_names_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city once, under its most frequent spelling."""
+    return demographics.city_names(input_activity(spark, data_dir))
+
+
 def demographic_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actions and users per complete week and profile category, by the profile valid at the time."""
     return trend.demographic_trend(input_activity(spark, data_dir), report_date(spark))

@@ -53,6 +53,7 @@ CASES = {
                                     growth.WEEKLY_NEW_USERS_BY_SERVICE_SQL),
     "audience_by_period": (jobs.audience_by_period_job, periods.AUDIENCE_BY_PERIOD_SQL),
     "reply_times": (jobs.reply_times_job, replies.REPLY_TIMES_SQL),
+    "city_names": (jobs.city_names_job, demographics.CITY_NAMES_SQL),
     "demographic_trend": (jobs.demographic_trend_job, trend.DEMOGRAPHIC_TREND_SQL),
     "signup_survival": (jobs.signup_survival_job, survival.SIGNUP_SURVIVAL_SQL),
     "weekly_active_users": (jobs.weekly_active_users_job, audience.WEEKLY_ACTIVE_USERS_SQL),

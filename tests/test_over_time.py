@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from feedlens.operators import bounds, cores, likes, paths, periods, recommendations, replies, survival, trend
+from feedlens.operators import bounds, cores, demographics, likes, paths, periods, recommendations, replies, survival, trend
 from feedlens.sources.activity import load_activity, stack_logs
 from feedlens.sources.logs import USERS_SCHEMA
 from fixtures import frames
@@ -72,6 +72,12 @@ def test_profiles_valid_at_the_time(spark):
                      ("country", "A"): (4, 2, 1.0), ("country", "B"): (2, 1, 0.5), ("city", None): (4, 1, 0.5), ("city", "Z"): (2, 1, 0.5)}
 
 
+def test_city_spellings_are_merged(spark):
+    rows = [view(1, 1, at(), city=c) for c in ("Bonn", " bonn", "BONN ", "BONN", None)] + [view(2, 1, at(), city="Bonn", country=None), view(0, 1, at(), city="Bönn")]
+    found = {(r.country, r.city): tuple(r)[2:] for r in demographics.city_names(stored(spark, rows, [])).collect()}
+    assert found == {("A", "BONN"): (4, 4, 1), (None, "Bonn"): (1, 1, 1), ("A", "Bönn"): (1, 1, 1)}
+
+
 def test_survival_worked_out_by_hand(spark):
     """Four ads users leave after 0, 2 and 2 days, one stays; the organic ones leave after 1 day and stay."""
     users = spark.createDataFrame([(i, at(hours=i), "ads" if i < 4 else "organic") for i in range(6)] + [(9, at(), None), (10, T(2023, 1, 1), "ads")], USERS_SCHEMA)
