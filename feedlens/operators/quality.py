@@ -35,13 +35,13 @@ LONGEST_CLASS = "7d_or_more"
 
 
 def stored_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(service, file, row_index, time) for every row of both logs, in storage terms."""
+    """(service, file, row_index, user_id, time) for every row of both logs, in storage terms."""
     def positions(table: str, service: str) -> DataFrame:
         raw = spark.read.parquet(table_path(data_dir, table))
         return raw.select(F.lit(service).alias("service"),
                           F.col("_metadata.file_path").alias("file"),
                           F.col("_metadata.row_index").alias("row_index"),
-                          F.col("time"))
+                          F.col("user_id"), F.col("time"))
     return positions(FEED_TABLE, FEED).unionByName(positions(MESSAGE_TABLE, MESSAGES))
 
 

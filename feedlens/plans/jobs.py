@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.functions.dates import as_date
 from feedlens.operators import (
-    approx, audience, bounds, cores, demographics, engagement, growth, likes, messaging, paths, periods, quality,
+    approx, audience, bounds, cores, corrections, demographics, engagement, growth, likes, messaging, paths, periods, quality,
     recommendations, replies, retention, sessions, survival, trend, users)
 from feedlens.sources.activity import (
     activity_days, activity_rejects, dedup_activity, duplicate_events, load_activity, read_activity, store_activity)
+from feedlens.sources.erasure import erase_deleted_accounts
 from feedlens.sources.logs import read_feed, read_messages, read_posts, read_report_runs, read_users
 
 AS_OF_CONF = "feedlens.report.asOf"
@@ -76,6 +77,23 @@ def late_arrivals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_arrivals(quality.stored_positions(spark, data_dir))
 
 
+def report_corrections_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reported day's actions and users as published, and as they are with rows that arrived later."""
+    return corrections.report_corrections(quality.stored_positions(spark, data_dir), read_report_runs(spark, data_dir))
+
+
+def erase_deleted_accounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove deleted accounts from the named activity table; rows changed per day and service.
+
+    Without a table in ``feedlens.activity.table`` the logs are first loaded into a new one.
+    """
+    table = spark.conf.get(ACTIVITY_TABLE_CONF, None)
+    if not table:
+        table = f"activity_{uuid.uuid4().hex[:12]}"
+        store_activity(load_activity(spark, data_dir), table)
+    return erase_deleted_accounts(table, read_users(spark, data_dir))
+
+
 # Audience
 
 def audience_overlap_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,9 @@ its own, which Catalyst pushes down to the Parquet scan.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,21 +71,27 @@ def load_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_logs(read_feed(spark, data_dir), read_messages(spark, data_dir))
 
 
-def store_activity(activity: DataFrame, table: str) -> None:
+def store_activity(activity: DataFrame, table: str, emptied: Iterable[dt.date] = ()) -> None:
     """Load rows into the named activity table, divided by ``event_date``.
 
     Every date among the rows replaces what the table held for it, so loading
-    a batch twice changes nothing; other dates stay.  Metrics read from the
-    table skip every date outside their cutoffs.  Rows are not shuffled by
-    date, which would put a whole day in one task; each task sorts its rows by
-    date and writes one file per date it holds.
+    a batch twice changes nothing; other dates stay, except that those in
+    ``emptied`` hold no rows afterwards unless ``activity`` has some.  Metrics
+    read from the table skip every date outside their cutoffs.  Rows are not
+    shuffled by date, which would put a whole day in one task; each task sorts
+    its rows by date and writes one file per date it holds.
     """
     spark, folder = activity.sparkSession, new_load_folder(activity.sparkSession, table)
     rows = activity.select(*[c for c in ACTIVITY_COLUMNS if c != "event_date"], "event_date")
     rows.sortWithinPartitions("event_date").write.partitionBy("event_date").parquet(folder)
     dates = spark.read.schema(rows.schema).parquet(folder).select("event_date").distinct().collect()
-    point_dates(spark, table, rows.drop("event_date").schema, "event_date",
-                {r.event_date: f"{folder}/event_date={r.event_date}" for r in dates})
+    folders = {r.event_date: f"{folder}/event_date={r.event_date}" for r in dates}
+    without_rows = set(emptied) - set(folders)
+    if without_rows:
+        nothing = new_load_folder(spark, table)
+        spark.createDataFrame([], rows.drop("event_date").schema).write.parquet(nothing)
+        folders |= dict.fromkeys(without_rows, nothing)
+    point_dates(spark, table, rows.drop("event_date").schema, "event_date", folders)
 
 
 def read_activity(spark: SparkSession, table: str) -> DataFrame:

@@ -14,7 +14,7 @@ import os
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from feedlens.session import fresh_run_folder
@@ -58,3 +58,13 @@ def point_dates(spark: SparkSession, table: str, schema: T.StructType, column: s
         if f"{column}={date}" in known:
             spark.sql(f"ALTER TABLE {table} PARTITION (`{column}` = DATE'{date}') SET {place(folder)}")
     spark.catalog.refreshTable(table)
+
+
+def replaced_files(spark: SparkSession, table: str) -> DataFrame:
+    """``file_path`` of every Parquet file of earlier loads that no date of ``table`` reads any more."""
+    database, _, name = table.rpartition(".")
+    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri.rstrip("/")
+    stored = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+              .load(f"{home}/{name}"))
+    return (stored.select("_metadata.file_path")
+            .join(spark.table(table).select("_metadata.file_path").distinct(), "file_path", "left_anti"))
