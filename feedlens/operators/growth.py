@@ -201,13 +201,14 @@ def growth_accounting(activity: DataFrame, as_of: DateLike) -> DataFrame:
 
 
 def acquisition_bursts(activity: DataFrame, as_of: DateLike, baseline_days: int = 28,
-                       factor: float = 3.0) -> DataFrame:
+                       factor: float = 3.0, min_users: int = 10) -> DataFrame:
     """Days on which a channel brought unusually many new users, such as campaign bursts.
 
     For each source and day through the day before ``as_of`` (days without new
     pairs count as 0), ``baseline`` is the median of the previous
     ``baseline_days`` days and ``burst`` marks days with more than ``factor``
-    times that baseline.  The per-source calendar is built from each source's
+    times that baseline and at least ``min_users``, as a few users after quiet
+    days are no campaign.  The per-source calendar is built from each source's
     own first and last day, and the window runs over it: one row per day.
     """
     daily = daily_new_users(activity, as_of)
@@ -225,7 +226,8 @@ def acquisition_bursts(activity: DataFrame, as_of: DateLike, baseline_days: int
     return (with_base.select(
         "reg_date", "source", "new_users", "baseline",
         F.try_divide(F.col("new_users").cast("double"), F.col("baseline")).alias("ratio"),
-        F.coalesce(F.col("new_users") > F.lit(factor) * F.col("baseline"), F.lit(False)).alias("burst"))
+        F.coalesce((F.col("new_users") > F.lit(factor) * F.col("baseline")) & (F.col("new_users") >= min_users),
+                   F.lit(False)).alias("burst"))
         .transform(sorted_small("source", "reg_date")))
 
 _SPAN = "user_id IS NOT NULL AND time IS NOT NULL"
@@ -356,6 +358,6 @@ cal AS (
     FROM f
 )
 SELECT reg_date, source, new_users, baseline, new_users / nullif(baseline, 0) AS ratio,
-       coalesce(new_users > 3.0 * baseline, false) AS burst
+       coalesce(new_users > 3.0 * baseline AND new_users >= 10, false) AS burst
 FROM b ORDER BY source, reg_date
 """
