@@ -1,8 +1,10 @@
 """Exact nearest vectors by inner product: tiled matrix products, merged per query.
 
 Candidates are dealt into shards and queries into tiles of bounded size.  Each
-pair of a shard and a tile is one matrix product in one task, which keeps only
-the best of each query; these short lists are then merged in two steps.
+pair of a shard and a tile meets in one task, which multiplies them block by
+block and keeps only the best of each query; these short lists are then merged
+in two steps.  The larger shards and tiles are, the less often each vector is
+sent.
 """
 
 from __future__ import annotations
@@ -14,28 +16,30 @@ from pyspark.sql import functions as F
 
 from feedlens.llm.tables import read_table
 
-SHARD = 8_192
-TILE = 2_048
+#: Candidates and queries that meet in one task.
+SHARD = TILE = 16_384
+#: Queries of a tile that are multiplied at a time.
+BLOCK = 1_024
 
 
 def _best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> pd.DataFrame:
-    """Each query's ``k`` best rows of one shard, without its own; ties go to the smaller id."""
-    largest = float(np.abs(queries).max()) * float(np.abs(vectors).max()) * queries.shape[1] if queries.size else 0
-    kind = np.float64 if largest < 2 ** 53 else np.int64  # exact either way, and much faster as doubles
-    scores = queries.astype(kind) @ vectors.astype(kind).T
+    """Each query's ``k`` best rows of one shard, without its own; ``ids`` ascend, and ties go to the smaller one."""
+    scores = queries @ vectors.T
     keep = min(k + 1, len(ids))  # one more, as the query itself may be among them
-    least = np.partition(scores, len(ids) - keep, axis=1)[:, len(ids) - keep]
-    q, c = np.nonzero(scores >= least[:, None])
+    least = np.partition(scores, len(ids) - keep, axis=1)[:, len(ids) - keep, None]
+    # Of many equal scores only the first ones are kept.
+    tied = scores == least
+    q, c = np.nonzero((scores > least) | (tied & (np.cumsum(tied, axis=1, dtype=np.int32) <= keep)))
     other = query_ids[q] != ids[c]
     q, c = q[other], c[other]
-    order = np.lexsort((ids[c], -scores[q, c], q))
+    order = np.lexsort((c, -scores[q, c], q))
     q, c = q[order], c[order]
     place = np.arange(len(q)) - np.searchsorted(q, q)
     q, c = q[place < k], c[place < k]
     return pd.DataFrame({"query_id": query_ids[q], "vec_id": ids[c], "score": scores[q, c].astype(np.int64)})
 
 
-def top_k(vectors: DataFrame, is_query: Column, k: int, scale: int = 64) -> DataFrame:
+def top_k(vectors: DataFrame, is_query: Column, k: int, scale: int = 64, shard: int = SHARD, tile: int = TILE) -> DataFrame:
     """The ``k`` rows with the highest inner product for every row that ``is_query`` selects.
 
     ``vectors`` has ``vec_id`` and ``embedding``; each component x counts as
@@ -48,10 +52,14 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, scale: int = 64) -> Data
     """
     whole = vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & F.forall(
         "embedding", lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)) & ~F.isnan(x)))
-    rows = whole.select("vec_id", is_query.alias("asks"), F.size("embedding").alias("width"), F.transform(
-        "embedding", lambda x: F.floor(scale * x.cast("double")).cast("long")).alias("vector")).distinct()
-    total, asking = vectors.select(F.count(F.lit(1)), F.count_if(is_query)).first()
-    shards, tiles = max(1, -(-total // SHARD)), max(1, -(-asking // TILE))
+    scaled = F.transform("embedding", lambda x: F.floor(scale * x.cast("double")).cast("long"))
+    total, asking, largest = whole.select(is_query.alias("asks"), scaled.alias("vector")).select(
+        F.count(F.lit(1)), F.count_if("asks"), F.max(F.greatest(F.array_max("vector"), -(F.array_min("vector") + 1)))).first()
+    # The smallest type that holds every component is sent.
+    kind = next(kind for bits, kind in ((15, "smallint"), (31, "int"), (63, "bigint")) if (largest or 0) < 1 << bits)
+    rows = whole.select("vec_id", is_query.alias("asks"), F.size("embedding").alias("width"),
+                        scaled.cast(f"array<{kind}>").alias("vector")).distinct()
+    shards, tiles = max(1, -(-total // shard)), max(1, -(-asking // tile))
     part = lambda n, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     candidates = rows.select("vec_id", "vector", "width", part(shards, "shard").alias("shard"), every(tiles).alias("tile"))
@@ -63,7 +71,15 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, scale: int = 64) -> Data
     def score(asked: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
         if asked.empty or there.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-        return _best(asked.query_id.to_numpy(), np.stack(asked["query"]), there.vec_id.to_numpy(), np.stack(there.vector), k)
+        there = there.sort_values("vec_id")
+        ids, vectors = there.vec_id.to_numpy(), np.stack(there.vector)
+        # Exact either way, and much faster as doubles.
+        exact = np.float64 if ((largest or 0) + 1) ** 2 * vectors.shape[1] < 2 ** 53 else np.int64
+        vectors, parts = vectors.astype(exact), []
+        for i in range(0, len(asked), BLOCK):
+            part = asked[i:i + BLOCK]
+            parts.append(_best(part.query_id.to_numpy(), np.stack(part["query"]).astype(exact), ids, vectors, k))
+        return pd.concat(parts)
 
     best = (queries.groupBy("query_shard", "query_tile", "query_width")
             .cogroup(candidates.groupBy("shard", "tile", "width"))
