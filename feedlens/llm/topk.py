@@ -19,7 +19,7 @@ from feedlens.llm.tables import read_table
 #: Candidates and queries that meet in one task.
 SHARD = TILE = 16_384
 #: Queries of a tile that are multiplied at a time.
-BLOCK = 1_024
+BLOCK = 256
 
 
 def _best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> pd.DataFrame:
@@ -27,9 +27,12 @@ def _best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors:
     scores = queries @ vectors.T
     keep = min(k + 1, len(ids))  # one more, as the query itself may be among them
     least = np.partition(scores, len(ids) - keep, axis=1)[:, len(ids) - keep, None]
+    reached = scores >= least
     # Of many equal scores only the first ones are kept.
-    tied = scores == least
-    q, c = np.nonzero((scores > least) | (tied & (np.cumsum(tied, axis=1, dtype=np.int32) <= keep)))
+    many = np.flatnonzero(np.count_nonzero(reached, axis=1) > 2 * keep)
+    tied = scores[many] == least[many]
+    reached[many] &= ~tied | (np.cumsum(tied, axis=1, dtype=np.int32) <= keep)
+    q, c = np.nonzero(reached)
     other = query_ids[q] != ids[c]
     q, c = q[other], c[other]
     order = np.lexsort((c, -scores[q, c], q))
