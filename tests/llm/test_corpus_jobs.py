@@ -31,7 +31,7 @@ def test_shuffled_words_score_lower(spark):
     salad = [" ".join(draw.sample(t.split(), len(t.split()))) for t in unseen]
     score = lambda texts: model.score([t.encode() for t in texts])
     assert min(score(unseen)) > 0.7 and max(score(salad)) < 0.5 and max(score(map(junk, range(1000, 1050)))) < 0.5
-    # One senseless part does not depend on where in a very long text it stands.
+    # Very long, empty and tiny texts get a score too.
     assert np.isfinite(score([prose(20_000, 1), "", "a", "ab"])).all()
 
 
