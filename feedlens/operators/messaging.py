@@ -205,7 +205,7 @@ def message_rank(activity: DataFrame, damping: float = 0.85, tolerance: float =
 def store_by_sender(links: DataFrame, table: str) -> None:
     """Store ``links`` in a new table with one bucket of senders per shuffle partition."""
     spark = links.sparkSession
-    require_shared(spark.catalog.getDatabase(spark.catalog.currentDatabase()).locationUri, spark.sparkContext.master)
+    require_shared(spark, spark.catalog.currentDatabase())
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     links.repartition(buckets, "src").write.bucketBy(buckets, "src").sortBy("src").saveAsTable(table)
 
