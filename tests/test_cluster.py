@@ -17,6 +17,7 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 #: What each call returns on the hand-made logs, in rows.
 CALLS = {
     "jobs.store_activity_job(spark, data)": 10,
+    "jobs.audience_by_period_job(spark, data)": 3,
 }
 SCRIPT = """
 import json, sys
