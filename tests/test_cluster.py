@@ -18,6 +18,7 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 CALLS = {
     "jobs.store_activity_job(spark, data)": 10,
     "jobs.audience_by_period_job(spark, data)": 3,
+    "report.daily_report_job(spark, data)": 12,
 }
 SCRIPT = """
 import json, sys
