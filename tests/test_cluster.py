@@ -19,6 +19,7 @@ CALLS = {
     "jobs.store_activity_job(spark, data)": 10,
     "jobs.audience_by_period_job(spark, data)": 3,
     "report.daily_report_job(spark, data)": 12,
+    "jobs.erase_deleted_accounts_job(spark, data)": 10,
 }
 SCRIPT = """
 import json, sys
