@@ -20,6 +20,7 @@ CALLS = {
     "jobs.audience_by_period_job(spark, data)": 3,
     "report.daily_report_job(spark, data)": 12,
     "jobs.erase_deleted_accounts_job(spark, data)": 10,
+    "messaging.message_rank(jobs.load_activity(spark, data), tolerance=0.1)": 3,
 }
 SCRIPT = """
 import json, sys
