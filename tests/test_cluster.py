@@ -21,6 +21,7 @@ CALLS = {
     "report.daily_report_job(spark, data)": 12,
     "jobs.erase_deleted_accounts_job(spark, data)": 10,
     "messaging.message_rank(jobs.load_activity(spark, data), tolerance=0.1)": 3,
+    "report.backfill(spark, data, first='2025-03-04', last='2025-03-05')": 12,
 }
 SCRIPT = """
 import json, sys
