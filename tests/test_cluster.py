@@ -23,6 +23,7 @@ CALLS = {
     "messaging.message_rank(jobs.load_activity(spark, data), tolerance=0.1)": 3,
     "report.backfill(spark, data, first='2025-03-04', last='2025-03-05')": 12,
     "report.write_tables(spark, jobs.load_activity(spark, data), '2025-03-05', 'default', ['weekly_actions'])": 1,
+    "report.report_roundtrip_job(spark, data)": 4,
 }
 SCRIPT = """
 import json, sys
