@@ -159,6 +159,13 @@ def test_cores_equal_peeling(spark):
     assert {r.user_id: (r.contacts, r.core) for r in found} == {u: (len(near[u]), core[u]) for u in near}
 
 
+def test_estimated_size_of_cores_does_not_grow_with_the_rounds(spark):
+    """In a chain, numbers sink from the ends inwards, one person a round; estimates that are squared each time fill the memory."""
+    found = cores.message_core(stored(spark, [], [message(i, i + 1, at()) for i in range(1, 12)]))
+    assert {r.user_id: (r.contacts, r.core) for r in found.collect()} == {i: (1 if i in (1, 12) else 2, 1) for i in range(1, 13)}
+    assert int(found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < 10 ** 12
+
+
 def test_shared_likes_against_all_pairs(spark):
     draw, liked = random.Random(6), defaultdict(set)
     for group in range(40):
