@@ -27,6 +27,7 @@ def with_profile_then(activity: DataFrame) -> DataFrame:
     only if its user never sent it.
     """
     moments = (activity.where(F.col("user_id") != 0).withColumn("hour", F.hour("time"))
+               .repartition(*_HOUR)  # once for all steps within an hour
                .groupBy(*_HOUR, "time").agg(F.count(F.lit(1)).alias("n"), *(F.max(c).alias(c) for c in PROFILE)))
     so_far = Window.partitionBy(*_HOUR).orderBy("time").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     known = moments.select(*_HOUR, "n", *(F.last(c, ignorenulls=True).over(so_far).alias(c) for c in PROFILE))
@@ -50,7 +51,8 @@ def demographic_trend(activity: DataFrame, as_of: DateLike) -> DataFrame:
     profile changed during the week counts in both categories.  In each week
     the actions of every field add up to the same total.
     """
-    rows = with_profile_then(activity.where(time_before(monday_of(as_of))))
+    activity = activity.where(time_before(monday_of(as_of)))
+    rows = with_profile_then(activity)
     categories = {"gender": gender_label(), "age": age_band(), "os": F.col("os"), "country": F.col("country"), "city": F.col("city")}
     per_user = (rows.groupBy(week_start().alias("event_week"), "user_id", *PROFILE).agg(F.sum("n").alias("n"))
                 .select("event_week", "user_id", "n", F.inline(F.array(*(
@@ -58,7 +60,7 @@ def demographic_trend(activity: DataFrame, as_of: DateLike) -> DataFrame:
                 .groupBy("event_week", "dimension", "category", "user_id").agg(F.sum("n").alias("n")))
     counts = per_user.groupBy("event_week", "dimension", "category").agg(
         F.sum("n").cast("bigint").alias("actions"), F.count("user_id").alias("users"))
-    active = rows.select(week_start().alias("event_week"), "user_id").distinct().groupBy("event_week").agg(F.count("user_id").alias("active"))
+    active = activity.where("user_id <> 0").select(week_start().alias("event_week"), "user_id").distinct().groupBy("event_week").agg(F.count("user_id").alias("active"))
     return (counts.join(active, "event_week")
             .select("event_week", "dimension", "category", "actions", "users", (F.col("users") / F.col("active")).alias("share")))
 

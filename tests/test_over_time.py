@@ -224,3 +224,8 @@ def test_empty_logs(spark):
                    survival.signup_survival(users, empty, "2024-01-01", "2024-01-10"), bounds.retention_bounds(empty, "2024-01-10"),
                    paths.common_paths(empty), recommendations.post_recommendations(empty, "2024-01-10"), likes.shared_like_accounts(empty)):
         assert result.count() == 0
+
+
+def test_trend_shuffles_the_log_once_per_step(spark):
+    plan = trend.demographic_trend(stored(spark, [view(1, 1, at())], []), "2024-01-10")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= 10
