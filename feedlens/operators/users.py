@@ -61,11 +61,14 @@ def user_first_last_seen(activity: DataFrame) -> DataFrame:
 def user_latest_profile(activity: DataFrame) -> DataFrame:
     """Each user's profile as sent on its most recent row in either log.
 
-    ``max`` over a struct led by ``time`` picks the latest row and breaks
-    ties between rows at the same instant deterministically by the
-    remaining fields; it is a partial aggregate, so it scales like ``max``.
+    Rows are first folded into the latest time of each of a user's profiles,
+    which needs no sorting, so that a task holds profiles instead of rows.
+    ``max`` over a struct led by ``time`` then picks the latest one and breaks
+    ties between profiles at the same instant deterministically by the
+    remaining fields.
     """
-    latest = activity.groupBy("user_id").agg(
+    profiles = activity.groupBy("user_id", *PROFILE, "source").agg(F.max("time").alias("time"))
+    latest = profiles.groupBy("user_id").agg(
         F.max(F.struct("time", *PROFILE, "source")).alias("p"))
     return latest.select("user_id", F.col("p.time").alias("last_time"),
                          *[F.col(f"p.{c}").alias(c) for c in PROFILE], F.col("p.source").alias("source"))

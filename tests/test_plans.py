@@ -67,3 +67,8 @@ def test_each_log_is_read_at_most_once(spark, data_dir, job):
     plan = _plan(job(spark, data_dir))
     for log in ("feed_actions", "message_actions"):
         assert plan.count(f"{log}.parquet") <= 1
+
+
+def test_latest_profile_combines_rows_without_sorting_them(spark, data_dir):
+    scan_side = _plan(jobs.user_latest_profile_job(spark, data_dir)).split("Exchange hashpartitioning")[-1]
+    assert "HashAggregate" in scan_side and "Sort" not in scan_side
