@@ -72,3 +72,9 @@ def test_each_log_is_read_at_most_once(spark, data_dir, job):
 def test_latest_profile_combines_rows_without_sorting_them(spark, data_dir):
     scan_side = _plan(jobs.user_latest_profile_job(spark, data_dir)).split("Exchange hashpartitioning")[-1]
     assert "HashAggregate" in scan_side and "Sort" not in scan_side
+
+
+@pytest.mark.parametrize("job", [jobs.duplicate_events_job, jobs.dedup_activity_job])
+def test_copies_are_looked_for_after_the_shuffle(spark, data_dir, job):
+    scan_side = _plan(job(spark, data_dir)).split("Exchange hashpartitioning")[-1]
+    assert "FileScan" in scan_side and "Aggregate" not in scan_side
