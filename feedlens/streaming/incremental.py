@@ -32,13 +32,18 @@ from feedlens.sources.logs import (
 
 
 def log_stream(spark: SparkSession, data_dir: str, table: str, schema: T.StructType,
-               max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream of one log with its fixed schema, checked against the stored files first."""
+               max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """A file stream of one log with its fixed schema, checked against the stored files first.
+
+    A batch takes as many new files as one of the two limits allows, at least one.
+    """
     path = table_path(data_dir, table)
     check_files(spark, path, schema, table)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    elif max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     if single_file(spark, path) is None:
         return reader.parquet(path)
     folder, name = path.rsplit("/", 1)
@@ -46,10 +51,10 @@ def log_stream(spark: SparkSession, data_dir: str, table: str, schema: T.StructT
 
 
 def activity_stream(spark: SparkSession, data_dir: str,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Both logs as one stream of activity rows, rows lacking a user or a time dropped."""
-    feed = log_stream(spark, data_dir, FEED_TABLE, FEED_SCHEMA, max_files_per_trigger)
-    messages = log_stream(spark, data_dir, MESSAGE_TABLE, MESSAGE_SCHEMA, max_files_per_trigger)
+    feed = log_stream(spark, data_dir, FEED_TABLE, FEED_SCHEMA, max_files_per_trigger, max_bytes_per_trigger)
+    messages = log_stream(spark, data_dir, MESSAGE_TABLE, MESSAGE_SCHEMA, max_files_per_trigger, max_bytes_per_trigger)
     return (feed.where(_placeable()).select(*_stack_columns(FEED, True))
             .unionByName(messages.where(_placeable()).select(*_stack_columns(MESSAGES, False))))
 

@@ -34,14 +34,21 @@ def _is_messages():
     return F.col("service") == F.lit(MESSAGES)
 
 
+#: Stored bytes of each log that one batch of the ingest takes per core of the cluster.
+BATCH_BYTES_PER_CORE = 16 * 2**20
+
+
 def ingest_activity(spark: SparkSession, data_dir: str, sink: str, checkpoint: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Append both logs, validated, to the activity table at ``sink``; returns the table.
 
     The table is partitioned by ``event_date``, so metrics run on it read only
-    the dates inside their cutoffs.
+    the dates inside their cutoffs.  Writing it sorts each task's rows by date,
+    so unless files are counted a batch takes ``BATCH_BYTES_PER_CORE`` of each
+    log: a long backlog means more batches, not larger tasks.
     """
-    stream = activity_stream(spark, data_dir, max_files_per_trigger)
+    stream = activity_stream(spark, data_dir, max_files_per_trigger,
+                             BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     append_to_table(stream, sink, checkpoint, partition_by=("event_date",))
     return spark.read.schema(stream.schema).parquet(sink).select(*ACTIVITY_COLUMNS)
 

@@ -14,6 +14,7 @@ from feedlens.session import STREAM_RUN_CONF
 from feedlens.sources.activity import dedup_activity, load_activity
 from feedlens.sources.logs import FEED_SCHEMA, MESSAGE_SCHEMA
 from feedlens.streaming import jobs, metrics
+from fixtures import HAND_FEED, HAND_MESSAGES, frames
 
 
 def _split(src_dir, dst_dir, table, parts, reverse):
@@ -69,6 +70,16 @@ def test_ingest_survives_restart(spark, arrivals, scratch):
     assert _same(got, load_activity(spark, arrivals[2]))
 
 
+def test_ingest_takes_a_long_backlog_in_several_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(metrics, "BATCH_BYTES_PER_CORE", 1)
+    feed, messages = frames(spark, HAND_FEED, HAND_MESSAGES)
+    feed.repartition(3).write.parquet(f"{tmp_path}/feed_actions.parquet")
+    messages.coalesce(1).write.parquet(f"{tmp_path}/message_actions.parquet")
+    got = metrics.ingest_activity(spark, str(tmp_path), f"{tmp_path}/table", f"{tmp_path}/checkpoint")
+    assert _same(got, load_activity(spark, str(tmp_path)))
+    assert len([name for name in os.listdir(f"{tmp_path}/checkpoint/commits") if name.isdigit()]) >= 3
+
+
 def test_dedup_across_arrivals(spark, arrivals, scratch):
     got = _run_twice(spark, arrivals, scratch, "dedup", metrics.dedup_activity_stream)
     expected = dedup_activity(load_activity(spark, arrivals[2]))
